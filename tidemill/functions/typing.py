@@ -17,9 +17,11 @@ A row is ``unknown_field`` when it holds a field the schema lacks, else
 null fields become NULL.  ``bad_field`` names the offending field, the least in
 byte order when there are several.
 
-Each field's JSON kind and text are computed once, in their own projection
-(:func:`with_field_views`), and every target's checks refer to them; this keeps
-the generated code small however many targets and columns there are.
+The expressions are written as Spark SQL text and parsed once per column on the
+JVM side: a schema-wide check is thousands of expression nodes, and building
+them one Python call at a time costs more than running them.  Each field's JSON
+kind and text are computed once, in their own projection
+(:func:`with_field_views`), and every target's checks refer to them.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions.envelope import json_kind, variant_text
+from tidemill.functions.envelope import variant_text
 from tidemill.functions.materialize import computed_once
 from tidemill.sources.specs import TableSpec
 
@@ -40,6 +42,25 @@ _DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _raw(pattern: str) -> str:
+    return "r'" + pattern + "'"
+
+
+def json_kind_sql(v: str) -> str:
+    """SQL for the JSON kind of variant ``v``: string, number, boolean,
+    object, array or null; NULL when absent."""
+    return (
+        f"CASE WHEN {v} IS NULL THEN NULL WHEN is_variant_null({v}) THEN 'null' "
+        f"ELSE CASE substr(schema_of_variant({v}), 1, 3) WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' "
+        f"WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' ELSE 'number' END END"
+    )
+
+
 def row_map(element: Column) -> Column:
     """A change-row element as ``map<string, variant>``; NULL unless it is a
     JSON object."""
@@ -52,14 +73,14 @@ class FieldViews:
     def __init__(self, names: Iterable[str]):
         self.index = {n: i for i, n in enumerate(sorted(set(names)))}
 
-    def value(self, name: str) -> Column:
-        return F.col(f"_fv{self.index[name]}")
+    def value(self, name: str) -> str:
+        return f"_fv{self.index[name]}"
 
-    def kind(self, name: str) -> Column:
-        return F.col(f"_fk{self.index[name]}")
+    def kind(self, name: str) -> str:
+        return f"_fk{self.index[name]}"
 
-    def text(self, name: str) -> Column:
-        return F.col(f"_ft{self.index[name]}")
+    def text(self, name: str) -> str:
+        return f"_ft{self.index[name]}"
 
     def helper_columns(self) -> list[str]:
         return [f"_f{p}{i}" for i in self.index.values() for p in "vkt"]
@@ -68,78 +89,77 @@ class FieldViews:
 def with_field_views(rows: DataFrame, names: Iterable[str], row_col: str = "_row") -> tuple[DataFrame, FieldViews]:
     """Add, for every field name, its variant value, JSON kind and text."""
     views = FieldViews(names)
-    row = F.col(row_col)
-    out = computed_once(rows, {f"_fv{i}": row[n] for n, i in views.index.items()})
-    out = computed_once(out, {f"_fk{i}": json_kind(views.value(n)) for n, i in views.index.items()})
+    out = computed_once(rows, {views.value(n): F.expr(f"{row_col}[{sql_string(n)}]") for n in views.index})
+    out = computed_once(out, {views.kind(n): F.expr(json_kind_sql(views.value(n))) for n in views.index})
     out = computed_once(
         out,
         {
-            f"_ft{i}": F.when(views.kind(n) == "string", variant_text(views.value(n))).when(
-                views.kind(n) == "number", F.to_json(views.value(n))
+            views.text(n): F.expr(
+                f"CASE {views.kind(n)} WHEN 'string' THEN variant_get({views.value(n)}, '$', 'string') "
+                f"WHEN 'number' THEN to_json({views.value(n)}) END"
             )
-            for n, i in views.index.items()
+            for n in views.index
         },
     )
     return out, views
 
 
-def convert(kind: Column, text: Column, v: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """Return ``(failed, value)`` for one field, given its JSON kind, text and
-    variant value.  ``failed`` is true when a non-null value does not convert;
-    ``value`` is the typed value, NULL when absent, null or failed."""
-    present = kind.isNotNull() & (kind != "null")
+def convert_sql(kind: str, text: str, v: str, dtype: T.DataType) -> tuple[str, str]:
+    """SQL for ``(failed, value)`` of one field, given the names of its JSON
+    kind, text and variant columns.  ``failed`` is true when a non-null value
+    does not convert; ``value`` is the typed value, NULL when absent, null or
+    failed."""
     type_name = dtype.simpleString()
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        value = text.try_cast(type_name)
-        ok = text.rlike(_WHOLE) & value.isNotNull()
+        value = f"try_cast({text} AS {type_name})"
+        ok = f"({text} rlike {_raw(_WHOLE)} AND {value} IS NOT NULL)"
     elif isinstance(dtype, T.DecimalType):
         p, s = dtype.precision, dtype.scale
         digits = rf"\A-?0*[0-9]{{0,{p - s}}}(\.[0-9]{{0,{s}}})?\z"
-        value = text.try_cast(type_name)
-        ok = text.rlike(_DECIMAL_TEXT) & text.rlike(digits) & value.isNotNull()
-    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        value = F.when(kind == "string", text).try_cast(type_name)
-        ok = text.rlike(_DATETIME_TEXT) & value.isNotNull()
-    elif isinstance(dtype, T.DateType):
-        value = F.when(kind == "string", text).try_cast(type_name)
-        ok = text.rlike(_DATE_TEXT) & value.isNotNull()
+        value = f"try_cast({text} AS {type_name})"
+        ok = f"({text} rlike {_raw(_DECIMAL_TEXT)} AND {text} rlike {_raw(digits)} AND {value} IS NOT NULL)"
+    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+        pattern = _DATE_TEXT if isinstance(dtype, T.DateType) else _DATETIME_TEXT
+        value = f"try_cast(CASE WHEN {kind} = 'string' THEN {text} END AS {type_name})"
+        ok = f"({text} rlike {_raw(pattern)} AND {value} IS NOT NULL)"
     elif isinstance(dtype, T.StringType):
         value = text
-        ok = text.isNotNull()
+        ok = f"({text} IS NOT NULL)"
     elif isinstance(dtype, T.BooleanType):
-        value = F.when(kind == "boolean", F.call_function("variant_get", v, F.lit("$"), F.lit("boolean"))).otherwise(
-            F.when(text.isin("true", "false"), text.try_cast("boolean"))
+        value = (
+            f"CASE WHEN {kind} = 'boolean' THEN variant_get({v}, '$', 'boolean') "
+            f"WHEN {text} IN ('true', 'false') THEN cast({text} AS boolean) END"
         )
-        ok = value.isNotNull()
+        ok = f"({value} IS NOT NULL)"
     else:
-        value = text.try_cast(type_name)
-        ok = value.isNotNull()
-    failed = present & ~F.coalesce(ok, F.lit(False))
-    return failed, F.when(~failed, value).cast(dtype)
+        value = f"try_cast({text} AS {type_name})"
+        ok = f"({value} IS NOT NULL)"
+    failed = f"({kind} IS NOT NULL AND {kind} <> 'null' AND NOT coalesce({ok}, false))"
+    return failed, f"CAST(CASE WHEN NOT {failed} THEN {value} END AS {type_name})"
 
 
-def _least_name(candidates: list[Column]) -> Column:
-    pad = [F.lit(None).cast("string")] * max(0, 2 - len(candidates))
-    return F.least(*candidates, *pad)
+def unknown_field_sql(spec: TableSpec, row: str = "_row") -> str:
+    """SQL: the least field name the schema lacks, NULL when there is none."""
+    cols = ", ".join(sql_string(c) for c in spec.columns)
+    return f"array_min(filter(map_keys({row}), k -> NOT array_contains(array({cols}), k)))"
 
 
-def unknown_field(spec: TableSpec, row: Column) -> Column:
-    """The least field name the schema lacks, NULL when there is none."""
-    cols = spec.columns
-    return F.array_min(F.filter(F.map_keys(row), lambda k: ~k.isin(cols)))
+def bad_value_field_sql(spec: TableSpec, views: FieldViews) -> str:
+    """SQL: the least field name whose value fails to convert, NULL when none."""
+    parts = []
+    for f in spec.schema.fields:
+        failed, _ = convert_sql(views.kind(f.name), views.text(f.name), views.value(f.name), f.dataType)
+        parts.append(f"CASE WHEN {failed} THEN {sql_string(f.name)} END")
+    parts += ["CAST(NULL AS STRING)"] * max(0, 2 - len(parts))
+    return "least(" + ", ".join(parts) + ")"
 
 
-def bad_value_field(spec: TableSpec, views: FieldViews) -> Column:
-    """The least field name whose value fails to convert, NULL when none."""
-    failures = []
-    for f in spec.schema.fields:
-        failed, _ = convert(views.kind(f.name), views.text(f.name), views.value(f.name), f.dataType)
-        failures.append(F.when(failed, F.lit(f.name)))
-    return _least_name(failures)
+def typed_value_sql(spec: TableSpec, name: str, views: FieldViews) -> str:
+    return convert_sql(views.kind(name), views.text(name), views.value(name), spec.type_of(name))[1]
 
 
 def typed_value(spec: TableSpec, name: str, views: FieldViews) -> Column:
-    return convert(views.kind(name), views.text(name), views.value(name), spec.type_of(name))[1]
+    return F.expr(typed_value_sql(spec, name, views))
 
 
 def typed_columns(spec: TableSpec, views: FieldViews) -> list[Column]:
@@ -153,6 +173,14 @@ def text_columns(fields: list[str], row: Column) -> list[Column]:
     return [variant_text(row[name]).alias(name) for name in fields]
 
 
+def by_target_sql(per_target: dict[str, str], default: str, target: str = "target") -> str:
+    """SQL picking a per-target expression with one CASE over the target."""
+    if not per_target:
+        return default
+    branches = " ".join(f"WHEN {target} = {sql_string(t)} THEN {e}" for t, e in per_target.items())
+    return f"CASE {branches} ELSE {default} END"
+
+
 def by_target(target: Column, per_target: dict[str, Column], default: Column) -> Column:
     """Pick a per-target expression with one CASE over the target column, so
     rows of every target are handled in a single pass."""

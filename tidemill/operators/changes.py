@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.envelope import MISSING, route_key
 from tidemill.functions.materialize import computed_once
 from tidemill.functions.names import name_status
-from tidemill.functions.typing import bad_value_field, by_target, row_map, unknown_field, with_field_views
+from tidemill.functions.typing import bad_value_field_sql, by_target_sql, row_map, unknown_field_sql, with_field_views
 from tidemill.sources.specs import TableSpec
 
 LOCATION = ["topic", "partition", "offset", "pos"]
@@ -121,13 +121,12 @@ def with_status(dispatched: DataFrame, specs: dict[str, TableSpec]) -> DataFrame
     quarantined rows).  Targets without a spec are always ``ok``."""
     names = {c for s in specs.values() for c in s.columns}
     rows, views = with_field_views(dispatched, names)
-    target = F.col("target")
-    none = F.lit(None).cast("string")
+    none = "CAST(NULL AS STRING)"
     rows = computed_once(
         rows,
         {
-            "_unknown": by_target(target, {t: unknown_field(s, F.col("_row")) for t, s in specs.items()}, none),
-            "_bad": by_target(target, {t: bad_value_field(s, views) for t, s in specs.items()}, none),
+            "_unknown": F.expr(by_target_sql({t: unknown_field_sql(s) for t, s in specs.items()}, none)),
+            "_bad": F.expr(by_target_sql({t: bad_value_field_sql(s, views) for t, s in specs.items()}, none)),
         },
     )
     applied = F.col("action") != "quarantine"

@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.typing import by_target, typed_value, with_field_views
+from tidemill.functions.materialize import computed_once
+from tidemill.functions.typing import by_target_sql, typed_value_sql, with_field_views
 from tidemill.sources.specs import TableSpec
 
 #: Tie-break after the version: later offset, then array position, partition, topic.
@@ -36,24 +37,25 @@ def json_key(values: Sequence[Column]) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", *pieces), F.lit("]"))
 
 
+def json_key_sql(values: Sequence[str]) -> str:
+    """SQL for :func:`json_key` over SQL value expressions."""
+    pieces = []
+    for v in values:
+        j = f"to_json(array({v}))"
+        pieces.append(f"substr({j}, 2, length({j}) - 2)")
+    return "concat('[', concat_ws(',', " + ", ".join(pieces) + "), ']')"
+
+
 def with_key_and_version(rows: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Add ``row_key`` (JSON text of typed keys), ``_key_has_null`` and
     ``version`` (typed) for rows of targets that declare keys and a version."""
     keyed = {t: s for t, s in specs.items() if s.upsertable}
     rows, views = with_field_views(rows, {c for s in keyed.values() for c in [*s.key_columns, s.version_column]})
-    keys = {t: [typed_value(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
-    row_key = by_target(F.col("target"), {t: json_key(v) for t, v in keys.items()}, F.lit(None).cast("string"))
-    has_null = by_target(
-        F.col("target"),
-        {t: F.greatest(*[v.isNull() for v in vs], F.lit(False)) for t, vs in keys.items()},
-        F.lit(None).cast("boolean"),
-    )
-    version = by_target(
-        F.col("target"),
-        {t: typed_value(s, s.version_column, views) for t, s in keyed.items()},
-        F.lit(None).cast("timestamp_ntz"),
-    )
-    out = rows.withColumn("row_key", row_key).withColumn("_key_has_null", has_null).withColumn("version", version)
+    keys = {t: [typed_value_sql(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
+    row_key = by_target_sql({t: json_key_sql(v) for t, v in keys.items()}, "CAST(NULL AS STRING)")
+    has_null = by_target_sql({t: "(" + " OR ".join(f"({x}) IS NULL" for x in v) + ")" for t, v in keys.items()}, "CAST(NULL AS BOOLEAN)")
+    version = by_target_sql({t: typed_value_sql(s, s.version_column, views) for t, s in keyed.items()}, "CAST(NULL AS TIMESTAMP_NTZ)")
+    out = computed_once(rows, {"row_key": F.expr(row_key), "_key_has_null": F.expr(has_null), "version": F.expr(version)})
     return out.drop(*views.helper_columns())
 
 

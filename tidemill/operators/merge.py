@@ -35,12 +35,12 @@ def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 def survivors(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows that no winner replaces (NULL keys always survive)."""
-    return stored.join(winners.select(*keys), list(keys), "left_anti")
+    return stored.join(winners.select(*keys), list(keys), "left_anti").select(*stored.columns)
 
 
 def replaced(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows that a winner replaces."""
-    return stored.join(winners.select(*keys), list(keys), "left_semi")
+    return stored.join(winners.select(*keys), list(keys), "left_semi").select(*stored.columns)
 
 
 def merge_keyed(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:

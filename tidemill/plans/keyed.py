@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.envelope import variant_text
-from tidemill.functions.typing import by_target, typed_value, with_field_views
-from tidemill.operators.keyed import any_per_key, json_key, latest_per_key, version_ties
+from tidemill.functions.typing import by_target_sql, typed_value_sql, with_field_views
+from tidemill.operators.keyed import any_per_key, json_key, json_key_sql, latest_per_key, version_ties
 from tidemill.operators.targets import load_target, typed_rows, winners
 from tidemill.plans.common import MEMBER, Feed
 from tidemill.session import new_run_dir
@@ -51,18 +51,16 @@ def approx_changed_keys_per_table(spark: SparkSession, folder: str) -> DataFrame
     """Estimated distinct keys each target's appends and upserts change (a
     HyperLogLog++ sketch, combined map-side), with the exact row count."""
     feed = Feed(spark, folder)
-    specs = feed.specs
-    keyed = {t: s for t, s in specs.items() if s.key_columns}
+    keyed = {t: s for t, s in feed.specs.items() if s.key_columns}
     rows = feed.status_rows.where((F.col("action") != "quarantine") & (F.col("status") == "ok"))
     rows, views = with_field_views(rows, {k for s in keyed.values() for k in s.key_columns})
-    key_vals = {t: [typed_value(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
-    key = by_target(
-        F.col("target"),
-        {t: F.when(~F.greatest(*[v.isNull() for v in vs], F.lit(False)), json_key(vs)) for t, vs in key_vals.items()},
-        variant_text(F.col("_row")["id"]),
+    key_vals = {t: [typed_value_sql(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
+    key = by_target_sql(
+        {t: "CASE WHEN " + " OR ".join(f"({x}) IS NULL" for x in vs) + f" THEN NULL ELSE {json_key_sql(vs)} END" for t, vs in key_vals.items()},
+        "variant_get(_row['id'], '$', 'string')",
     )
     return rows.groupBy("target").agg(
-        F.approx_count_distinct(key, rsd=0.01).cast("double").alias("approx_keys"),
+        F.approx_count_distinct(F.expr(key), rsd=0.01).cast("double").alias("approx_keys"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
@@ -70,19 +68,16 @@ def approx_changed_keys_per_table(spark: SparkSession, folder: str) -> DataFrame
 def unknown_key_updates_inserted(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert winners whose key matched no stored or appended row."""
     feed = Feed(spark, folder)
-    specs = feed.specs
-    keyed = {t: s for t, s in specs.items() if s.upsertable}
+    keyed = {t: s for t, s in feed.specs.items() if s.upsertable}
     app = feed.status_rows.where(
         (F.col("action") == "append") & (F.col("status") == "ok") & F.col("target").isin(list(keyed))
     )
     app, views = with_field_views(app, {k for s in keyed.values() for k in s.key_columns})
-    key_vals = {t: [typed_value(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
-    app_keys = app.select(
-        "target",
-        by_target(F.col("target"), {t: json_key(v) for t, v in key_vals.items()}, F.lit(None).cast("string")).alias("row_key"),
-        by_target(F.col("target"), {t: F.greatest(*[x.isNull() for x in v], F.lit(False)) for t, v in key_vals.items()}, F.lit(True)).alias("_null"),
-    ).where(~F.col("_null"))
-    base = app_keys.select("target", "row_key")
+    key_vals = {t: [typed_value_sql(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
+    row_key = by_target_sql({t: json_key_sql(v) for t, v in key_vals.items()}, "CAST(NULL AS STRING)")
+    has_null = by_target_sql({t: "(" + " OR ".join(f"({x}) IS NULL" for x in v) + ")" for t, v in key_vals.items()}, "true")
+    base = app.select("target", F.expr(row_key).alias("row_key"), F.expr(has_null).alias("_null")).where(~F.col("_null"))
+    base = base.select("target", "row_key")
     if MEMBER in keyed:
         snap = feed.snapshot.where(F.col("id").isNotNull()).select(F.lit(MEMBER).alias("target"), json_key([F.col("id")]).alias("row_key"))
         base = base.unionByName(snap)
