@@ -50,6 +50,16 @@ class Feed:
     def records(self) -> DataFrame:
         return self._records if self._records is not None else distinct_records(self.raw)
 
+    def distinct(self, *cols: str) -> DataFrame:
+        """Distinct records projected to their position and ``cols``.
+
+        Copies at one position are identical, so removing duplicates after the
+        projection equals removing them first, and the scan reads only these
+        columns."""
+        if self._records is not None:
+            return self._records.select("topic", "partition", "offset", *cols)
+        return self.raw.select("topic", "partition", "offset", *cols).distinct()
+
     @cached_property
     def specs(self) -> dict[str, TableSpec]:
         return load_specs(self.table(SPECS_TABLE))

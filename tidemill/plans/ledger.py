@@ -18,7 +18,7 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
 def record_batch_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Offset range and record count each topic partition contributed to a
     batch (the whole feed), as appended to the ledger."""
-    return ledger.record_offsets(Feed(spark, folder).records)
+    return ledger.record_offsets(Feed(spark, folder).distinct())
 
 
 def current_ledger_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def replay_offset_range(spark: SparkSession, folder: str, ledger_id: int | None
     ranges = starts.join(ends, ["ledger_id", "topic", "partition"]).select(
         F.col("topic").alias("_t"), F.col("partition").alias("_p"), "lo", "hi"
     )
-    r = feed.records
+    r = feed.distinct("timestamp")
     cond = (r["topic"] == F.col("_t")) & (r["partition"] == F.col("_p")) & (r["offset"] >= F.col("lo")) & (r["offset"] < F.col("hi"))
     return r.join(ranges, cond).select("topic", "partition", "offset", "timestamp")
 
@@ -71,7 +71,7 @@ def resume_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Records a reader restarted from the ledger's positions consumes."""
     feed = Feed(spark, folder)
     pos = ledger.current_position(feed.table(LEDGER_TABLE)).select("topic", "partition", "position")
-    j = feed.records.join(pos, ["topic", "partition"], "left")
+    j = feed.distinct("timestamp").join(pos, ["topic", "partition"], "left")
     return j.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(
         "topic", "partition", "offset", "timestamp"
     )

@@ -16,17 +16,17 @@ def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def producer_retry_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages a producer sent twice to one partition."""
-    return reports.producer_retries(Feed(spark, folder).records)
+    return reports.producer_retries(Feed(spark, folder).distinct("key", "value"))
 
 
 def late_record_report(spark: SparkSession, folder: str, threshold_seconds: float = 60.0) -> DataFrame:
     """Records whose timestamp lags behind earlier offsets of their partition."""
-    return reports.late_records(Feed(spark, folder).records, threshold_seconds)
+    return reports.late_records(Feed(spark, folder).distinct("timestamp"), threshold_seconds)
 
 
 def hot_keys_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten message keys with the most records."""
-    return reports.hot_keys(Feed(spark, folder).records, 10)
+    return reports.hot_keys(Feed(spark, folder).distinct("key"), 10)
 
 
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def keys_spanning_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Message keys whose records sit in more than one partition."""
-    return reports.keys_spanning_partitions(Feed(spark, folder).records)
+    return reports.keys_spanning_partitions(Feed(spark, folder).distinct("key"))
 
 
 #: Reference SQL (DuckDB): positions stored more than once.
