@@ -30,9 +30,11 @@ def read(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def records(folder):
+def records(folder, keep=None):
     seen = {}
     for r in read(folder, "change_messages"):
+        if keep is not None and not keep(r):
+            continue
         seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
     return list(seen.values())
 
@@ -124,12 +126,12 @@ def convert(v, typ):
     raise NotImplementedError(typ)
 
 
-def changes(folder):
+def changes(folder, keep=None):
     """All dispatched rows: dicts with location, names, action, reason,
     target, element, status, bad_field."""
     sp = specs(folder)
     out = []
-    for r in records(folder):
+    for r in records(folder, keep):
         loc = (r["topic"], r["partition"], r["offset"])
         bad, db, tbl, op, data, env = parse(r["value"])
         if bad:
@@ -172,11 +174,12 @@ def typed(row, spec):
     return tuple(convert(row["elem"].get(c), t)[1] for c, t in spec["schema"])
 
 
-def table_after_feed(folder, target, stored=None):
-    """Multiset of rows of ``target`` after the feed as one batch."""
+def table_after_feed(folder, target, stored=None, keep=None):
+    """Multiset of rows of ``target`` after the feed (the records ``keep``
+    accepts) as one batch."""
     sp = specs(folder)[target]
     cols = [c for c, _ in sp["schema"]]
-    rows = [c for c in changes(folder) if c["target"] == target and c["status"] == "ok"]
+    rows = [c for c in changes(folder, keep) if c["target"] == target and c["status"] == "ok"]
     base = list(stored or []) + [typed(c, sp) for c in rows if c["action"] == "append"]
     if not (sp["keys"] and sp["version"]):
         return Counter(base)
@@ -201,3 +204,27 @@ def table_after_feed(folder, target, stored=None):
 def member_after_feed(folder):
     snap = [tuple(r.values()) for r in read(folder, "member_snapshot")]
     return table_after_feed(folder, "crm.member", snap)
+
+
+def ledger_positions(folder):
+    """Next offset per (topic, partition) from the ledger rows after the last reset."""
+    rows = sorted(read(folder, "offset_log"), key=lambda r: r["ledger_id"])
+    resets = [r["ledger_id"] for r in rows if r["end_offset"] == "earliest"]
+    last = max(resets) if resets else None
+    pos = {}
+    for r in rows:
+        if r["end_offset"] == "earliest" or (last is not None and r["ledger_id"] <= last):
+            continue
+        for topic, parts in json.loads(r["end_offset"]).items():
+            for p, off in parts.items():
+                pos[(topic, int(p))] = off
+    return pos
+
+
+def member_after_two_sittings(folder):
+    """crm.member after the records below the ledger positions, then the rest."""
+    pos = ledger_positions(folder)
+    first = lambda r: (r["topic"], r["partition"]) in pos and r["offset"] < pos[(r["topic"], r["partition"])]
+    snap = [tuple(r.values()) for r in read(folder, "member_snapshot")]
+    one = table_after_feed(folder, "crm.member", snap, first)
+    return table_after_feed(folder, "crm.member", list(one.elements()), lambda r: not first(r))
