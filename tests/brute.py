@@ -228,3 +228,22 @@ def member_after_two_sittings(folder):
     snap = [tuple(r.values()) for r in read(folder, "member_snapshot")]
     one = table_after_feed(folder, "crm.member", snap, first)
     return table_after_feed(folder, "crm.member", list(one.elements()), lambda r: not first(r))
+
+
+def member_by_ledger_batches(folder):
+    """crm.member after applying each ledger cut's batch in ledger_id order."""
+    cuts = [r for r in sorted(read(folder, "offset_log"), key=lambda r: r["ledger_id"]) if r["end_offset"] != "earliest"]
+    batch_of = {}
+    for r in records(folder):
+        key = (r["topic"], r["partition"], r["offset"])
+        batch_of[key] = len(cuts)
+        for i, c in enumerate(cuts):
+            end = json.loads(c["end_offset"]).get(r["topic"], {}).get(str(r["partition"]))
+            if end is not None and r["offset"] < end:
+                batch_of[key] = i
+                break
+    table = [tuple(r.values()) for r in read(folder, "member_snapshot")]
+    for b in sorted(set(batch_of.values())):
+        keep = lambda r, b=b: batch_of[(r["topic"], r["partition"], r["offset"])] == b
+        table = list(table_after_feed(folder, "crm.member", table, keep).elements())
+    return Counter(table)

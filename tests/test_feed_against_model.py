@@ -113,3 +113,34 @@ def test_latest_change_is_the_model_winner(spark):
             g[0], g[2] = order, (c["loc"][2], c["loc"][3])
     want = {k: (v[2][0], v[2][1], v[1]) for k, v in groups.items()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_member_table_by_ledger_batches(spark, name):
+    from tidemill.plans import ledger
+
+    got = Counter(tuple(r) for r in ledger.member_table_by_ledger_batches(spark, folder(name)).collect())
+    assert got == brute.member_by_ledger_batches(folder(name))
+
+
+@pytest.mark.parametrize("target,job", [
+    ("retail.sku", tables.sku_table_after_feed),
+])
+def test_more_tables_after_feed(spark, target, job):
+    got = Counter(tuple(r) for r in job(spark, folder("sf0.001")).collect())
+    assert got == brute.table_after_feed(folder("sf0.001"), target)
+
+
+def test_login_log_months(spark):
+    rows = tables.login_log_appended(spark, folder("sf0.001")).collect()
+    want = brute.table_after_feed(folder("sf0.001"), "crm.login_log")
+    assert Counter(tuple(r)[:-1] for r in rows) == want
+    assert all(r.part_month == (r.createtime.strftime("%Y-%m") if r.createtime else None) for r in rows)
+
+
+def test_coupon_rows_as_text(spark):
+    rows = tables.coupon_inserts_appended(spark, folder("sf0.001"))
+    model = [c for c in brute.changes(folder("sf0.001")) if c["target"] == "retail.coupon" and c["action"] == "append"]
+    want = Counter(tuple(brute.text_of(c["elem"].get(f)) for f in rows.columns) for c in model)
+    assert Counter(tuple(r) for r in rows.collect()) == want
+    assert set(rows.columns) == {k for c in model for k in c["elem"]}

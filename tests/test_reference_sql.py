@@ -12,6 +12,7 @@ CASES = [
     (reports.producer_retry_report, reports.PRODUCER_RETRIES),
     (reports.keys_spanning_partitions, reports.KEYS_IN_SEVERAL_PARTITIONS),
     (reports.hot_keys_top10, reports.TOP_TEN_KEYS),
+    (reports.late_record_report, reports.LATE_RECORDS),
     (ledger.record_batch_offsets, ledger.OFFSETS_PER_PARTITION),
     (ledger.legacy_current_offsets, ledger.ROWS_MARKED_CURRENT),
     (ledger.current_ledger_position, ledger.LEDGER_POSITIONS),

@@ -84,3 +84,16 @@ FROM k
 ORDER BY records DESC, key
 LIMIT 10
 """
+
+#: Reference SQL (DuckDB): records more than a minute behind an earlier offset.
+LATE_RECORDS = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_messages),
+w AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
+  FROM d
+)
+SELECT topic, "partition", "offset", epoch_ms(ahead) - epoch_ms("timestamp") AS behind_ms
+FROM w
+WHERE epoch_ms(ahead) - epoch_ms("timestamp") > 60000
+"""
