@@ -144,3 +144,53 @@ def test_coupon_rows_as_text(spark):
     want = Counter(tuple(brute.text_of(c["elem"].get(f)) for f in rows.columns) for c in model)
     assert Counter(tuple(r) for r in rows.collect()) == want
     assert set(rows.columns) == {k for c in model for k in c["elem"]}
+
+
+def test_route_keys_and_validation(spark):
+    where = folder("sf0.001")
+    model = brute.changes(where)
+    rows = [c for c in model if c["reason"] != "malformed"]
+    routes = Counter()
+    recs = {}
+    for c in rows:
+        r = "-".join(x if x is not None else "none" for x in (c["db"], c["tbl"], c["op"]))
+        routes[r] += 1
+        recs.setdefault(r, set()).add(c["loc"][:3])
+    got = {r.route: (r.n_rows, r.n_records) for r in envelopes.route_keys(spark, where).collect()}
+    assert got == {r: (n, len(recs[r])) for r, n in routes.items()}
+
+    pairs = Counter()
+    for r in brute.records(where):
+        bad, db, tbl, *_ = brute.parse(r["value"])
+        if not bad:
+            pairs[(db, tbl)] += 1
+    got = {(r.database, r.table): (r.status, r.n_records) for r in envelopes.validate_routes(spark, where).collect()}
+    def status(db, tbl):
+        if db is None or tbl is None:
+            return "missing_name"
+        return "ok" if brute.NAME.fullmatch(db) and brute.NAME.fullmatch(tbl) else "bad_name"
+    assert got == {k: (status(*k), n) for k, n in pairs.items()}
+
+
+def test_reject_counts(spark):
+    where = folder("sf0.001")
+    n = Counter()
+    recs = {}
+    for c in brute.changes(where):
+        if c["action"] == "quarantine":
+            k = (c["reason"], c["db"], c["tbl"])
+            n[k] += 1
+            recs.setdefault(k, set()).add(c["loc"][:3])
+    got = {(r.reason, r.database, r.table): (r.n_rows, r.n_records) for r in envelopes.reject_counts_by_reason(spark, where).collect()}
+    assert got == {k: (v, len(recs[k])) for k, v in n.items()}
+
+
+def test_deletes_set_aside(spark):
+    where = folder("sf0.001")
+    want = {
+        c["loc"]: brute.text_of(c["elem"].get("id"))
+        for c in brute.changes(where)
+        if c["op"] == "DELETE" and c["reason"] not in ("missing_name", "bad_name", "malformed") and isinstance(c["elem"], dict)
+    }
+    got = {(r.topic, r.partition, r.offset, r.pos): r.row_id for r in envelopes.delete_changes_set_aside(spark, where).collect()}
+    assert got == want
