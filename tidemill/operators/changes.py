@@ -82,38 +82,36 @@ def dispatch_actions(parsed: DataFrame, specs: dict[str, TableSpec]) -> DataFram
     Output columns: the record columns, ``pos``, ``database``, ``table``,
     ``op`` (parsed, NULL kept), ``action``, ``reason``, ``target`` and the
     internal ``route``, ``row_json``, ``_elem`` and ``_row`` (the element as a
-    map, NULL unless an object).
+    map, NULL unless an object).  Change rows and malformed records come out
+    of one generator pass, so each record is parsed once.
     """
     upsertable = sorted(t for t, s in specs.items() if s.upsertable)
-    changes = computed_once(explode_change_rows(parsed), {"_row": row_map(F.col("_elem"))})
-    action, reason = _action_columns(F.col("_db"), F.col("_tbl"), F.col("_op"), F.col("_row"), upsertable)
-    rows = (
-        changes.withColumn("action", action)
-        .withColumn("reason", reason)
+    items = F.when(
+        F.col("malformed"),
+        F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("variant").alias("e"))),
+    ).otherwise(F.transform("_data", lambda e, i: F.struct(i.cast("int").alias("pos"), e.alias("e"))))
+    keep = [c for c in parsed.columns if c not in ("_data",)]
+    rows = parsed.select(*keep, F.explode(items).alias("_item")).select(
+        *keep, F.col("_item.pos").alias("pos"), F.col("_item.e").alias("_elem")
+    )
+    ok = ~F.col("malformed")
+    rows = rows.select(
+        *[c for c in keep],
+        "pos",
+        F.when(ok, route_key(F.col("database"), F.col("table"), F.col("op"))).alias("route"),
+        F.to_json("_elem").alias("row_json"),
+        "_elem",
+    )
+    rows = computed_once(rows, {"_row": row_map(F.col("_elem"))})
+    action, reason = _action_columns(F.col("database"), F.col("table"), F.col("op"), F.col("_row"), upsertable)
+    return (
+        rows.withColumn("action", F.when(F.col("malformed"), F.lit("quarantine")).otherwise(action))
+        .withColumn("reason", F.when(F.col("malformed"), F.lit("malformed")).otherwise(reason))
         .withColumn(
             "target",
-            F.when(F.col("action") != "quarantine", F.concat(F.col("_db"), F.lit("."), F.col("_tbl"))),
+            F.when(F.col("action") != "quarantine", F.concat(F.col("database"), F.lit("."), F.col("table"))),
         )
-        .drop("database", "table", "op")
-        .withColumnRenamed("_db", "database")
-        .withColumnRenamed("_tbl", "table")
-        .withColumnRenamed("_op", "op")
-    )
-    bad = parsed.where(F.col("malformed")).select(
-        *[c for c in parsed.columns if c not in ("database", "table", "op", "_data")],
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("database"),
-        F.lit(None).cast("string").alias("table"),
-        F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("string").alias("route"),
-        F.lit(None).cast("string").alias("row_json"),
-        F.lit(None).cast("variant").alias("_elem"),
-        F.lit(None).cast("map<string,variant>").alias("_row"),
-        F.lit("quarantine").alias("action"),
-        F.lit("malformed").alias("reason"),
-        F.lit(None).cast("string").alias("target"),
     )
-    return rows.unionByName(bad)
 
 
 def with_status(dispatched: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
