@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def bind(value: Column, body) -> Column:
 def word_count(text: Column) -> Column:
     """Words (runs of anything but ASCII white space) in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANK_CLASS}]+")), F.lit(0)).cast("long")
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all else unchanged."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

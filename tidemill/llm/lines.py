@@ -128,7 +128,7 @@ def _bitmaps(batches):
     for batch in batches:
         packed = []
         for positions in batch.column(2):
-            keep = np.ones(max(p := positions.as_py()) + 1, dtype=np.uint8)
+            keep = np.ones(max(p := positions.as_py()) // 8 * 8 + 8, dtype=np.uint8)  # whole bytes, so that no padding says drop
             keep[p] = 0
             packed.append(zlib.compress(np.packbits(keep, bitorder="little").tobytes()))
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], names=["id", "mark", "keep"])

@@ -73,17 +73,9 @@ def _lines(text: Column) -> Column:
     return bind(filled, lambda l: F.struct(F.size(l).alias("filled"), (F.size(l) - F.size(F.array_distinct(l))).alias("repeated")))
 
 
-def judge(docs: DataFrame, id_column: str = "doc_id", thresholds: tuple[Threshold, ...] = THRESHOLDS, least_words: int = 20, most_repeated: float = 0.3) -> DataFrame:
-    """Measure every text and decide whether it stays.
-
-    Returns ``id_column``, ``n_words``, ``word_chars`` (code points in words),
-    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
-    ``least_words`` words, or more than ``most_repeated`` of them in repeated
-    8-word windows), ``kept`` and ``failed`` (the measures out of range).
-    One row for each input row: repeated rows are judged alike, a null or blank
-    text counts as no words and fails, other columns are ignored.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
+def verdict(text: Column, thresholds: tuple[Threshold, ...] = THRESHOLDS, least_words: int = 20, most_repeated: int = 30) -> Column:
+    """Measures of ``text`` and whether it is kept, as one struct; see :func:`judge`."""
+    text = F.coalesce(text, F.lit(""))
 
     def measured(w: Column) -> Column:
         return F.struct(
@@ -93,31 +85,54 @@ def judge(docs: DataFrame, id_column: str = "doc_id", thresholds: tuple[Threshol
             F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("stops"),
         )
 
-    facts = docs.select(
-        F.col(id_column),
-        bind(_words(text), measured).alias("w"),
-        _lines(text).alias("l"),
+    facts = F.struct(
+        bind(_words(text), measured).alias("words"),
+        _lines(text).alias("lines"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace(text, rf"[\p{{L}}\p{{M}}\p{{N}}{BLANK_CLASS}]+", "")).alias("marks"),
-    ).select(id_column, "w.*", "n_symbols", F.col("l.repeated").cast("long").alias("n_dup_lines"), F.col("l.filled").alias("lines"), "marks")
-    some = lambda part, whole: F.try_divide(F.col(part), F.col(whole))
-    measures = {
-        "mean_word_chars": some("word_chars", "n_words"),
-        "symbols_per_word": some("n_symbols", "n_words"),
-        "mark_share": some("marks", "word_chars"),
-        "stop_word_share": some("stops", "n_words"),
-        "repeated_line_share": some("n_dup_lines", "lines"),
-    }
-    broken = []
-    for t in thresholds:
-        m, out = measures[t.measure], F.lit(False)
-        if t.least is not None:
-            out = out | (m < t.least)
-        if t.most is not None:
-            out = out | (m > t.most)
-        broken.append(F.when(F.coalesce(out, F.lit(False)), F.lit(t.measure)))
-    base = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.col("n_words") * most_repeated)
-    return facts.select(
-        id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base.alias("base_failed"), F.array_compact(F.array(*broken)).alias("failed"),
-    ).select("*", (~F.col("base_failed") & (F.size("failed") == 0)).alias("kept"))
+    )
+
+    def judged(f: Column) -> Column:
+        w, lines = f["words"], f["lines"]
+        measures = {
+            "mean_word_chars": F.try_divide(w["word_chars"], w["n_words"]),
+            "symbols_per_word": F.try_divide(f["n_symbols"], w["n_words"]),
+            "mark_share": F.try_divide(f["marks"], w["word_chars"]),
+            "stop_word_share": F.try_divide(w["stops"], w["n_words"]),
+            "repeated_line_share": F.try_divide(lines["repeated"], lines["filled"]),
+        }
+        broken = []
+        for t in thresholds:
+            m, out = measures[t.measure], F.lit(False)
+            if t.least is not None:
+                out = out | (m < t.least)
+            if t.most is not None:
+                out = out | (m > t.most)
+            broken.append(F.when(F.coalesce(out, F.lit(False)), F.lit(t.measure)))
+        base = (w["n_words"] < least_words) | (100 * w["n_repeat_words"] > most_repeated * w["n_words"])
+        failed = F.array_compact(F.array(*broken))
+        return F.struct(
+            w["n_words"].alias("n_words"), w["word_chars"].alias("word_chars"), f["n_symbols"].alias("n_symbols"),
+            lines["repeated"].cast("long").alias("n_dup_lines"), w["n_repeat_words"].alias("n_repeat_words"),
+            base.alias("base_failed"), (~base & (F.size(failed) == 0)).alias("kept"), failed.alias("failed"),
+        )
+
+    return bind(facts, judged)
+
+
+def judge(docs: DataFrame, id_column: str = "doc_id", **limits) -> DataFrame:
+    """Measure every text and decide whether it stays.
+
+    Returns ``id_column``, ``n_words``, ``word_chars`` (code points in words),
+    ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under
+    ``least_words`` words, or more than ``most_repeated`` per cent of them in repeated
+    8-word windows), ``kept`` and ``failed`` (the measures out of range).
+    One row for each input row: repeated rows are judged alike, a null or blank
+    text counts as no words and fails, other columns are ignored.
+    """
+    return docs.select(F.col(id_column), verdict(F.col("text"), **limits).alias("v")).select(id_column, "v.*")
+
+
+def keep_good(docs: DataFrame, **limits) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
+    return docs.filter(verdict(F.col("text"), **limits)["kept"])
