@@ -143,8 +143,10 @@ def mix(
         (r.members, [sizes[s] for s in r.sources], [float(wanted[s]) for s in r.sources], taken[tuple(r.sources)] // max(r.size, 1), taken[tuple(r.sources)] % max(r.size, 1))
         for r in sets
     ]
-    plan = spark.createDataFrame(plan, "members string, source_size array<long>, target array<double>, whole long, rest long")
-    borders = plan.join(_borders(rows, plan.filter("rest > 0").select("members", "rest")), "members", "left").select("*")
+    rest = spark.createDataFrame([(p[0], p[4]) for p in plan if p[4]], "members string, rest long")
+    border = {b.members: b.border for b in _borders(rows, rest).collect()} if sizes else {}
+    # one row for each set, as many as the flow was computed from: small enough to go to the documents
+    borders = spark.createDataFrame([(*p[:4], border.get(p[0])) for p in plan], "members string, source_size array<long>, target array<double>, whole long, border long")
     decided = docs.withColumn("mixed", facts).join(borders.select(*[F.col(c).alias(f"_{c}") for c in borders.columns]), F.col("mixed.members") == F.col("_members"))
     more = F.when(F.col("mixed.h") < F.col("_border"), 1).otherwise(0)
     result = F.struct(
