@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm import hosts, language, licenses, lines, mixing, neighbours, packing, quality, simhash, toxicity
-from tidemill.llm.common import stored, word_count
+from tidemill.llm.common import word_count
 from tidemill.sources.tables import read_table
 
 #: Parts of the web that are wanted or unwanted as a whole.
@@ -88,6 +88,5 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     docs = read_table(spark, folder, "documents")
-    sizes = stored(docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size")), "sizes")
-    m = mixing.mix(sizes, F.col("sources"), F.col("size"))
-    return m.select("doc_id", "size", F.col("mixed.source_size")[0].alias("source_size"), F.col("mixed.target")[0].alias("target"), (F.col("size") * F.col("mixed.copies")).alias("taken"))
+    m = mixing.mix(docs.select("doc_id", "source", "text"), F.array("source"), word_count(F.col("text")))
+    return m.select("doc_id", "mixed.size", F.col("mixed.source_size")[0].alias("source_size"), F.col("mixed.target")[0].alias("target"), (F.col("mixed.size") * F.col("mixed.copies")).alias("taken"))

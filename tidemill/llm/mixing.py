@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemill.llm.common import stored
+
 Source = str | None
 
 
@@ -130,7 +132,7 @@ def mix(
     """
     spark = docs.sparkSession
     facts = F.struct(F.to_json(sources).alias("members"), size.cast("long").alias("size"), F.xxhash64(F.lit(seed), F.col(id_column), size.cast("long")).alias("h"))
-    rows = docs.select(sources.alias("sources"), facts.alias("f")).select("sources", "f.*")
+    rows = stored(docs.select(sources.alias("sources"), facts.alias("f")).select("sources", "f.*"), "sizes")
     sets = rows.groupBy("members").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     capacity = {tuple(r.sources): r.size for r in sets}
     sizes: dict[Source, int] = {}
