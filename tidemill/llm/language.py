@@ -98,7 +98,7 @@ def _model(samples: tuple[Sample, ...]) -> _Model:
     symbol_of[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
     for i, c in enumerate(letters):
         symbol_of[ord(c)] = i + 2
-    end = len(letters) + 2  # fills stretches up; begins no phrase
+    end = len(letters) + 2  # fills stretches up
     width = end + 1
     tables, breaks, bits = [], [], []
     for s in samples:
@@ -112,8 +112,7 @@ def _model(samples: tuple[Sample, ...]) -> _Model:
             table[at, list(to)] = list(to.values())
         for c, to in step[0].items():
             table[n + c] = table[to]
-        table[n + end] = table[0]
-        table[:, end] = 0
+        table[:, end] = n + end  # where a stretch starts, and what follows a symbol that the language lacks
         tables.append((table * width).astype(np.int32).ravel())
         breaks.append(n * width)
         bits.append(np.log2(max(len(symbols), 2)))
@@ -140,13 +139,14 @@ def _parse(texts: list[str], model: _Model) -> tuple[np.ndarray, np.ndarray]:
     stops = np.minimum(starts + _STRETCH, borders[owner + 1])
     padded = np.r_[symbols, np.zeros(_STRETCH, np.uint8)]
     phrases = np.zeros((len(model.tables), len(owner)), np.int32)
-    states = np.zeros((len(model.tables), len(owner)), np.int32)
+    states = np.repeat(np.array([b + (model.width - 1) * model.width for b in model.breaks], np.int32)[:, None], len(owner), axis=1)
     for i in range(_STRETCH if len(owner) else 0):
         symbol = np.where(starts + i < stops, padded[starts + i], model.width - 1).astype(np.int64)
         for k, table in enumerate(model.tables):
             states[k] = table[symbol + states[k]]
             phrases[k] += states[k] >= model.breaks[k]
-    return letters, np.stack([np.bincount(owner, p, len(texts)) for p in phrases], axis=1) + stretches[:, None]
+    filled_up = np.bincount(owner, _STRETCH - (stops - starts), len(texts))  # each such symbol was counted as a phrase
+    return letters, np.stack([np.bincount(owner, p, len(texts)) for p in phrases], axis=1) - filled_up[:, None]
 
 
 def identify(docs: DataFrame, samples: list[Sample], id_column: str = "doc_id", unknown: str = "und") -> DataFrame:

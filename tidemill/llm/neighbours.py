@@ -9,6 +9,8 @@ hypothesis test on their partial distance, too far away are given up early.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -126,7 +128,7 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     sample = source.select("id", "v").orderBy(F.xxhash64("id", "v"), "id").limit(most_sampled).select("v").toArrow()["v"].combine_chunks()
     centres = _centres(_matrix(sample, np.float32), lists)
     turn = np.linalg.qr(np.random.default_rng(11).normal(size=(dims, dims)))[0].astype(np.float32)
-    depth = -(-len(centres) * probed // 1)
+    depth = max(k + 1, math.ceil(len(centres) * probed))  # so many lists hold k vectors at least
 
     def dealt(batches, most=1):
         for batch in batches:
@@ -141,7 +143,7 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     packed = "list int, ids binary, vectors binary"
     stored_lists = source.select("id", "v").mapInArrow(dealt, kind).withColumn("shard", place).repartition("list", "shard").sortWithinPartitions("list", "shard", "id")
     blocks = stored(stored_lists.select("list", "id", "v").mapInArrow(_blocks(dims, dtype), packed), "vector-blocks").withColumn("shard", place)
-    asking = source.filter("asks").select("id", "v").mapInArrow(lambda batches: dealt(batches, int(depth)), kind).repartition("list").sortWithinPartitions("list", "id")
+    asking = source.filter("asks").select("id", "v").mapInArrow(lambda batches: dealt(batches, depth), kind).repartition("list").sortWithinPartitions("list", "id")
     questions = stored(asking.mapInArrow(_blocks(dims, dtype), packed), "query-blocks").toDF("list", "query_ids", "queries")
     pairs = blocks.join(questions.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), ["list", "shard"])
 
