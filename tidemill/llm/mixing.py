@@ -100,7 +100,7 @@ def _borders(rows: DataFrame, rest: DataFrame) -> DataFrame:
     rows = rows.filter("size > 0")
     for bits in (56, 48, 0):
         keys = ["members"] + (["cell"] if "cell" in cell.columns else [])
-        inside = (rows.withColumn("cell", F.shiftright("h", bits + 8 if bits else 48)) if "cell" in keys else rows).join(cell, keys)
+        inside = (rows.withColumn("cell", F.shiftright("h", bits + 8 if bits else 48)) if "cell" in keys else rows).join(F.broadcast(cell), keys)  # one row for each set
         sums = inside.groupBy("members", "before", "rest", F.shiftright("h", bits).alias("next")).agg(F.sum("size").alias("words"))
         before = F.coalesce(F.sum("words").over(Window.partitionBy("members").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col("before")
         placed = sums.select("members", "rest", "next", "words", before.alias("before"))
@@ -149,7 +149,7 @@ def mix(
     border = {b.members: b.border for b in _borders(rows, rest).collect()} if sizes else {}
     # one row for each set, as many as the flow was computed from: small enough to go to the documents
     borders = spark.createDataFrame([(*p[:4], border.get(p[0])) for p in plan], "members string, source_size array<long>, target array<double>, whole long, border long")
-    decided = docs.withColumn("mixed", facts).join(borders.select(*[F.col(c).alias(f"_{c}") for c in borders.columns]), F.col("mixed.members") == F.col("_members"))
+    decided = docs.withColumn("mixed", facts).join(F.broadcast(borders.select(*[F.col(c).alias(f"_{c}") for c in borders.columns])), F.col("mixed.members") == F.col("_members"))
     more = F.when(F.col("mixed.h") < F.col("_border"), 1).otherwise(0)
     result = F.struct(
         F.col("mixed.size").alias("size"),
