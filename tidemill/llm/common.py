@@ -38,3 +38,15 @@ def word_count(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and all else unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def join_frequent(rows: DataFrame, facts: DataFrame, key: str, frequency: str, total: int) -> DataFrame:
+    """``rows`` joined with ``facts``, one for each ``key``, which say how many rows have it.
+
+    At most a thousand keys can have over a thousandth of the ``total`` rows each: their
+    facts are sent to the rows.  Only rows with other keys are shuffled.
+    """
+    frequent = F.col(frequency) * 1000 > total
+    hot = F.broadcast(facts.filter(frequent).drop(frequency))
+    rare = rows.join(hot, key, "left_anti").join(facts.filter(~frequent).drop(frequency), key)
+    return rows.join(hot, key).unionByName(rare)

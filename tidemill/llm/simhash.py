@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import stored
+from tidemill.llm.common import join_frequent, stored
 from tidemill.llm.components import components
 
 _SEED = 42
@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle: int = 3
     if not 0 <= most_bits <= 3:
         raise ValueError("most_bits must be 0 to 3")
     prints = stored(fingerprints(docs, id_column, shingle), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
+    distinct = stored(prints.groupBy("print").agg(F.min("id").alias("least"), F.count("*").alias("rows")), "distinct")
     variants = distinct.select("print", F.explode(F.sequence(F.lit(0), F.lit(2 * _HALF - 1))).alias("v")).selectExpr(
         f"((case when v < {_HALF} then print & {2**_HALF - 1} else shiftrightunsigned(print, {_HALF}) end) & ~shiftleft(1L, v % {_HALF})) << 6 | v as variant", "print"
     )
@@ -136,14 +136,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle: int = 3
     sorted_variants = variants.repartition(parts, "variant").sortWithinPartitions("variant")
     links = sorted_variants.mapInArrow(_variant_links(most_bits), "a long, b long").distinct()
     roots = components(links)
-    grouped = roots.join(distinct, roots.node == distinct["print"]).select("root", "print", "least")
-    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    linked = grouped.join(least, "root").select("print", "component_id")
+    grouped = stored(roots.join(distinct, roots.node == distinct["print"]).select("root", "print", "least"), "linked")
+    least = stored(grouped.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("prints")), "components")
+    linked = join_frequent(grouped, least, "root", "prints", grouped.count()).select("print", "component_id")
     known = stored(distinct.join(linked, "print", "left").select("print", "rows", F.coalesce("component_id", "least").alias("component_id")), "groups")
-    # at most a thousand fingerprints can have over a thousandth of the rows each: they are sent to the rows, not the rows to them
-    frequent = F.col("rows") * 1000 > prints.count()
-    hot = F.broadcast(known.filter(frequent).select("print", "component_id"))
-    rare = prints.join(hot, "print", "left_anti").join(known.filter(~frequent).select("print", "component_id"), "print")
-    return prints.join(hot, "print").unionByName(rare).select(
+    return join_frequent(prints, known, "print", "rows", prints.count()).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
