@@ -1,6 +1,8 @@
-import functools
+
 """The batch loader: tables, quarantine and ledger, and replaying a batch."""
 
+import functools
+import json
 import tempfile
 
 from feeds import envelope, feed, spec
@@ -53,3 +55,43 @@ def test_next_batch_builds_on_previous(spark):
     rows = wh.read("a.t").collect()
     assert [(r.id, r.name) for r in rows] == [(1, "z")]  # a later batch wins whatever its version
     assert wh.read_appended(wh.ledger_path).count() == 2
+
+
+def test_two_checkpoints_load_one_warehouse(spark):
+    """Each checkpoint numbers its batches from 0; neither load may replace or skip the other's."""
+    from tidemill.sources.feed import stream_feed
+    from tidemill.streaming.ingest import drain
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    for i in (1, 2):
+        rows = [
+            envelope("a", "t", "INSERT", [{"id": str(i), "name": "x", "updatetime": "2026-03-01 00:00:00"}]),
+            envelope("a", "log", "INSERT", [{"id": str(i), "createtime": "2026-02-03 04:05:06"}]),
+        ]
+        feed(spark, rows, start=10 * i).write.parquet(f"{root}/feed{i}")
+        loader = BatchLoader(wh, specs())
+        drain(stream_feed(spark, f"{root}/feed{i}"), loader, f"{root}/checkpoint{i}")
+        assert loader.batches == [0]
+        loader(spark.read.parquet(f"{root}/feed{i}"), 0)  # again, as after a crash
+    assert _counts(wh) == {"a.t": 2, "a.log": 2}
+    assert wh.read_appended(wh.ledger_path).select("run").distinct().count() == 2
+
+
+def test_own_columns_do_not_replace_the_feed_position(spark):
+    from tidemill.operators.targets import winners
+    from tidemill.plans.common import Feed
+
+    own = {"a.t": spec("a.t", "id BIGINT, offset BIGINT, updatetime TIMESTAMP_NTZ", ["id"], "updatetime")}
+    rows = [envelope("a", "t", "UPDATE", [{"id": "1", "offset": o, "updatetime": "2026-03-01 00:00:00"}]) for o in ("9", "5")]
+    status = Feed(spark, None, records=feed(spark, rows), specs=own).status_rows
+    assert [r.offset for r in winners(status, own["a.t"]).select("offset").collect()] == [5]
+
+
+def test_messages_with_more_than_one_document_are_malformed(spark):
+    from tidemill.functions.envelope import parse_envelopes
+
+    one = json.dumps(envelope("a", "t", "INSERT", [{"id": "1"}]))
+    rows = [one, one + one, one + " xyz", one + "," + one, one + "]", f" {one}\n", ""]
+    got = parse_envelopes(feed(spark, rows)).orderBy("offset").select("malformed").collect()
+    assert [r.malformed for r in got] == [False, True, True, True, True, False, True]

@@ -26,11 +26,9 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def list_file_paths(spark: SparkSession, path: str) -> list[str]:
+def make_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _resolve(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
+    fs.mkdirs(jpath)
 
 
 def set_modification_time(spark: SparkSession, path: str, epoch_ms: int) -> None:

@@ -18,6 +18,9 @@ from tidemill.functions.materialize import computed_once
 #: Envelope fields the loader reads; others are ignored.
 ENVELOPE_FIELDS = "struct<database:variant, table:variant, type:variant, data:variant, es:variant, isDdl:variant, sql:variant>"
 
+#: Follows a text in the array that it is parsed in.
+_END = "end of the one document"
+
 #: Placeholder for a missing database, table or operation in a route key.
 MISSING = "none"
 
@@ -27,6 +30,23 @@ def decode_payload(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+def boxed_json(text: Column) -> Column:
+    """``text`` as the first element of a variant array; NULL if it is no JSON.
+
+    The parser stops after one document and ignores what follows it.  Within an
+    array nothing can follow unnoticed: see :func:`only_document`.
+    """
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+
+
+def only_document(boxed: Column, kind: str = "variant") -> Column:
+    """The one JSON document in the text that :func:`boxed_json` parsed, as
+    ``kind``; NULL if the text holds more than that."""
+    end = F.call_function("try_variant_get", boxed, F.lit("$[1]"), F.lit("string"))
+    more = F.call_function("try_variant_get", boxed, F.lit("$[2]"), F.lit("variant"))
+    return F.when((end == _END) & more.isNull(), F.call_function("try_variant_get", boxed, F.lit("$[0]"), F.lit(kind)))
+
+
 def json_kind(v: Column) -> Column:
     """JSON kind of a variant value: string, number, boolean, object, array or
     null; SQL NULL when the value is absent."""
@@ -57,8 +77,8 @@ def parse_envelopes(records: DataFrame, payload: Column | None = None) -> DataFr
     the names and ``n_rows`` are NULL.
     """
     payload = decode_payload() if payload is None else payload
-    env = F.call_function("try_variant_get", F.call_function("try_parse_json", payload), F.lit("$"), F.lit(ENVELOPE_FIELDS))
-    out = computed_once(records, {"_env": env})
+    out = computed_once(records, {"_boxed": boxed_json(payload)})
+    out = computed_once(out, {"_env": only_document(F.col("_boxed"), ENVELOPE_FIELDS)}).drop("_boxed")
     data = F.col("_env.data")
     data_arr = F.call_function("try_variant_get", data, F.lit("$"), F.lit("array<variant>"))
     out = computed_once(out, {"_data_arr": data_arr})

@@ -24,11 +24,11 @@ def fields_seen(rows: DataFrame, target: str) -> list[str]:
     the source JSON (then by name).  Collected to the driver: the result is a
     schema, one entry per distinct field name."""
     t = rows.where(F.col("target") == target)
-    element = F.call_function(
-        "get_json_object",
-        F.col("value").cast("string"),
-        F.concat(F.lit("$.data["), F.col("pos").cast("string"), F.lit("]")),
-    )
+    if "line" in rows.columns:  # staged: the line is the row
+        element = F.col("line")
+    else:
+        path = F.concat(F.lit("$.data["), F.col("pos").cast("string"), F.lit("]"))
+        element = F.call_function("get_json_object", F.col("value").cast("string"), path)
     keys = t.select(F.posexplode(F.json_object_keys(element)).alias("i", "field"))
     first = keys.groupBy("field").agg(F.min("i").alias("i")).orderBy("i", "field")
     return [r["field"] for r in first.collect()]
@@ -39,6 +39,11 @@ def spec_for(specs: dict[str, TableSpec], rows: DataFrame, target: str) -> Table
     return specs.get(target) or string_spec(target, fields_seen(rows, target))
 
 
+def carried_name(column: str, spec: TableSpec) -> str:
+    """What a feed position column is called beside the target's own columns."""
+    return f"feed {column}" if column in spec.columns else column
+
+
 def typed_rows(
     status_rows: DataFrame, spec: TableSpec, action: str, with_location: bool | list = False, specs: dict | None = None
 ) -> DataFrame:
@@ -51,7 +56,7 @@ def typed_rows(
     else:
         values = text_columns(spec.columns, F.col("_row"))
     carried = with_location if isinstance(with_location, list) else (LOCATION + ["timestamp"] if with_location else [])
-    extra = [F.col(c) for c in carried if c not in spec.columns]
+    extra = [F.col(c).alias(carried_name(c, spec)) for c in carried]
     return rows.select(*extra, *values)
 
 
@@ -63,7 +68,8 @@ def winners(
     tie = tie_break or TIE_BREAK
     ups = typed_rows(status_rows, spec, "upsert", with_location=tie, specs=specs)
     keys = list(spec.key_columns)
-    payload = [c for c in spec.columns if c not in keys] + [c for c in tie if c not in spec.columns]
+    tie = [carried_name(c, spec) for c in tie]
+    payload = [c for c in spec.columns if c not in keys] + tie
     return latest_per_key(ups, keys, spec.version_column, payload, count_col="n_changes", tie_break=tie)
 
 

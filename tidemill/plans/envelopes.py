@@ -86,7 +86,7 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     feed = Feed(spark, folder)
     q = quarantine_rows(feed.status_rows, include_typing_failures=False)
     wh = Warehouse(spark, new_run_dir(spark, "quarantine"))
-    wh.append(wh.quarantine_path, q, batch_id=0)
+    wh.append(wh.quarantine_path, q, batch=0)
     return wh.read_appended(wh.quarantine_path).select("topic", "partition", "offset", "pos", "route", "reason", "payload")
 
 

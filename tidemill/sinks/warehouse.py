@@ -4,14 +4,17 @@ Layout under ``root``: ``<prefix><db>.db/<table>`` per target, plus
 ``quarantine`` and ``ledger``.  Two kinds of table:
 
 * **Append-only** tables (inserts, quarantine, ledger) are partitioned by
-  ``load_batch`` (after any declared partition column) and written with dynamic
+  the batch (after any declared partition column) and written with dynamic
   partition overwrite: re-running a batch replaces exactly the partitions it
   wrote, so a replay leaves one copy and touches nothing else.
 * **Keyed** tables are rewritten by each batch that merges into them.  Every
   rewrite goes to a fresh folder ``v=<version>``; the current version is the
-  greatest one whose write committed (Spark's ``_SUCCESS`` marker).  The table
-  being read is never the one being written, a batch cut off mid-write is
-  redone, and a batch whose version already committed is skipped.
+  greatest one with a commit record, an empty folder ``_commits/<version>-<batch>``
+  made after the write.  The table being read is never the one being written, a
+  batch cut off mid-write is redone, and a batch that already committed is skipped.
+
+A batch is named by the run it belongs to and its number there.  Every stream
+checkpoint is a run of its own, so several of them can load one warehouse.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from tidemill.functions.names import NAME_PATTERN
 
 import re
 
-BATCH_COLUMN = "load_batch"
+#: Partition column of append-only tables; no loadable field has this name.
+BATCH_COLUMN = "_load-batch"
 _PLAIN = re.compile(NAME_PATTERN.replace(r"\A", "^").replace(r"\z", "$"))
 
 
@@ -60,20 +64,24 @@ class Warehouse:
         return f"{self.root}/ledger"
 
     # -- append-only tables ---------------------------------------------------
-    def append(self, path: str, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-        """Append ``df`` as batch ``batch_id``; a second write of the same
-        batch replaces the first."""
+    def append(self, path: str, df: DataFrame, batch: int | str, partition_by: str | None = None) -> None:
+        """Append ``df`` as ``batch``; a second write of the same batch
+        replaces the first."""
         parts = ([partition_by] if partition_by else []) + [BATCH_COLUMN]
         (
-            df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
+            df.withColumn(BATCH_COLUMN, F.lit(f"batch-{batch}"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
             .parquet(path)
         )
 
+    def has_appended(self, path: str) -> bool:
+        """Whether any batch brought rows; one without rows leaves an empty folder."""
+        return any("=" in name for name in fs.list_dir_names(self.spark, path))
+
     def read_appended(self, path: str, schema: T.StructType | None = None) -> DataFrame:
-        if not fs.exists(self.spark, path):
+        if not self.has_appended(path):
             if schema is None:
                 raise FileNotFoundError(path)
             return self.spark.createDataFrame([], schema)
@@ -82,27 +90,27 @@ class Warehouse:
     # -- keyed, versioned tables ---------------------------------------------
     def versions(self, path: str) -> list[int]:
         """Committed versions, oldest first."""
-        out = []
-        for name in fs.list_dir_names(self.spark, path):
-            if name.startswith("v=") and fs.exists(self.spark, f"{path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(int(name.partition("-")[0]) for name in fs.list_dir_names(self.spark, f"{path}/_commits"))
+
+    def has_committed(self, path: str, batch: str) -> bool:
+        """Whether some version of the table already holds ``batch``."""
+        return any(name.partition("-")[2] == batch for name in fs.list_dir_names(self.spark, f"{path}/_commits"))
 
     def version_path(self, path: str, version: int) -> str:
         return f"{path}/v={version:09d}"
 
-    def current_version(self, path: str, at_most: int | None = None) -> int | None:
-        vs = [v for v in self.versions(path) if at_most is None or v <= at_most]
-        return vs[-1] if vs else None
+    def current_version(self, path: str) -> int | None:
+        return max(self.versions(path), default=None)
 
     def read_version(self, path: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(path, version))
 
-    def write_version(self, path: str, df: DataFrame, version: int, partition_by: str | None = None) -> None:
+    def write_version(self, path: str, df: DataFrame, version: int, partition_by: str | None = None, batch: str = "") -> None:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.version_path(path, version))
+        fs.make_dir(self.spark, f"{path}/_commits/{version:09d}-{batch}")
 
     # -- any table --------------------------------------------------------
     def is_keyed(self, path: str) -> bool:

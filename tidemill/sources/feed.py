@@ -40,21 +40,21 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 def stream_feed(
     spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
+    path: str,
     topics: Iterable[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream Kafka-shaped Parquet files that arrive in ``folder``.
+    """Stream a Kafka-shaped Parquet table: one file, or a folder of files that
+    may still grow.
 
-    ``file_glob`` selects the files (the file source needs a folder, not a
-    file).  ``topics`` keeps only subscribed topics, as a Kafka subscription
+    ``topics`` keeps only subscribed topics, as a Kafka subscription
     does.  Files are taken oldest first; a checkpoint remembers which were read.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    path = path.rstrip("/")
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")  # as a pattern, a single file is accepted too
     if topics is not None:
         stream = stream.where(F.col("topic").isin(list(topics)))
     return stream
@@ -79,7 +79,6 @@ def kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for k, v in options.items():
         reader = reader.option(k, v)
