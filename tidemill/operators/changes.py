@@ -145,21 +145,20 @@ def loadable(status_rows: DataFrame) -> DataFrame:
     return status_rows.where((F.col("action") != "quarantine") & (F.col("status") == "ok"))
 
 
-def quarantine_rows(status_rows: DataFrame, include_typing_failures: bool = True) -> DataFrame:
+def quarantine_rows(rows: DataFrame) -> DataFrame:
     """Everything the loader sets aside, with a reason: rows dispatched to
-    quarantine and, unless turned off, append or upsert rows whose typing
-    failed (reason = their status).  ``payload`` is the raw message text for
+    quarantine and, where ``rows`` have a typing ``status``, append or upsert
+    rows whose typing failed (reason = their status).  ``payload`` is the raw message text for
     malformed records, else the element's JSON."""
-    failed = (F.col("action") != "quarantine") & (F.col("status") != "ok")
-    if not include_typing_failures:
-        failed = F.lit(False)
-    return status_rows.where((F.col("action") == "quarantine") | failed).select(
+    status = F.col("status") if "status" in rows.columns else F.lit("ok")
+    failed = (F.col("action") != "quarantine") & (status != "ok")
+    return rows.where((F.col("action") == "quarantine") | failed).select(
         "topic",
         "partition",
         "offset",
         "pos",
         "route",
-        F.when(failed, F.col("status")).otherwise(F.col("reason")).alias("reason"),
+        F.when(failed, status).otherwise(F.col("reason")).alias("reason"),
         F.when(F.col("reason") == "malformed", F.col("value").cast("string"))
         .otherwise(F.col("row_json"))
         .alias("payload"),

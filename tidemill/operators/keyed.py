@@ -96,13 +96,10 @@ def any_per_key(rows: DataFrame, group_cols: Sequence[str], payload_cols: Sequen
 def version_ties(rows: DataFrame, group_cols: Sequence[str], version_col: str = "version") -> DataFrame:
     """Groups where two or more rows share the greatest non-NULL version.
 
-    Two aggregates, both combined map-side: the greatest version per group,
-    then the count of rows holding it.
+    Rows are counted per group and version, then each group keeps its greatest
+    version with the count.  Both steps combine map-side, so no task holds the
+    rows of a frequent key.
     """
-    top = rows.groupBy(*group_cols).agg(F.max(version_col).alias("_top"))
-    joined = rows.join(top, list(group_cols)).where(F.col(version_col) == F.col("_top"))
-    return (
-        joined.groupBy(*group_cols)
-        .agg(F.first("_top").alias(version_col), F.count(F.lit(1)).alias("tied"))
-        .where(F.col("tied") >= 2)
-    )
+    counts = rows.where(F.col(version_col).isNotNull()).groupBy(*group_cols, version_col).agg(F.count(F.lit(1)).alias("tied"))
+    top = counts.groupBy(*group_cols).agg(F.max(F.struct(version_col, "tied")).alias("_top"))
+    return top.select(*group_cols, f"_top.{version_col}", "_top.tied").where(F.col("tied") >= 2)

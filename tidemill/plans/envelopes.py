@@ -84,7 +84,7 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write every change the loader cannot apply to the quarantine dataset
     (append-only, one partition per batch) and return it read back."""
     feed = Feed(spark, folder)
-    q = quarantine_rows(feed.status_rows, include_typing_failures=False)
+    q = quarantine_rows(feed.dispatched)
     wh = Warehouse(spark, new_run_dir(spark, "quarantine"))
     wh.append(wh.quarantine_path, q, batch=0)
     return wh.read_appended(wh.quarantine_path).select("topic", "partition", "offset", "pos", "route", "reason", "payload")

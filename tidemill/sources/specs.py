@@ -3,8 +3,7 @@
 A spec names the target ``<db>.<table>``, its key columns, its version column,
 an optional partition column and the Spark DDL of the typed row.  Specs are
 configuration, one row per target table, so they are brought to the driver to
-shape the plan (one typed projection per target).  The count is checked so a
-mistaken input cannot flood the driver.
+shape the plan (one typed projection per target).
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-MAX_SPECS = 10_000
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -49,9 +46,6 @@ def parse_ddl(ddl: str) -> T.StructType:
 
 def load_specs(specs: DataFrame) -> dict[str, TableSpec]:
     """Collect the spec table, keyed by target."""
-    n = specs.count()
-    if n > MAX_SPECS:
-        raise ValueError(f"{n} table specs exceed the limit of {MAX_SPECS}")
     out: dict[str, TableSpec] = {}
     for r in specs.collect():
         out[r["target"]] = TableSpec(
