@@ -29,8 +29,3 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
 def make_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _resolve(spark, path)
     fs.mkdirs(jpath)
-
-
-def set_modification_time(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    fs, jpath = _resolve(spark, path)
-    fs.setTimes(jpath, int(epoch_ms), -1)

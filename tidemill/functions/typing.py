@@ -10,6 +10,8 @@ For each declared column the value is converted by strict rules:
 * TIMESTAMP_NTZ / TIMESTAMP: text ``yyyy-MM-dd HH:mm:ss`` naming a real instant;
   DATE: text ``yyyy-MM-dd``.
 * STRING: a JSON string as is, a number as its JSON text.
+* A number with an exponent or over 38 digits does not convert to any type: the
+  parser keeps it as a double, which may differ from what was sent.
 * Other types: whatever Spark's cast of the text accepts.
 
 A row is ``unknown_field`` when it holds a field the schema lacks, else
@@ -96,7 +98,7 @@ def with_field_views(rows: DataFrame, names: Iterable[str], row_col: str = "_row
         {
             views.text(n): F.expr(
                 f"CASE {views.kind(n)} WHEN 'string' THEN variant_get({views.value(n)}, '$', 'string') "
-                f"WHEN 'number' THEN to_json({views.value(n)}) END"
+                f"WHEN 'number' THEN CASE WHEN schema_of_variant({views.value(n)}) NOT IN ('DOUBLE', 'FLOAT') THEN to_json({views.value(n)}) END END"
             )
             for n in views.index
         },

@@ -11,6 +11,8 @@ after the last reset.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,16 +38,13 @@ def parse_offsets(text: Column) -> Column:
     return F.when(text.isNotNull() & (text != RESET), F.from_json(text, OFFSETS_TYPE))
 
 
-def offsets_json(ranges: DataFrame, col: str) -> DataFrame:
-    """Render per-partition offsets as the legacy JSON text, one row per batch
-    of ``ranges`` (which must carry ``topic``, ``partition`` and ``col``)."""
-    per_topic = ranges.groupBy(*[c for c in ranges.columns if c in ("batch_id",)], "topic").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("partition").cast("string"), F.col(col)))).alias("m")
-    )
-    keys = [c for c in per_topic.columns if c == "batch_id"]
-    return per_topic.groupBy(*keys).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "m")))).alias(col)
-    )
+def offsets_text(offsets: dict[tuple[str, int], int]) -> str | None:
+    """Offsets by (topic, partition) as the ledger writes them: compact JSON,
+    topics in byte order and partitions by number.  None if there are none."""
+    topics: dict[str, dict[str, int]] = {}
+    for topic, partition in sorted(offsets, key=lambda at: (at[0].encode(), at[1])):
+        topics.setdefault(topic, {})[str(partition)] = offsets[topic, partition]
+    return json.dumps(topics, separators=(",", ":"), ensure_ascii=False) if topics else None
 
 
 def explode_offsets(ledger: DataFrame, col: str, out: str) -> DataFrame:
@@ -72,18 +71,22 @@ def current_position(ledger: DataFrame) -> DataFrame:
     return latest.select("topic", "partition", F.col("_w.position").alias("position"), F.col("_w.ledger_id").alias("ledger_id"))
 
 
+def position_offsets(positions: DataFrame) -> dict[tuple[str, int], int]:
+    """The positions on the driver: one entry per topic partition."""
+    return {(r.topic, r.partition): r.position for r in positions.select("topic", "partition", "position").collect()}
+
+
 def starting_offsets_json(positions: DataFrame) -> str:
-    """Kafka ``startingOffsets`` JSON for the positions (``earliest`` when
-    there are none).  Collected to the driver: one entry per topic partition."""
-    rows = positions.select("topic", "partition", "position").collect()
-    if not rows:
-        return RESET
-    import json
+    """Kafka ``startingOffsets`` for the positions; ``earliest`` when there are none."""
+    return offsets_text(position_offsets(positions)) or RESET
 
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["position"])
-    return json.dumps(out, sort_keys=True)
+
+def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records, of a batch or a stream, that a reader starting at ``positions``
+    consumes: all of a partition without one."""
+    at = positions.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("position").alias("_from"))
+    j = records.join(at, (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")), "left")
+    return j.where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))).drop("_t", "_p", "_from")
 
 
 def legacy_current(ledger: DataFrame) -> DataFrame:
@@ -91,20 +94,25 @@ def legacy_current(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == 9).select("ledger_id", "end_offset")
 
 
-def reset(ledger: DataFrame) -> DataFrame:
-    """The ledger after recording a reset: every row kept and superseded, plus
-    one current ``earliest`` row with the next ledger_id."""
+def with_entry(ledger: DataFrame, start: str | None, end: str) -> DataFrame:
+    """The ledger after one more entry: every row kept and superseded, and the
+    new one current, with the next ledger_id."""
     next_id = ledger.agg(F.coalesce(F.max("ledger_id"), F.lit(0)) + 1).scalar()
     kept = ledger.select("ledger_id", "start_offset", "end_offset", F.lit(1).alias("status"))
     new = ledger.sparkSession.range(1).select(
         next_id.cast("bigint").alias("ledger_id"),
-        F.lit(RESET).alias("start_offset"),
-        F.lit(RESET).alias("end_offset"),
+        F.lit(start).cast("string").alias("start_offset"),
+        F.lit(end).alias("end_offset"),
         F.lit(9).alias("status"),
     )
     return kept.unionByName(new)
 
 
+def reset(ledger: DataFrame) -> DataFrame:
+    """The ledger after a reset: the next reader starts from the earliest offsets."""
+    return with_entry(ledger, RESET, RESET)
+
+
 def gaps(ledger: DataFrame) -> DataFrame:
     """Breaks where a row's start is missing or differs from the previous
     row's end, per topic partition, in ledger_id order."""

@@ -45,11 +45,11 @@ def carried_name(column: str, spec: TableSpec) -> str:
 
 
 def typed_rows(
-    status_rows: DataFrame, spec: TableSpec, action: str, with_location: bool | list = False, specs: dict | None = None
+    status_rows: DataFrame, spec: TableSpec, action: str | tuple, with_location: bool | list = False, specs: dict | None = None
 ) -> DataFrame:
-    """A target's loadable rows of one action, typed by its spec.  (``specs``
+    """A target's loadable rows of one action (or several), typed by its spec.  (``specs``
     is accepted for symmetry with the other loaders and not needed.)"""
-    rows = loadable(status_rows).where((F.col("target") == spec.target) & (F.col("action") == action))
+    rows = loadable(status_rows).where((F.col("target") == spec.target) & F.col("action").isin(*([action] if isinstance(action, str) else action)))
     if spec.declared:
         rows, views = with_field_views(rows, spec.columns)
         values = typed_columns(spec, views)

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemill.operators import ledger
 from tidemill.operators.keyed import latest_per_key
-from tidemill.plans.common import LEDGER_TABLE, MEMBER, Feed
 from tidemill.operators.merge import survivors
+from tidemill.plans.common import FEED_TABLE, LEDGER_TABLE, MEMBER, Feed
+from tidemill.plans.ingest import landed, prepare
+from tidemill.session import new_run_dir
+from tidemill.sinks.warehouse import Warehouse
+from tidemill.sources.feed import stream_feed
+from tidemill.streaming.ingest import drain_from_ledger
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,9 +21,11 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_batch_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Offset range and record count each topic partition contributed to a
-    batch (the whole feed), as appended to the ledger."""
-    return ledger.record_offsets(Feed(spark, folder).distinct())
+    """Append to the ledger what each topic partition contributed to a batch
+    (the whole feed), and read the entry back."""
+    wh = Warehouse(spark, new_run_dir(spark, "offsets"))
+    wh.append(wh.ledger_path, ledger.record_offsets(Feed(spark, folder).distinct()), 0)
+    return wh.read_appended(wh.ledger_path)
 
 
 def current_ledger_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +38,26 @@ def legacy_current_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.legacy_current(_ledger(spark, folder))
 
 
+def _open_ledger(wh: Warehouse, log: DataFrame) -> None:
+    wh.write_version(wh.positions_path, log.select("ledger_id", "start_offset", "end_offset", "status"), 0)
+
+
 def reset_ledger_position(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger after a reset: history kept, one new ``earliest`` row."""
-    return ledger.reset(_ledger(spark, folder))
+    """Record a reset in a stored ledger: history kept, one new ``earliest`` row."""
+    wh = Warehouse(spark, new_run_dir(spark, "reset"))
+    _open_ledger(wh, _ledger(spark, folder))
+    wh.write_version(wh.positions_path, ledger.reset(wh.read_version(wh.positions_path, 0)), 1)
+    return wh.read_version(wh.positions_path, 1)
+
+
+def ingest_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Load everything after the ledger's positions and record it there.  A second
+    run starts from the new entry and finds nothing left.  Returns the ledger."""
+    feed, wh, loader, checkpoint = prepare(spark, folder, "continue")
+    _open_ledger(wh, feed.table(LEDGER_TABLE))
+    for attempt in ("first", "second"):
+        drain_from_ledger(stream_feed(spark, f"{feed.folder}/{FEED_TABLE}.parquet"), loader, f"{checkpoint}-{attempt}")
+    return wh.read_version(wh.positions_path, wh.current_version(wh.positions_path))
 
 
 def ledger_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,13 +92,9 @@ def replay_offset_range(spark: SparkSession, folder: str, ledger_id: int | None
 
 
 def resume_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Records a reader restarted from the ledger's positions consumes."""
-    feed = Feed(spark, folder)
-    pos = ledger.current_position(feed.table(LEDGER_TABLE)).select("topic", "partition", "position")
-    j = feed.distinct("timestamp").join(pos, ["topic", "partition"], "left")
-    return j.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(
-        "topic", "partition", "offset", "timestamp"
-    )
+    """Records that a stream started at the ledger's positions delivers."""
+    stream = stream_feed(spark, f"{folder.rstrip('/')}/{FEED_TABLE}.parquet").select("topic", "partition", "offset", "timestamp")
+    return landed(ledger.unread(stream, ledger.current_position(_ledger(spark, folder))), "resume")
 
 
 def member_table_by_ledger_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,16 @@ class Warehouse:
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def positions_path(self) -> str:
+        """Ledger of the positions that readers continue from, rewritten as a keyed table is."""
+        return f"{self.root}/positions"
+
+    def targets(self) -> list[str]:
+        """Every target written so far, from the warehouse's folders."""
+        databases = [d for d in fs.list_dir_names(self.spark, self.root) if d.startswith(self.prefix) and d.endswith(".db")]
+        return [f"{d[len(self.prefix) : -3]}.{t}" for d in databases for t in fs.list_dir_names(self.spark, f"{self.root}/{d}")]
+
     # -- append-only tables ---------------------------------------------------
     def append(self, path: str, df: DataFrame, batch: int | str, partition_by: str | None = None) -> None:
         """Append ``df`` as ``batch``; a second write of the same batch
@@ -126,18 +136,34 @@ class Warehouse:
             return self.read_version(path, v)
         return self.read_appended(path)
 
+    def _partition_columns(self, path: str) -> list[str]:
+        columns = []
+        while inner := [n for n in fs.list_dir_names(self.spark, path) if "=" in n]:
+            columns.append(inner[0].partition("=")[0])
+            path = f"{path}/{inner[0]}"
+        return columns
+
     def register(self, target: str) -> str:
-        """Create the database if absent and point a catalog table at the
-        target's current data; returns the qualified table name."""
-        name = self.table_name(target)
-        db = name.split(".")[0]
-        path = self.table_path(target)
+        """Make the target's current data a catalog table, ``<prefix><db>.<table>``,
+        creating the database if absent; returns that name.
+
+        The table is external: defining it anew for a later version or batch
+        touches no data.  A managed table or a view of that name is left alone.
+        """
+        name, path = self.table_name(target), self.table_path(target)
+        schema = self.read(target).schema
         if self.is_keyed(path):
             path = self.version_path(path, self.current_version(path))
+        parts = self._partition_columns(path)
+        columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name not in parts] + [f"`{p}` string" for p in parts]
+        by = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+        db = name.split(".")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is no external table")
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {by} LOCATION '{path}'")
+        if parts:
+            self.spark.catalog.recoverPartitions(name)
         return name
