@@ -102,6 +102,34 @@ def test_license_notices(odd, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_are_told_from_their_relatives():
+    find = lambda text: [n.license for n in licenses.find_notices(text)]
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+        "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    assert find(header.format("General", 2)) == ["GPL-2.0-or-later"]
+    assert find(header.format("General", 3)) == ["GPL-3.0-or-later"]
+    assert find(header.format("Affero General", 3)) == ["AGPL-3.0-or-later"]
+    assert find(header.format("Lesser General", 2.1)) == ["LGPL-2.1-or-later"]
+    assert find(header.format("Affero General", 7)) == []
+    assert find("Licensed under the GNU Lesser General Public License, version 2.1") == ["LGPL-2.1"]
+    assert find("This work is licensed under the GNU General Public License, version 3. Chapter 2 came later.") == ["GPL-3.0"]
+    assert find("This work is licensed under the GNU General Public License (GPL), version 3.0 or later") == ["GPL-3.0-or-later"]
+    assert find("Licensed under the Apache License 2.0") == ["Apache-2.0"]
+    assert find("Licensed under the Apache License, Version 1.1") == []
+    assert find("Licensed under CC BY-NC-SA 4.0") == ["CC-BY-NC-SA-4.0"]
+    assert find("Released under the BSD 2-Clause License") == ["BSD-2-Clause"]
+    for clauses in (licenses._BSD_CONDITIONS, licenses._BSD_CONDITIONS + licenses._BSD_WARRANTY):
+        assert find(clauses) == ["BSD-2-Clause"]
+    names = licenses._BSD_NAMES.replace("copyright holder", "University").replace("its contributors", "those who helped")
+    assert find(licenses._BSD_CONDITIONS + names + licenses._BSD_WARRANTY) == ["BSD-3-Clause"]
+    assert find(licenses._BSD_CONDITIONS + licenses._BSD_ADVERTISING + names + licenses._BSD_WARRANTY) == ["BSD-4-Clause"]
+    grant = licenses._GRANT + licenses._GRANT_TO_OTHERS
+    assert find(licenses._GRANT) == find(grant + licenses._MIT_CONDITION + licenses._MIT_WARRANTY) == ["MIT"]
+    assert find(grant + licenses._MIT_WARRANTY) == ["MIT-0"]
+
+
 def longest_common(a, b):
     best = [0] * (len(b) + 1)
     for x in a:

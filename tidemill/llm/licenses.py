@@ -16,44 +16,128 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Notices by SPDX identifier: the short forms and the usual headers.
+_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software"
+)
+_GRANT_TO_OTHERS = ", and to permit persons to whom the Software is furnished to do so"
+_MIT_CONDITION = (
+    ", subject to the following conditions: The above copyright notice and this permission notice {shall be included} in all copies or substantial "
+    "portions of the Software."
+)
+_MIT_WARRANTY = (
+    " THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY "
+    "CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in {binary form} must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+_BSD_ADVERTISING = (
+    "3. All {advertising materials} mentioning features or use of this software must display the following acknowledgement: This product includes "
+    "software developed by the organization. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote} products derived from this "
+    "software without specific prior written permission. "
+)
+_BSD_WARRANTY = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED "
+    "TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+    "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+    "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _gnu(name: str, title: str, version: str):
+    """Statements and file headers of a GNU license, for one version and for later ones too."""
+    title = f"{{GNU {title} Public License}}"
+    start = f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, "
+    end = (
+        " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY "
+        f"or FITNESS FOR A PARTICULAR PURPOSE. See the {title} for more details. You should have received a copy of the {title} along with this program."
+    )
+    opening = "This work is licensed" if name.startswith("GPL") else "Licensed"
+    yield name, f"{opening} under the {title}, {{version {version}}}"
+    for later in ("or later", "or any later version", "or (at your option) any later version"):
+        yield f"{name}-or-later", f"{opening} under the {title}, {{version {version} {later}}}"
+    for rest in ("", end):
+        yield name, f"{start}{{version {version}}} of the License.{rest}"
+        yield f"{name}-or-later", f"{start}either {{version {version}}} of the License, or (at your option) {{any later version}}.{rest}"
+
+
+def _creative_commons(kind: str, title: str, version: str):
+    name = f"CC-{kind}-{version}"
+    area = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+    yield name, f"Licensed under {{CC {kind} {version}}}"
+    yield name, f"This work is licensed under a {{Creative Commons {title} {version}}} {area} License"
+
+
+#: Notices by SPDX identifier: statements, headers and whole texts.  Words in braces tell
+#: a license from its relatives and must stand in the text as they are; those after a
+#: minus sign must not follow.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the {Apache} License, {Version 2.0}"),
     (
         "Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "Licensed under the {Apache} License, {Version 2.0} (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software",
+    *(
+        (name, f"{opening} under the {{{title}}} License")
+        for name, title in (("MIT", "MIT"), ("MIT-0", "MIT-0"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("BSD-4-Clause", "BSD 4-Clause"))
+        for opening in ("Released", "Licensed")
     ),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
-    (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ("MIT", _GRANT),
+    ("MIT", _GRANT + _GRANT_TO_OTHERS + _MIT_CONDITION + _MIT_WARRANTY),
+    ("MIT-0", _GRANT + _GRANT_TO_OTHERS + "." + _MIT_WARRANTY + "{-shall be included}"),
+    *(
+        (name, conditions + warranty)
+        for warranty in ("", _BSD_WARRANTY)
+        for name, conditions in (
+            ("BSD-2-Clause", _BSD_CONDITIONS + "{-neither}{-endorse}{-advertising}"),
+            ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES + "{-advertising}"),
+            ("BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES),
+        )
     ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    *(
+        notice
+        for name, title, version in (
+            ("GPL-2.0", "General", "2"),
+            ("GPL-3.0", "General", "3"),
+            ("LGPL-2.0", "Library General", "2"),
+            ("LGPL-2.1", "Lesser General", "2.1"),
+            ("LGPL-3.0", "Lesser General", "3"),
+            ("AGPL-3.0", "Affero General", "3"),
+        )
+        for notice in _gnu(name, title, version)
+    ),
+    *((f"MPL-{n}", f"This Source Code Form is subject to the terms of the {{Mozilla Public License}}, {{v. {n}}}") for n in ("1.1", "2.0")),
+    *(
+        notice
+        for kind, title in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+        for notice in _creative_commons(kind, title, version)
     ),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 _WORD = re.compile(r"[^\W_]+")
+_BRACES = re.compile(r"\{(-?)([^}]*)\}")
 _COMMON = frozenset(
     "a an and any are as at be by charge conditions copies copy either file files following for form forms free general hereby in is it later limitation "
     "may met modify not of on or option person program provided public published rights sell source subject terms that the this to under use v version "
@@ -107,8 +191,9 @@ class Notice(NamedTuple):
 
 
 def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.85) -> list[Notice]:
-    """Notices that cover at least ``least`` of a template; of those that overlap, the clearest."""
-    words = _WORD.findall((text or "").lower())
+    """Notices that cover at least ``least`` of a template and hold its words in braces; of those that overlap, the longest."""
+    text = (text or "").lower()
+    words = _WORD.findall(text)
     templates = _templates(notices)
     telling = templates[0]
     if telling.isdisjoint(words):
@@ -117,8 +202,8 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
     for i, w in enumerate(words):
         if w in telling:
             places.setdefault(w, []).append(i)
-    found = []
-    for name, template, marks in templates[1]:
+    found, spans = [], []
+    for name, template, marks, held, barred in templates[1]:
         present = [w for w in marks if w in places]
         if len(present) < least * len(marks) - 1:
             continue
@@ -127,26 +212,47 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
             for i in places[mark]:
                 start = max(0, i - marks[mark] - slack)
                 pairs = align(words[start : i - marks[mark] + len(template) + slack], template)
-                if len(pairs) >= least * len(template):
-                    found.append(Notice(name, len(pairs) / len(template), len(pairs), start + pairs[0][0], start + pairs[-1][0]))
+                if len(pairs) < least * len(template):
+                    continue
+                spans = spans or [m.span() for m in _WORD.finditer(text)]
+                first, last = start + pairs[0][0], start + pairs[-1][0]
+                if all(_occurs(p, text, spans[first][0], spans[last][1]) for p in held) and not any(_occurs(p, text, spans[first][0], spans[min(last + slack, len(spans) - 1)][1]) for p in barred):
+                    found.append(Notice(name, len(pairs) / len(template), len(pairs), first, last))
     chosen: list[Notice] = []
-    for n in sorted(set(found), key=lambda n: (-n.coverage, -n.matched, n)):
+    for n in sorted(set(found), key=lambda n: (-n.matched, n.last - n.first, n)):
         if all(n.last < c.first or n.first > c.last for c in chosen):
             chosen.append(n)
     return sorted(chosen, key=lambda n: n.first)
 
 
+def _occurs(phrase: re.Pattern, text: str, start: int, stop: int) -> bool:
+    at = phrase.search(text, start)
+    return at is not None and at.start() < stop
+
+
+def _phrase(words: str) -> re.Pattern:
+    """Finds ``words`` side by side; 2 is also found as 2.0 but not in 2.1, and a version may follow its license without the word."""
+    parts = []
+    for w in re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", words.lower()):
+        if w[0].isdigit():
+            parts.append(rf"(?<!\d\.){re.escape(w.removesuffix('.0'))}(?:\.0)*(?!\.?\d)")
+        else:
+            parts.append("(?:version|v|license)" if w in ("version", "v") else w)
+    return re.compile(rf"(?<![^\W_]){r'[\W_]+'.join(parts)}(?![^\W_])")
+
+
 _split: dict = {}
 
 
 def _templates(notices):
-    """The telling words of all templates; per template its name, words, and first places of its telling words."""
+    """The telling words of all templates; per template its name, words, first places of its telling words, and the phrases it must and must not hold."""
     if notices not in _split:
         rows = []
         for name, text in notices:
-            words = _WORD.findall(text.lower())
-            rows.append((name, words, {w: words.index(w) for w in words if w not in _COMMON}))
-        _split[notices] = frozenset(w for _, _, marks in rows for w in marks), rows
+            words = _WORD.findall(_BRACES.sub(lambda m: "" if m[1] else m[2], text).lower())
+            held, barred = ([_phrase(m[2]) for m in _BRACES.finditer(text) if m[1] == sign] for sign in ("", "-"))
+            rows.append((name, words, {w: words.index(w) for w in words if w not in _COMMON}, held, barred))
+        _split[notices] = frozenset(w for row in rows for w in row[2]), rows
     return _split[notices]
 
 
