@@ -130,6 +130,26 @@ def test_licenses_are_told_from_their_relatives():
     assert find(grant + licenses._MIT_WARRANTY) == ["MIT-0"]
 
 
+def test_every_altered_notice_is_found():
+    """Made-up files of several notices, most with words missing or added."""
+    whole = licenses._GRANT + licenses._GRANT_TO_OTHERS + licenses._MIT_CONDITION + licenses._MIT_WARRANTY
+    altered = whole.replace("merge, ", "").replace("sublicense, ", "")
+    for text in (f"{whole} {altered}", f"{altered}\n{whole}", f"{altered} And so on. " * 3 + whole):
+        assert len(licenses.find_notices(text)) == text.count("Permission is hereby")
+    rng = np.random.default_rng(3)
+    for name, text in licenses.NOTICES:
+        words = licenses._BRACES.sub(lambda m: "" if m[1] else m[2], text).split()
+        if len(words) < 60:
+            continue
+        copies = []
+        for _ in range(5):
+            # words of the telling phrases stay
+            loose = [i for i, w in enumerate(words) if not any(w.strip('.,') in m[2] for m in licenses._BRACES.finditer(text))]
+            lost = set(rng.choice(loose, len(words) // 12, replace=False))
+            copies.append(" ".join(w for i, w in enumerate(words) if i not in lost))
+        assert [n.license for n in licenses.find_notices("\n\n".join([*copies, " ".join(words)]))] == [name] * 6
+
+
 def longest_common(a, b):
     best = [0] * (len(b) + 1)
     for x in a:

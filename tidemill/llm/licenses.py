@@ -8,6 +8,7 @@ the template's words that find their place is its coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -194,7 +195,7 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
     """Notices that cover at least ``least`` of a template and hold its words in braces; of those that overlap, the longest."""
     text = (text or "").lower()
     words = _WORD.findall(text)
-    templates = _templates(notices)
+    templates = _templates(notices, least)
     telling = templates[0]
     if telling.isdisjoint(words):
         return []
@@ -203,28 +204,65 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
         if w in telling:
             places.setdefault(w, []).append(i)
     found, spans = [], []
-    for name, template, marks, held, barred in templates[1]:
-        present = [w for w in marks if w in places]
-        if len(present) < least * len(marks) - 1:
+    for name, template, marks, support, held, barred in templates[1]:
+        slack = 2 + len(template) // 5
+        begins = _begins(places, marks, support, slack)
+        if not begins or not all(p.search(text) for p in held):
             continue
-        for mark in sorted(present, key=lambda w: (len(places[w]), w))[:2]:  # the second, should the first be the one changed
-            slack = 2 + len(template) // 5
-            for i in places[mark]:
-                start = max(0, i - marks[mark] - slack)
-                pairs = align(words[start : i - marks[mark] + len(template) + slack], template)
-                if len(pairs) < least * len(template):
+        for begin in begins:
+            start = max(0, begin - slack)
+            pairs = align(words[start : begin + len(template) + slack], template)
+            for run in (_dense(pairs), pairs):
+                if len(run) < least * len(template):
                     continue
                 spans = spans or [m.span() for m in _WORD.finditer(text)]
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                if all(_occurs(p, text, spans[first][0], spans[last][1]) for p in held) and not any(_occurs(p, text, spans[first][0], spans[min(last + slack, len(spans) - 1)][1]) for p in barred):
-                    found.append(Notice(name, len(pairs) / len(template), len(pairs), first, last))
+                first, last = start + run[0][0], start + run[-1][0]
+                begun, ended, after = spans[first][0], spans[last][1], spans[min(last + slack, len(spans) - 1)][1]
+                if all(_occurs(p, text, begun, ended) for p in held) and not any(_occurs(p, text, begun, after) for p in barred):
+                    found.append(Notice(name, len(run) / len(template), len(run), first, last))
+                    break
     chosen: list[Notice] = []
     for n in sorted(set(found), key=lambda n: (-n.matched, n.last - n.first, n)):
-        if all(n.last < c.first or n.first > c.last for c in chosen):
+        # a notice that lacks its last words may end with the same words of the next one
+        if all(min(n.last, c.last) - max(n.first, c.first) + 1 <= (1 - least) * (min(n.last - n.first, c.last - c.first) + 1) for c in chosen):
             chosen.append(n)
     return sorted(chosen, key=lambda n: n.first)
 
 
+def _dense(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The run of pairs with the most words beyond those between them, without stray words of the next notice."""
+    best, score, start, kept = 0, 0, 0, (0, 0)
+    for k, (i, _) in enumerate(pairs):
+        score -= i - pairs[k - 1][0] - 1 if k else 0
+        if score <= 0:
+            score, start = 0, k
+        score += 1
+        if score > best:
+            best, kept = score, (start, k + 1)
+    return pairs[slice(*kept)]
+
+
+def _begins(places: dict[str, list[int]], marks: dict[str, int], support: int, slack: int) -> list[int]:
+    """Where a template may begin in the text: ``support`` of its telling words agree on it up to ``slack``."""
+    present = [w for w in marks if w in places]
+    if len(present) < support:
+        return []
+    votes = sorted((i - marks[w], w) for w in present for i in places[w])
+    begins, near, low, high = [], Counter(), 0, 0
+    for begin in sorted({b for b, _ in votes}):
+        while high < len(votes) and votes[high][0] <= begin + slack:
+            near[votes[high][1]] += 1
+            high += 1
+        while votes[low][0] < begin - slack:
+            near[votes[low][1]] -= 1
+            if not near[votes[low][1]]:
+                del near[votes[low][1]]
+            low += 1
+        if len(near) >= support:
+            begins.append(begin)
+    return begins
+
+
 def _occurs(phrase: re.Pattern, text: str, start: int, stop: int) -> bool:
     at = phrase.search(text, start)
     return at is not None and at.start() < stop
@@ -244,16 +282,24 @@ def _phrase(words: str) -> re.Pattern:
 _split: dict = {}
 
 
-def _templates(notices):
-    """The telling words of all templates; per template its name, words, first places of its telling words, and the phrases it must and must not hold."""
-    if notices not in _split:
+def _templates(notices, least):
+    """The telling words of all templates, and per template what to look for.
+
+    That is its name, its words, the first places of its telling words, how many of these a
+    notice has at least, and the phrases it must and must not hold.  A notice may lack some
+    words, all of them telling ones, so long templates take long common words as well.
+    """
+    if (notices, least) not in _split:
         rows = []
         for name, text in notices:
             words = _WORD.findall(_BRACES.sub(lambda m: "" if m[1] else m[2], text).lower())
             held, barred = ([_phrase(m[2]) for m in _BRACES.finditer(text) if m[1] == sign] for sign in ("", "-"))
-            rows.append((name, words, {w: words.index(w) for w in words if w not in _COMMON}, held, barred))
-        _split[notices] = frozenset(w for row in rows for w in row[2]), rows
-    return _split[notices]
+            lacking = len(words) - math.ceil(least * len(words) - 1e-9)
+            order = sorted(set(words), key=lambda w: (w in _COMMON, -len(w), w))
+            marks = order[: max(len(set(words) - _COMMON), lacking + 3)]
+            rows.append((name, words, {w: words.index(w) for w in marks}, max(1, len(marks) - lacking), held, barred))
+        _split[notices, least] = frozenset(w for row in rows for w in row[2]), rows
+    return _split[notices, least]
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.85) -> DataFrame:
