@@ -3,8 +3,12 @@ inventory and the backlog load."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemill.functions.names import split_route_key
 from tidemill.plans.common import STAGED_TABLE, Feed
@@ -21,21 +25,44 @@ def split_staged_route_keys(spark: SparkSession, folder: str) -> DataFrame:
     return split_keys(Feed(spark, folder).table(STAGED_TABLE))
 
 
+#: So many line numbers are sorted together.
+_BLOCK = 4096
+
+
+def numbered_lines(staged: DataFrame) -> DataFrame:
+    """``staged`` with ``_n``, each line's place in its file (from 1) by ``line_no``.
+
+    Lines are numbered within blocks of line numbers, to which the lines of earlier
+    blocks are added, so a file of any length is sorted by many tasks.
+    """
+    keys = ["route", "file_name", "_block"]
+    lines = staged.withColumn("_block", F.floor(F.col("line_no") / _BLOCK))
+    earlier = Window.partitionBy("route", "file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
+    before = blocks.select(*(F.col(k).alias(f"_of_{k}") for k in keys), F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    placed = lines.withColumn("_in_block", F.row_number().over(Window.partitionBy(*keys).orderBy("line_no", "line")))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    return placed.join(before, same).select(*staged.columns, (F.col("_before") + F.col("_in_block")).alias("_n"))
+
+
 def duplicate_files(staged: DataFrame) -> DataFrame:
     """Groups of two or more files of one route with equal content (their
-    lines in order).  Each file's lines are gathered into one array, a file
-    being a bounded unit; files are then grouped by route and content."""
-    per_file = staged.groupBy("route", "file_name").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
+    lines in order).  A file's content is compared by its line count and the
+    combined SHA-256 digests of its numbered lines, so no row holds a file."""
+    marked = F.concat(F.col("_n").cast("string"), F.when(F.col("line").isNull(), "-").otherwise(F.concat(F.lit("+"), "line")))
+    digests = numbered_lines(staged).withColumn("_digest", F.sha2(marked, 256))
+    parts = [f"_part{i}" for i in range(4)]
+    per_file = digests.groupBy("route", "file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
         F.min("file_time").alias("file_time"),
+        *(F.bit_xor(F.conv(F.substring("_digest", 1 + 15 * i, 15), 16, 10).cast("bigint")).alias(p) for i, p in enumerate(parts)),
     )
-    content = per_file.select("route", "file_name", "file_time", F.col("_lines.line").alias("content"))
-    g = content.groupBy("route", "content").agg(
+    g = per_file.groupBy("route", "n_lines", *parts).agg(
         F.array_sort(F.collect_list("file_name")).alias("file_names"),
         F.min("file_time").alias("first_time"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return g.where(F.col("_n") >= 2).select("route", "file_names", F.size("content").cast("bigint").alias("n_lines"), "first_time")
+    return g.where(F.col("_n") >= 2).select("route", "file_names", "n_lines", "first_time")
 
 
 def staged_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
