@@ -31,10 +31,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest identifier of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, most_bits=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate group: the one with the smallest identifier.
+
+    Rows are told apart by a key of their own, so of rows that repeat an identifier one
+    stays at most, and a row without identifier stays if its group has none with one.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(keyed.select(order.alias("_order"), "text"), "_order", shingle=3, most_bits=3)
+    first = groups.filter(F.col("_order._row") == F.col("component_id._row")).select("_order._row")
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
