@@ -88,6 +88,9 @@ def test_neighbours(spark):
     few = neighbours.nearest(table.filter("vec_id < 4"), F.col("vec_id") == 0)
     assert sorted(r.vec_id for r in few.collect()) == [1, 2, 3]
     assert neighbours.nearest(table.filter("vec_id = 5000"), F.lit(True)).count() == 0
+    some = table.filter("vec_id < 50")
+    once, twice = (neighbours.nearest(t, F.col("vec_id") == 0, probed=1).orderBy("rank").collect() for t in (some, some.union(some.filter("vec_id = 0"))))
+    assert len({r.vec_id for r in twice}) == 10 and [r.vec_id for r in twice] == [r.vec_id for r in once]
 
 
 def test_license_notices(odd, empty):

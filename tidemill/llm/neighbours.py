@@ -114,7 +114,8 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
 
     Vectors that are null, zero, hold null or non-finite components or have another
     length than most take no part, nor do rows with a null identifier.  A query's own
-    identifier is no candidate; other rows with equal vectors are.
+    identifier is no candidate; other rows with equal vectors are.  Rows that repeat a
+    query's identifier ask once, with the least of their vectors.
     """
     spark = vectors.sparkSession
     result = f"query_id long, `{id_column}` long, score double"
@@ -143,7 +144,7 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     packed = "list int, ids binary, vectors binary"
     stored_lists = source.select("id", "v").mapInArrow(dealt, kind).withColumn("shard", place).repartition("list", "shard").sortWithinPartitions("list", "shard", "id")
     blocks = stored(stored_lists.select("list", "id", "v").mapInArrow(_blocks(dims, dtype), packed), "vector-blocks").withColumn("shard", place)
-    asking = source.filter("asks").select("id", "v").mapInArrow(lambda batches: dealt(batches, depth), kind).repartition("list").sortWithinPartitions("list", "id")
+    asking = source.filter("asks").groupBy("id").agg(F.min("v").alias("v")).mapInArrow(lambda batches: dealt(batches, depth), kind).repartition("list").sortWithinPartitions("list", "id")
     questions = stored(asking.mapInArrow(_blocks(dims, dtype), packed), "query-blocks").toDF("list", "query_ids", "queries")
     pairs = blocks.join(questions.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), ["list", "shard"])
 
