@@ -1,8 +1,9 @@
-"""Helpers that build small made-up feeds for tests."""
+"""Helpers that build small made-up feeds for tests and find the stored tables."""
 
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ from tidemill.sources.feed import FEED_SCHEMA
 from tidemill.sources.specs import TableSpec, parse_ddl
 
 
+DATA = os.environ["TEST_DATA_DIR"]
+
+
+def folder(name: str) -> str:
+    return os.path.join(DATA, name)
+
+
 def feed(spark, payloads, topic="t", partition=0, start=0):
     """Kafka-shaped records; a payload is a dict (dumped as JSON), text, or None."""
     rows = []

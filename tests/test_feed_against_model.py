@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 import brute
-from conftest import folder
+from feeds import folder
 from tidemill.plans import envelopes, keyed, tables
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(folder(f))]

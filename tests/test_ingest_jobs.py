@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import folder
+from feeds import folder
 from tidemill.plans import envelopes, ingest, keyed, merges
 from tidemill.plans.common import Feed
 

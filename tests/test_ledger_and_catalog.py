@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import folder
+from feeds import folder
 from feeds import feed, spec
 from tidemill.operators import ledger
 from tidemill.operators.targets import typed_rows

@@ -1,6 +1,6 @@
 """Physical plans stay in the JVM and read only the columns they need."""
 
-from conftest import folder
+from feeds import folder
 from tidemill.plans import envelopes, tables
 
 

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import folder
+from feeds import folder
 from tidemill.plans import envelopes, ledger, reports, staged
 
 CASES = [
