@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.llm import hosts, language, licenses, lines, mixing, neighbours, packing, quality, simhash, toxicity
+from tidemill.llm import exact, hosts, language, licenses, lines, mixing, neighbours, packing, phrases, quality, resampling, simhash, toxicity
 from tidemill.llm.common import word_count
 from tidemill.sources.tables import read_table
 
@@ -90,3 +90,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     m = mixing.mix(docs.select("doc_id", "source", "text"), F.array("source"), word_count(F.col("text")))
     return m.select("doc_id", "mixed.size", F.col("mixed.source_size")[0].alias("source_size"), F.col("mixed.target")[0].alias("target"), (F.col("mixed.size") * F.col("mixed.copies")).alias("taken"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of those with the same text, and the text's digest."""
+    docs = read_table(spark, folder, "documents").withColumn("text_sha256", F.sha2(exact.normalised(F.col("text")), 256))
+    return exact.exact_duplicates(docs, also=["text_sha256"])
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of every language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
