@@ -89,10 +89,31 @@ def test_order_history_has_neither_gaps_nor_overlaps(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
-def test_numbers_that_would_change_are_not_loaded(spark):
+def test_numbers_keep_every_digit(spark):
     s = spec("shop.t", "id BIGINT, note STRING")
-    message = '{"database":"shop","table":"t","type":"INSERT","data":[{"id":1,"note":%s}]}'
-    values = ["1" * 38, "1" * 50, "1e3"]  # made up for the test
-    rows = Feed(spark, None, records=feed(spark, [message % v for v in values]), specs={"shop.t": s}).status_rows
-    got = {r.offset: (r.status, r.bad_field) for r in rows.collect()}
-    assert got == {0: ("ok", None), 1: ("bad_value", "note"), 2: ("bad_value", "note")}
+    values = ["1" * 45, "1e3", "1.50", "-0", "0.10E-2", "true", '"1.0, 2"', "[1.50, {\"a\": 2e1}]"]  # made up for the test
+    message = '{"database":"shop","table":"t","type":"INSERT","ts":1,"data":[{"id":%d,"note":%s}]}'
+    f = Feed(spark, None, records=feed(spark, [message % (i, v) for i, v in enumerate(values)]), specs={"shop.t": s})
+    rows = {r.offset: r for r in f.changes.collect()}
+    assert [rows[i].row_json for i in range(len(values))] == ['{"id":%d,"note":%s}' % (i, v.replace(", {", ",{").replace(": 2", ":2")) for i, v in enumerate(values)]
+    status = {r.offset: (r.status, r.payload) for r in f.status_rows.collect()}
+    assert [status[i][0] for i in range(len(values))] == ["ok"] * 5 + ["bad_value", "ok", "bad_value"]
+    assert status[7][1] == '{"id":7,"note":[1.50,{"a":2e1}]}'
+    assert {r.id: r.note for r in typed_rows(f.status_rows, s, "append").collect()} == {**dict(enumerate(values[:5])), 6: "1.0, 2"}
+
+
+def test_numbers_that_are_no_json_stay_malformed(spark):
+    for_value = '{"database":"shop","table":"t","type":"INSERT","data":[{"id":%s}]}'
+    bad = ["01", "1.", "--1", "1 2", ".5", "1e", "+1", "x1", '"a"1', "1x"]
+    f = Feed(spark, None, records=feed(spark, [for_value % v for v in bad] + ['{1:2,"data":[]}', for_value % "1"]), specs={})
+    assert [r.malformed for r in f.parsed.orderBy("offset").collect()] == [True] * 11 + [False]
+
+
+def test_plans_do_not_grow_with_the_number_of_tables(spark):
+    def lines(n):
+        specs = {f"a.t{i}": spec(f"a.t{i}", "id BIGINT, name STRING, updatetime TIMESTAMP_NTZ", ["id"], "updatetime") for i in range(n)}
+        f = Feed(spark, None, records=feed(spark, ["nope"]), specs=specs)
+        return [len(df._jdf.queryExecution().optimizedPlan().toString()) for df in (f.status_rows, f.keyed_rows)]
+
+    few, many = lines(7), lines(700)
+    assert all(b < 1.05 * a for a, b in zip(few, many))

@@ -79,7 +79,7 @@ def _upsert(spark, stored_rows, updates):
     records = feed(spark, [envelope("a", "t", "UPDATE", [u]) for u in updates])
     f = Feed(spark, None, records=records, specs=specs())
     stored = spark.createDataFrame(stored_rows, "id bigint, name string, updatetime timestamp_ntz")
-    return Counter(tuple(r) for r in load_target(f.status_rows, specs()["a.t"], stored, specs()).rows.collect())
+    return Counter(tuple(r) for r in load_target(f.status_rows, specs()["a.t"], stored).rows.collect())
 
 
 def ts(day):

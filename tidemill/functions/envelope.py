@@ -4,8 +4,12 @@ An envelope is one JSON object per message with (at least) ``database``,
 ``table``, ``type`` and ``data`` (an array of row objects).  A message is
 *malformed* when its value is NULL, empty or not valid JSON, is not an object,
 repeats a field name inside any object, or has a ``data`` field that is neither
-null nor an array.  Parsing goes through Spark's VARIANT type, which keeps every
-digit of a number and rejects duplicate field names.
+null nor an array.  Parsing goes through Spark's VARIANT type, which rejects
+duplicate field names.
+
+A variant rounds long numbers and forgets how a number was written.  So that every
+digit survives, numbers are turned into marked strings before the parse
+(:func:`protect_numbers`) and written as they were sent afterwards.
 """
 
 from __future__ import annotations
@@ -21,6 +25,15 @@ ENVELOPE_FIELDS = "struct<database:variant, table:variant, type:variant, data:va
 #: Follows a text in the array that it is parsed in.
 _END = "end of the one document"
 
+#: Begins a string that stands for a number.
+_NUMBER = "\x01"
+
+#: A number, and before it whole strings and whatever else is neither string nor number.  Each match starts where the last one ended.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
+
 #: Placeholder for a missing database, table or operation in a route key.
 MISSING = "none"
 
@@ -30,13 +43,29 @@ def decode_payload(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+def protect_numbers(text: Column) -> Column:
+    """JSON text with every number as a string that begins with U+0001.
+
+    Text that is no valid JSON stays invalid: only numbers that JSON allows are
+    touched, and only where a value ends.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undoes :func:`protect_numbers` in the JSON text of a variant."""
+    return F.regexp_replace(text, r'"\\u0001([^"]*+)"', "$1")
+
+
 def boxed_json(text: Column) -> Column:
     """``text`` as the first element of a variant array; NULL if it is no JSON.
 
+    Its numbers are protected.
+
     The parser stops after one document and ignores what follows it.  Within an
     array nothing can follow unnoticed: see :func:`only_document`.
     """
-    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    return F.call_function("try_parse_json", F.concat(F.lit("["), protect_numbers(text), F.lit(f', "{_END}"]')))
 
 
 def only_document(boxed: Column, kind: str = "variant") -> Column:
@@ -47,25 +76,48 @@ def only_document(boxed: Column, kind: str = "variant") -> Column:
     return F.when((end == _END) & more.isNull(), F.call_function("try_variant_get", boxed, F.lit("$[0]"), F.lit(kind)))
 
 
+def _plain_text(v: Column) -> Column:
+    return F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
+
+
 def json_kind(v: Column) -> Column:
-    """JSON kind of a variant value: string, number, boolean, object, array or
+    """JSON kind of a parsed value: string, number, boolean, object, array or
     null; SQL NULL when the value is absent."""
     head = F.substring(F.call_function("schema_of_variant", v), 1, 3)
     return (
         F.when(v.isNull(), F.lit(None))
         .when(F.call_function("is_variant_null", v), F.lit("null"))
-        .when(head == "STR", F.lit("string"))
+        .when(head == "STR", F.when(F.startswith(_plain_text(v), F.lit(_NUMBER)), F.lit("number")).otherwise(F.lit("string")))
         .when(head == "BOO", F.lit("boolean"))
         .when(head == "OBJ", F.lit("object"))
-        .when(head == "ARR", F.lit("array"))
-        .otherwise(F.lit("number"))
+        .otherwise(F.lit("array"))
     )
 
 
+def _text_of(v: Column, kind: Column) -> Column:
+    text = _plain_text(v)
+    return F.when(kind == "number", F.substring(text, 2, 2**31 - 1)).when(kind.isin("object", "array"), restore_numbers(text)).otherwise(text)
+
+
 def variant_text(v: Column) -> Column:
-    """A JSON string as is; any other JSON value as its compact JSON text;
-    NULL when absent or JSON null."""
-    return F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
+    """A JSON string as is; any other JSON value as its compact JSON text, numbers
+    as they were sent; NULL when absent or JSON null."""
+    return _text_of(v, json_kind(v))
+
+
+def element_json(v: Column) -> Column:
+    """The compact JSON text of a parsed value."""
+    return restore_numbers(F.to_json(v))
+
+
+def row_cells(element: Column) -> Column:
+    """A change row as ``map<field, struct<kind, text>>``; NULL unless it is a JSON object.
+
+    ``kind`` is the value's :func:`json_kind` and ``text`` its :func:`variant_text`.
+    """
+    fields = F.call_function("try_variant_get", element, F.lit("$"), F.lit("map<string,variant>"))
+    kinds = F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("v"), json_kind(e["value"]).alias("kind")))
+    return F.map_from_entries(F.transform(kinds, lambda e: F.struct(e["key"], F.struct(e["kind"].alias("kind"), _text_of(e["v"], e["kind"]).alias("text")))))
 
 
 def parse_envelopes(records: DataFrame, payload: Column | None = None) -> DataFrame:
@@ -100,11 +152,15 @@ def parse_envelopes(records: DataFrame, payload: Column | None = None) -> DataFr
     )
 
 
+def whole_number(v: Column) -> Column:
+    """A JSON number without fraction or exponent as a bigint, else NULL."""
+    return F.when(json_kind(v) == "number", variant_text(v).try_cast("bigint"))
+
+
 def source_time(env_field: Column) -> Column:
     """An epoch-milliseconds envelope field (``es``, ``ts``) as a timestamp,
-    NULL unless it holds a JSON number."""
-    ms = F.call_function("try_variant_get", env_field, F.lit("$"), F.lit("bigint"))
-    return F.when(json_kind(env_field) == "number", F.timestamp_millis(ms))
+    NULL unless it holds a whole JSON number."""
+    return F.timestamp_millis(whole_number(env_field))
 
 
 def route_key(database: Column, table: Column, op: Column) -> Column:

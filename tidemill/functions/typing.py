@@ -1,7 +1,8 @@
-"""Checking and typing change rows against a target's declared schema.
+"""Checking and typing change rows against declared columns.
 
-A change row is a JSON object whose values are JSON strings, numbers or null.
-For each declared column the value is converted by strict rules:
+A change row is a map from field to the JSON kind and text of its value (see
+:func:`tidemill.functions.envelope.row_cells`).  For each declared type the value
+converts by strict rules:
 
 * BIGINT / INT / SMALLINT / TINYINT: a JSON string or number holding a whole
   number in range, optional minus sign, no spaces.
@@ -10,34 +11,19 @@ For each declared column the value is converted by strict rules:
 * TIMESTAMP_NTZ / TIMESTAMP: text ``yyyy-MM-dd HH:mm:ss`` naming a real instant;
   DATE: text ``yyyy-MM-dd``.
 * STRING: a JSON string as is, a number as its JSON text.
-* A number with an exponent or over 38 digits does not convert to any type: the
-  parser keeps it as a double, which may differ from what was sent.
-* Other types: whatever Spark's cast of the text accepts.
-
-A row is ``unknown_field`` when it holds a field the schema lacks, else
-``bad_value`` when a non-null value fails to convert, else ``ok``.  Missing and
-null fields become NULL.  ``bad_field`` names the offending field, the least in
-byte order when there are several.
-
-The expressions are written as Spark SQL text and parsed once per column on the
-JVM side: a schema-wide check is thousands of expression nodes, and building
-them one Python call at a time costs more than running them.  Each field's JSON
-kind and text are computed once, in their own projection
-(:func:`with_field_views`), and every target's checks refer to them.
+* BOOLEAN: a JSON boolean, or the text ``true`` or ``false``.
+* Other types: whatever Spark's cast of a string or number accepts.
+
+Missing and null fields become NULL.  The expressions are written as Spark SQL text,
+which the JVM parses at once, instead of being built one Python call at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemill.functions.envelope import variant_text
-from tidemill.functions.materialize import computed_once
-from tidemill.sources.specs import TableSpec
-
 _WHOLE = r"\A-?[0-9]+\z"
 _DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DATETIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -49,144 +35,37 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _raw(pattern: str) -> str:
-    return "r'" + pattern + "'"
-
-
-def json_kind_sql(v: str) -> str:
-    """SQL for the JSON kind of variant ``v``: string, number, boolean,
-    object, array or null; NULL when absent."""
-    return (
-        f"CASE WHEN {v} IS NULL THEN NULL WHEN is_variant_null({v}) THEN 'null' "
-        f"ELSE CASE substr(schema_of_variant({v}), 1, 3) WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' "
-        f"WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' ELSE 'number' END END"
-    )
-
-
-def row_map(element: Column) -> Column:
-    """A change-row element as ``map<string, variant>``; NULL unless it is a
-    JSON object."""
-    return F.call_function("try_variant_get", element, F.lit("$"), F.lit("map<string,variant>"))
-
-
-class FieldViews:
-    """Names of the per-field helper columns added by :func:`with_field_views`."""
-
-    def __init__(self, names: Iterable[str]):
-        self.index = {n: i for i, n in enumerate(sorted(set(names)))}
-
-    def value(self, name: str) -> str:
-        return f"_fv{self.index[name]}"
-
-    def kind(self, name: str) -> str:
-        return f"_fk{self.index[name]}"
-
-    def text(self, name: str) -> str:
-        return f"_ft{self.index[name]}"
-
-    def helper_columns(self) -> list[str]:
-        return [f"_f{p}{i}" for i in self.index.values() for p in "vkt"]
-
-
-def with_field_views(rows: DataFrame, names: Iterable[str], row_col: str = "_row") -> tuple[DataFrame, FieldViews]:
-    """Add, for every field name, its variant value, JSON kind and text."""
-    views = FieldViews(names)
-    out = computed_once(rows, {views.value(n): F.expr(f"{row_col}[{sql_string(n)}]") for n in views.index})
-    out = computed_once(out, {views.kind(n): F.expr(json_kind_sql(views.value(n))) for n in views.index})
-    out = computed_once(
-        out,
-        {
-            views.text(n): F.expr(
-                f"CASE {views.kind(n)} WHEN 'string' THEN variant_get({views.value(n)}, '$', 'string') "
-                f"WHEN 'number' THEN CASE WHEN schema_of_variant({views.value(n)}) NOT IN ('DOUBLE', 'FLOAT') THEN to_json({views.value(n)}) END END"
-            )
-            for n in views.index
-        },
-    )
-    return out, views
-
-
-def convert_sql(kind: str, text: str, v: str, dtype: T.DataType) -> tuple[str, str]:
-    """SQL for ``(failed, value)`` of one field, given the names of its JSON
-    kind, text and variant columns.  ``failed`` is true when a non-null value
-    does not convert; ``value`` is the typed value, NULL when absent, null or
-    failed."""
-    type_name = dtype.simpleString()
+def converts_sql(kind: str, text: str, dtype: T.DataType) -> str:
+    """SQL: whether a non-null value of JSON ``kind`` and ``text`` converts to ``dtype``."""
+    cast = f"try_cast({text} AS {dtype.simpleString()}) IS NOT NULL"
+    matches = lambda pattern: f"{text} rlike r'{pattern}'"
+    plain = f"{kind} IN ('string', 'number')"
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        value = f"try_cast({text} AS {type_name})"
-        ok = f"({text} rlike {_raw(_WHOLE)} AND {value} IS NOT NULL)"
+        rules = [plain, matches(_WHOLE), cast]
     elif isinstance(dtype, T.DecimalType):
-        p, s = dtype.precision, dtype.scale
-        digits = rf"\A-?0*[0-9]{{0,{p - s}}}(\.[0-9]{{0,{s}}})?\z"
-        value = f"try_cast({text} AS {type_name})"
-        ok = f"({text} rlike {_raw(_DECIMAL_TEXT)} AND {text} rlike {_raw(digits)} AND {value} IS NOT NULL)"
+        digits = rf"\A-?0*[0-9]{{0,{dtype.precision - dtype.scale}}}(\.[0-9]{{0,{dtype.scale}}})?\z"
+        rules = [plain, matches(_DECIMAL_TEXT), matches(digits), cast]
     elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        pattern = _DATE_TEXT if isinstance(dtype, T.DateType) else _DATETIME_TEXT
-        value = f"try_cast(CASE WHEN {kind} = 'string' THEN {text} END AS {type_name})"
-        ok = f"({text} rlike {_raw(pattern)} AND {value} IS NOT NULL)"
+        rules = [f"{kind} = 'string'", matches(_DATE_TEXT if isinstance(dtype, T.DateType) else _DATETIME_TEXT), cast]
     elif isinstance(dtype, T.StringType):
-        value = text
-        ok = f"({text} IS NOT NULL)"
+        rules = [plain]
     elif isinstance(dtype, T.BooleanType):
-        value = (
-            f"CASE WHEN {kind} = 'boolean' THEN variant_get({v}, '$', 'boolean') "
-            f"WHEN {text} IN ('true', 'false') THEN cast({text} AS boolean) END"
-        )
-        ok = f"({value} IS NOT NULL)"
+        rules = [f"({kind} = 'boolean' OR {kind} = 'string' AND {text} IN ('true', 'false'))"]
     else:
-        value = f"try_cast({text} AS {type_name})"
-        ok = f"({value} IS NOT NULL)"
-    failed = f"({kind} IS NOT NULL AND {kind} <> 'null' AND NOT coalesce({ok}, false))"
-    return failed, f"CAST(CASE WHEN NOT {failed} THEN {value} END AS {type_name})"
-
-
-def unknown_field_sql(spec: TableSpec, row: str = "_row") -> str:
-    """SQL: the least field name the schema lacks, NULL when there is none."""
-    cols = ", ".join(sql_string(c) for c in spec.columns)
-    return f"array_min(filter(map_keys({row}), k -> NOT array_contains(array({cols}), k)))"
-
-
-def bad_value_field_sql(spec: TableSpec, views: FieldViews) -> str:
-    """SQL: the least field name whose value fails to convert, NULL when none."""
-    parts = []
-    for f in spec.schema.fields:
-        failed, _ = convert_sql(views.kind(f.name), views.text(f.name), views.value(f.name), f.dataType)
-        parts.append(f"CASE WHEN {failed} THEN {sql_string(f.name)} END")
-    parts += ["CAST(NULL AS STRING)"] * max(0, 2 - len(parts))
-    return "least(" + ", ".join(parts) + ")"
-
-
-def typed_value_sql(spec: TableSpec, name: str, views: FieldViews) -> str:
-    return convert_sql(views.kind(name), views.text(name), views.value(name), spec.type_of(name))[1]
-
-
-def typed_value(spec: TableSpec, name: str, views: FieldViews) -> Column:
-    return F.expr(typed_value_sql(spec, name, views))
-
-
-def typed_columns(spec: TableSpec, views: FieldViews) -> list[Column]:
-    """The row's values typed by ``spec``, one column per declared field."""
-    return [typed_value(spec, f.name, views).alias(f.name) for f in spec.schema.fields]
-
+        rules = [plain, cast]
+    return "(" + " AND ".join(rules) + ")"
 
-def text_columns(fields: list[str], row: Column) -> list[Column]:
-    """For a target without a spec: every field as text, exactly as the JSON
-    string holds it (other values as their JSON text)."""
-    return [variant_text(row[name]).alias(name) for name in fields]
 
+def by_type_sql(type_name: str, types: Iterable[T.DataType], branch, default: str) -> str:
+    """SQL: ``branch(dtype)`` for the type that ``type_name`` names.
 
-def by_target_sql(per_target: dict[str, str], default: str, target: str = "target") -> str:
-    """SQL picking a per-target expression with one CASE over the target."""
-    if not per_target:
-        return default
-    branches = " ".join(f"WHEN {target} = {sql_string(t)} THEN {e}" for t, e in per_target.items())
-    return f"CASE {branches} ELSE {default} END"
+    There is one branch for each type that occurs, however many tables declare it.
+    """
+    distinct = {t.simpleString(): t for t in types}
+    branches = " ".join(f"WHEN {sql_string(name)} THEN {branch(t)}" for name, t in sorted(distinct.items()))
+    return f"CASE {type_name} {branches} ELSE {default} END" if branches else default
 
 
-def by_target(target: Column, per_target: dict[str, Column], default: Column) -> Column:
-    """Pick a per-target expression with one CASE over the target column, so
-    rows of every target are handled in a single pass."""
-    out = None
-    for t, expr in per_target.items():
-        out = F.when(target == t, expr) if out is None else out.when(target == t, expr)
-    return default if out is None else out.otherwise(default)
+def value_sql(name: str, dtype: T.DataType, row: str = "_row") -> str:
+    """SQL: a field of a row that passed its checks, as ``dtype``."""
+    return f"try_cast({row}[{sql_string(name)}].text AS {dtype.simpleString()})"

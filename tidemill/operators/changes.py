@@ -18,125 +18,130 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.envelope import MISSING, route_key
+from tidemill.functions.envelope import MISSING, decode_payload, element_json, route_key, row_cells
 from tidemill.functions.materialize import computed_once
 from tidemill.functions.names import name_status
-from tidemill.functions.typing import bad_value_field_sql, by_target_sql, row_map, unknown_field_sql, with_field_views
-from tidemill.sources.specs import TableSpec
+from tidemill.functions.typing import by_type_sql, converts_sql
+from tidemill.sources.specs import TableSpec, specs_table
 
 LOCATION = ["topic", "partition", "offset", "pos"]
 
+#: Columns of a parsed record that its change rows do not carry on.
+_RECORD_ONLY = ("key", "value", "timestampType", "malformed", "n_rows", "_data", "_env")
+
 
 def explode_change_rows(parsed: DataFrame) -> DataFrame:
     """One row per element of each well-formed envelope's ``data`` array.
 
     ``database``, ``table`` and ``op`` have NULL replaced by ``none``;
     ``route`` joins them with ``-``; ``row_json`` is the element as JSON text.
-    The parsed values with NULL kept stay in ``_db``, ``_tbl`` and ``_op``, and
-    the element itself in ``_elem`` (a variant).  Absent, null or empty
-    ``data`` gives no rows.
+    The envelope's other fields stay in ``_env``.  Absent, null or empty ``data``
+    gives no rows.
     """
     rows = parsed.where(~F.col("malformed")).select(
         "*", F.posexplode("_data").alias("pos", "_elem")
     )
     return rows.select(
-        *[c for c in parsed.columns if c not in ("database", "table", "op", "_data")],
+        *[c for c in parsed.columns if c not in ("value", "database", "table", "op", "_data")],
         F.col("pos").cast("int").alias("pos"),
-        F.col("database").alias("_db"),
-        F.col("table").alias("_tbl"),
-        F.col("op").alias("_op"),
         F.coalesce("database", F.lit(MISSING)).alias("database"),
         F.coalesce("table", F.lit(MISSING)).alias("table"),
         F.coalesce("op", F.lit(MISSING)).alias("op"),
         route_key(F.col("database"), F.col("table"), F.col("op")).alias("route"),
-        F.to_json("_elem").alias("row_json"),
-        "_elem",
+        element_json(F.col("_elem")).alias("row_json"),
     )
 
 
-def _action_columns(db: Column, tbl: Column, op: Column, row: Column, upsertable: list[str]) -> tuple[Column, Column]:
-    names = name_status(db, tbl)
-    target = F.concat(db, F.lit("."), tbl)
-    action = (
-        F.when(names != "ok", F.lit("quarantine"))
-        .when(row.isNull(), F.lit("quarantine"))
-        .when(op == "INSERT", F.lit("append"))
-        .when((op == "UPDATE") & target.isin(upsertable), F.lit("upsert"))
-        .otherwise(F.lit("quarantine"))
-    )
-    reason = (
-        F.when(names != "ok", names)
-        .when(row.isNull(), F.lit("bad_row"))
-        .when(op == "INSERT", F.lit(None))
-        .when((op == "UPDATE") & target.isin(upsertable), F.lit(None))
-        .when(op == "UPDATE", F.lit("no_key"))
-        .otherwise(F.lit("unsupported_op"))
-    ).cast("string")
-    return action, reason
+def with_spec(rows: DataFrame, specs: dict[str, TableSpec], target: Column) -> DataFrame:
+    """Add ``spec``, what the row's target declares; NULL if it declares nothing.
+
+    The specs are one row a table and go to the rows, so plans do not grow with them.
+    """
+    table = F.broadcast(specs_table(rows.sparkSession, specs))
+    return rows.join(table, target == F.col("spec_target"), "left").drop("spec_target")
 
 
 def dispatch_actions(parsed: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Every change row with its action, reason and target, plus one
     ``malformed`` quarantine row per malformed record.
 
-    Output columns: the record columns, ``pos``, ``database``, ``table``,
-    ``op`` (parsed, NULL kept), ``action``, ``reason``, ``target`` and the
-    internal ``route``, ``row_json``, ``_elem`` and ``_row`` (the element as a
-    map, NULL unless an object).  Change rows and malformed records come out
+    Output columns: those of the record but its key and value, ``pos``, ``database``,
+    ``table``, ``op`` (parsed, NULL kept), ``route``, ``action``, ``reason``, ``target``,
+    ``spec`` (see :func:`with_spec`), ``_row`` (the row's cells, NULL unless an object) and
+    the internal ``_elem`` and ``_text``.  Change rows and malformed records come out
     of one generator pass, so each record is parsed once.
     """
-    upsertable = sorted(t for t, s in specs.items() if s.upsertable)
     items = F.when(
         F.col("malformed"),
         F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("variant").alias("e"))),
     ).otherwise(F.transform("_data", lambda e, i: F.struct(i.cast("int").alias("pos"), e.alias("e"))))
-    keep = [c for c in parsed.columns if c not in ("_data",)]
-    rows = parsed.select(*keep, F.explode(items).alias("_item")).select(
-        *keep, F.col("_item.pos").alias("pos"), F.col("_item.e").alias("_elem")
-    )
-    ok = ~F.col("malformed")
+    keep = [c for c in parsed.columns if c not in _RECORD_ONLY]
+    text = decode_payload() if "value" in parsed.columns else F.lit(None).cast("string")
+    rows = parsed.select(*keep, "malformed", text.alias("_text"), F.explode(items).alias("_item"))
     rows = rows.select(
-        *[c for c in keep],
-        "pos",
-        F.when(ok, route_key(F.col("database"), F.col("table"), F.col("op"))).alias("route"),
-        F.to_json("_elem").alias("row_json"),
-        "_elem",
+        *keep,
+        "malformed",
+        "_text",
+        F.col("_item.pos").alias("pos"),
+        F.col("_item.e").alias("_elem"),
+        F.when(~F.col("malformed"), route_key(F.col("database"), F.col("table"), F.col("op"))).alias("route"),
+        F.concat(F.col("database"), F.lit("."), F.col("table")).alias("_name"),
     )
-    rows = computed_once(rows, {"_row": row_map(F.col("_elem"))})
-    action, reason = _action_columns(F.col("database"), F.col("table"), F.col("op"), F.col("_row"), upsertable)
-    return (
-        rows.withColumn("action", F.when(F.col("malformed"), F.lit("quarantine")).otherwise(action))
-        .withColumn("reason", F.when(F.col("malformed"), F.lit("malformed")).otherwise(reason))
-        .withColumn(
-            "target",
-            F.when(F.col("action") != "quarantine", F.concat(F.col("database"), F.lit("."), F.col("table"))),
-        )
+    rows = with_spec(computed_once(rows, {"_row": row_cells(F.col("_elem"))}), specs, F.col("_name"))
+    names, op = name_status(F.col("database"), F.col("table")), F.col("op")
+    reason = (
+        F.when(F.col("malformed"), F.lit("malformed"))
+        .when(names != "ok", names)
+        .when(F.col("_row").isNull(), F.lit("bad_row"))
+        .when((op == "INSERT") | (op == "UPDATE") & F.coalesce(F.col("spec.upsertable"), F.lit(False)), F.lit(None))
+        .when(op == "UPDATE", F.lit("no_key"))
+        .otherwise(F.lit("unsupported_op"))
     )
+    action = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).when(op == "INSERT", F.lit("append")).otherwise(F.lit("upsert"))
+    rows = rows.withColumn("reason", reason.cast("string")).withColumn("action", action)
+    return rows.withColumn("target", F.when(F.col("reason").isNull(), F.col("_name"))).drop("malformed", "_name")
+
+
+def _in_source_order() -> Column:
+    """Field names of the row in the order in which its message has them."""
+    path = F.concat(F.lit("$.data["), F.col("pos").cast("string"), F.lit("]"))
+    return F.json_object_keys(F.call_function("get_json_object", F.col("_text"), path))
 
 
 def with_status(dispatched: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Add ``status`` and ``bad_field`` for append and upsert rows (NULL for
-    quarantined rows).  Targets without a spec are always ``ok``."""
-    names = {c for s in specs.values() for c in s.columns}
-    rows, views = with_field_views(dispatched, names)
-    none = "CAST(NULL AS STRING)"
-    rows = computed_once(
-        rows,
+    quarantined rows), and drop what later steps do not need.
+
+    A row is ``unknown_field`` when it holds a field that its target's spec lacks, else
+    ``bad_value`` when a non-null value fails to convert, else ``ok``.  ``bad_field`` names
+    the offending field, the least in byte order when there are several.  Targets without
+    a spec are always ``ok``; their rows have their field names in ``fields``, as sent.
+    Rows that are not ``ok`` keep their JSON text in ``payload``.
+    """
+    types = [f.dataType for s in specs.values() for f in s.schema.fields]
+    fits = by_type_sql("spec.fields[e.key]", types, lambda t: converts_sql("e.value.kind", "e.value.text", t), "true")
+    bad = f"transform(filter(map_entries(_row), e -> e.value.kind <> 'null' AND map_contains_key(spec.fields, e.key) AND NOT {fits}), e -> e.key)"
+    applied = F.col("action") != "quarantine"
+    checked = computed_once(
+        dispatched,
         {
-            "_unknown": F.expr(by_target_sql({t: unknown_field_sql(s) for t, s in specs.items()}, none)),
-            "_bad": F.expr(by_target_sql({t: bad_value_field_sql(s, views) for t, s in specs.items()}, none)),
+            "_unknown": F.when(applied, F.expr("array_min(filter(map_keys(_row), k -> NOT map_contains_key(spec.fields, k)))")),
+            "_bad": F.when(applied, F.expr(f"array_min({bad})")),
         },
     )
-    applied = F.col("action") != "quarantine"
     status = (
         F.when(F.col("_unknown").isNotNull(), F.lit("unknown_field"))
         .when(F.col("_bad").isNotNull(), F.lit("bad_value"))
         .otherwise(F.lit("ok"))
     )
+    rows = checked.withColumn("status", F.when(applied, status)).withColumn("bad_field", F.when(applied, F.coalesce("_unknown", "_bad")))
+    loaded = applied & (F.col("status") == "ok")
+    order = F.json_object_keys("_text") if "line" in dispatched.columns else _in_source_order()
     return (
-        rows.withColumn("status", F.when(applied, status))
-        .withColumn("bad_field", F.when(applied, F.coalesce("_unknown", "_bad")))
-        .drop("_unknown", "_bad", *views.helper_columns())
+        rows.withColumn("fields", F.when(loaded & F.col("spec").isNull(), order))
+        .withColumn("payload", F.when(~loaded, set_aside_text()))
+        .withColumn("_row", F.when(loaded, F.col("_row")))
+        .drop("_unknown", "_bad", "_elem", "_text", "spec")
     )
 
 
@@ -145,21 +150,24 @@ def loadable(status_rows: DataFrame) -> DataFrame:
     return status_rows.where((F.col("action") != "quarantine") & (F.col("status") == "ok"))
 
 
+def set_aside_text() -> Column:
+    """What the quarantine keeps of a dispatched row: the message of a malformed record, else the element's JSON."""
+    return F.when((F.col("reason") == "malformed") | F.col("_elem").isNull(), F.col("_text")).otherwise(element_json(F.col("_elem")))
+
+
 def quarantine_rows(rows: DataFrame) -> DataFrame:
     """Everything the loader sets aside, with a reason: rows dispatched to
     quarantine and, where ``rows`` have a typing ``status``, append or upsert
     rows whose typing failed (reason = their status).  ``payload`` is the raw message text for
     malformed records, else the element's JSON."""
-    status = F.col("status") if "status" in rows.columns else F.lit("ok")
-    failed = (F.col("action") != "quarantine") & (status != "ok")
+    typed = "status" in rows.columns
+    failed = (F.col("action") != "quarantine") & ((F.col("status") if typed else F.lit("ok")) != "ok")
     return rows.where((F.col("action") == "quarantine") | failed).select(
         "topic",
         "partition",
         "offset",
         "pos",
         "route",
-        F.when(failed, status).otherwise(F.col("reason")).alias("reason"),
-        F.when(F.col("reason") == "malformed", F.col("value").cast("string"))
-        .otherwise(F.col("row_json"))
-        .alias("payload"),
+        (F.when(failed, F.col("status")).otherwise(F.col("reason")) if typed else F.col("reason")).alias("reason"),
+        (F.col("payload") if typed else set_aside_text()).alias("payload"),
     )

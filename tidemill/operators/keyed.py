@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.materialize import computed_once
-from tidemill.functions.typing import by_target_sql, typed_value_sql, with_field_views
+from tidemill.functions.typing import by_type_sql
+from tidemill.operators.changes import with_spec
 from tidemill.sources.specs import TableSpec
 
 #: Tie-break after the version: later offset, then array position, partition, topic.
@@ -37,26 +38,24 @@ def json_key(values: Sequence[Column]) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", *pieces), F.lit("]"))
 
 
-def json_key_sql(values: Sequence[str]) -> str:
-    """SQL for :func:`json_key` over SQL value expressions."""
-    pieces = []
-    for v in values:
-        j = f"to_json(array({v}))"
-        pieces.append(f"substr({j}, 2, length({j}) - 2)")
-    return "concat('[', concat_ws(',', " + ", ".join(pieces) + "), ']')"
-
-
 def with_key_and_version(rows: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    """Add ``row_key`` (JSON text of typed keys), ``_key_has_null`` and
-    ``version`` (typed) for rows of targets that declare keys and a version."""
-    keyed = {t: s for t, s in specs.items() if s.upsertable}
-    rows, views = with_field_views(rows, {c for s in keyed.values() for c in [*s.key_columns, s.version_column]})
-    keys = {t: [typed_value_sql(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
-    row_key = by_target_sql({t: json_key_sql(v) for t, v in keys.items()}, "CAST(NULL AS STRING)")
-    has_null = by_target_sql({t: "(" + " OR ".join(f"({x}) IS NULL" for x in v) + ")" for t, v in keys.items()}, "CAST(NULL AS BOOLEAN)")
-    version = by_target_sql({t: typed_value_sql(s, s.version_column, views) for t, s in keyed.items()}, "CAST(NULL AS TIMESTAMP_NTZ)")
-    out = computed_once(rows, {"row_key": F.expr(row_key), "_key_has_null": F.expr(has_null), "version": F.expr(version)})
-    return out.drop(*views.helper_columns())
+    """Add ``row_key`` (JSON text of the typed keys, NULL if the target declares none),
+    ``_key_has_null`` and ``version`` (typed) to rows that passed their checks."""
+    key_types = [s.type_of(k) for s in specs.values() for k in s.key_columns]
+    version_types = [s.type_of(s.version_column) for s in specs.values() if s.version_column]
+
+    def json_text(t) -> str:  # of one typed value, without the array around it
+        array = f"to_json(array(try_cast(_row[k].text AS {t.simpleString()})))"
+        return f"substr({array}, 2, length({array}) - 2)"
+
+    parts = by_type_sql("spec.fields[k]", key_types, json_text, "'null'")
+    version = by_type_sql("spec.fields[spec.version]", version_types, lambda t: f"try_cast(_row[spec.version].text AS {t.simpleString()})", "CAST(NULL AS TIMESTAMP_NTZ)")
+    added = {
+        "row_key": F.when(F.size("spec.keys") > 0, F.expr(f"concat('[', array_join(transform(spec.keys, k -> {parts}), ','), ']')")),
+        "_key_has_null": F.expr("exists(spec.keys, k -> _row[k].text IS NULL)"),
+        "version": F.expr(version),
+    }
+    return computed_once(with_spec(rows, specs, F.col("target")), added).drop("spec")
 
 
 def latest_per_key(

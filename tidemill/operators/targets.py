@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.typing import text_columns, typed_columns, with_field_views
+from tidemill.functions.typing import value_sql
 from tidemill.operators.changes import LOCATION, loadable
 from tidemill.operators.keyed import TIE_BREAK, latest_per_key
 from tidemill.operators.merge import merge_keyed
@@ -20,18 +20,11 @@ from tidemill.sources.specs import TableSpec, string_spec
 
 
 def fields_seen(rows: DataFrame, target: str) -> list[str]:
-    """Field names of a target's change rows, in order of first appearance in
-    the source JSON (then by name).  Collected to the driver: the result is a
+    """Field names of the rows of a target without a spec, in the order in which the
+    source first has them (then by name).  Collected to the driver: the result is a
     schema, one entry per distinct field name."""
-    t = rows.where(F.col("target") == target)
-    if "line" in rows.columns:  # staged: the line is the row
-        element = F.col("line")
-    else:
-        path = F.concat(F.lit("$.data["), F.col("pos").cast("string"), F.lit("]"))
-        element = F.call_function("get_json_object", F.col("value").cast("string"), path)
-    keys = t.select(F.posexplode(F.json_object_keys(element)).alias("i", "field"))
-    first = keys.groupBy("field").agg(F.min("i").alias("i")).orderBy("i", "field")
-    return [r["field"] for r in first.collect()]
+    names = rows.where(F.col("target") == target).select(F.posexplode("fields").alias("i", "field"))
+    return [r["field"] for r in names.groupBy("field").agg(F.min("i").alias("i")).orderBy("i", "field").collect()]
 
 
 def spec_for(specs: dict[str, TableSpec], rows: DataFrame, target: str) -> TableSpec:
@@ -44,29 +37,19 @@ def carried_name(column: str, spec: TableSpec) -> str:
     return f"feed {column}" if column in spec.columns else column
 
 
-def typed_rows(
-    status_rows: DataFrame, spec: TableSpec, action: str | tuple, with_location: bool | list = False, specs: dict | None = None
-) -> DataFrame:
-    """A target's loadable rows of one action (or several), typed by its spec.  (``specs``
-    is accepted for symmetry with the other loaders and not needed.)"""
+def typed_rows(status_rows: DataFrame, spec: TableSpec, action: str | tuple, with_location: bool | list = False) -> DataFrame:
+    """A target's loadable rows of one action (or several), typed by its spec."""
     rows = loadable(status_rows).where((F.col("target") == spec.target) & F.col("action").isin(*([action] if isinstance(action, str) else action)))
-    if spec.declared:
-        rows, views = with_field_views(rows, spec.columns)
-        values = typed_columns(spec, views)
-    else:
-        values = text_columns(spec.columns, F.col("_row"))
     carried = with_location if isinstance(with_location, list) else (LOCATION + ["timestamp"] if with_location else [])
     extra = [F.col(c).alias(carried_name(c, spec)) for c in carried]
-    return rows.select(*extra, *values)
+    return rows.select(*extra, *[F.expr(value_sql(f.name, f.dataType)).alias(f.name) for f in spec.schema.fields])
 
 
-def winners(
-    status_rows: DataFrame, spec: TableSpec, specs: dict | None = None, tie_break: list[str] | None = None
-) -> DataFrame:
+def winners(status_rows: DataFrame, spec: TableSpec, tie_break: list[str] | None = None) -> DataFrame:
     """The newest upsert row per key, typed, with its location (or the given
     tie-break columns, which ``status_rows`` must carry)."""
     tie = tie_break or TIE_BREAK
-    ups = typed_rows(status_rows, spec, "upsert", with_location=tie, specs=specs)
+    ups = typed_rows(status_rows, spec, "upsert", with_location=tie)
     keys = list(spec.key_columns)
     tie = [carried_name(c, spec) for c in tie]
     payload = [c for c in spec.columns if c not in keys] + tie
@@ -81,18 +64,12 @@ class TargetLoad:
     winners: DataFrame | None
 
 
-def load_target(
-    status_rows: DataFrame,
-    spec: TableSpec,
-    stored: DataFrame | None,
-    specs: dict | None = None,
-    tie_break: list[str] | None = None,
-) -> TargetLoad:
+def load_target(status_rows: DataFrame, spec: TableSpec, stored: DataFrame | None, tie_break: list[str] | None = None) -> TargetLoad:
     """Apply a batch's rows for ``spec.target`` on top of ``stored``."""
     cols = spec.columns
-    appends = typed_rows(status_rows, spec, "append", specs=specs).select(*cols)
+    appends = typed_rows(status_rows, spec, "append").select(*cols)
     base = appends if stored is None else stored.select(*cols).unionByName(appends)
     if not spec.upsertable:
         return TargetLoad(base, None)
-    w = winners(status_rows, spec, specs, tie_break)
+    w = winners(status_rows, spec, tie_break)
     return TargetLoad(merge_keyed(base, w.select(*cols), spec.key_columns), w)

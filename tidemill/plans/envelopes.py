@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.envelope import decode_payload, json_kind, source_time, variant_text
+from tidemill.functions.envelope import decode_payload, json_kind, source_time, variant_text, whole_number
 from tidemill.functions.names import name_status, target_table_name
 from tidemill.operators.changes import quarantine_rows
 from tidemill.operators.reports import hour_of_epoch_millis
-from tidemill.functions.typing import by_target
 from tidemill.plans.common import Feed
 from tidemill.session import new_run_dir
 from tidemill.sinks.warehouse import Warehouse
@@ -99,7 +98,7 @@ def delete_changes_set_aside(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("_row").isNotNull()
     )
     return d.where(keep).select(
-        "topic", "partition", "offset", "pos", "database", "table", variant_text(F.col("_row")["id"]).alias("row_id")
+        "topic", "partition", "offset", "pos", "database", "table", F.col("_row")["id"]["text"].alias("row_id")
     )
 
 
@@ -124,9 +123,7 @@ def ddl_change_log(spark: SparkSession, folder: str) -> DataFrame:
 def change_rows_per_source_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows per table, operation and hour of source commit time."""
     c = Feed(spark, folder).changes
-    es = F.col("_env.es")
-    ms = F.call_function("try_variant_get", es, F.lit("$"), F.lit("bigint"))
-    rows = c.where(json_kind(es) == "number").select("database", "table", "op", hour_of_epoch_millis(ms).alias("hour"))
+    rows = c.where(json_kind(F.col("_env.es")) == "number").select("database", "table", "op", hour_of_epoch_millis(whole_number(F.col("_env.es"))).alias("hour"))
     return rows.groupBy("database", "table", "op", "hour").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -134,7 +131,7 @@ def infer_route_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Fields each target's change rows carry and the JSON kinds of their
     values, for creating tables that declare no schema."""
     d = Feed(spark, folder).dispatched.where(F.col("action").isin("append", "upsert"))
-    fields = d.select("target", F.explode("_row").alias("field", "v")).select("target", "field", json_kind(F.col("v")).alias("kind"))
+    fields = d.select("target", F.explode("_row").alias("field", "v")).select("target", "field", "v.kind")
     g = fields.groupBy("target", "field").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(F.col("kind") == "null", 1).otherwise(0)).cast("bigint").alias("n_null"),
@@ -145,13 +142,10 @@ def infer_route_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fields arriving in change rows that the target's declared schema lacks."""
-    feed = Feed(spark, folder)
-    specs = feed.specs
-    d = feed.dispatched.where(F.col("action").isin("append", "upsert") & F.col("target").isin(list(specs)))
-    f = d.select("target", "timestamp", F.explode(F.map_keys("_row")).alias("field"))
-    undeclared = by_target(F.col("target"), {t: ~F.col("field").isin(s.columns) for t, s in specs.items()}, F.lit(False))
+    rows = Feed(spark, folder).dispatched.where(F.col("action").isin("append", "upsert") & F.col("spec").isNotNull())
+    undeclared = F.expr("filter(map_keys(_row), k -> NOT map_contains_key(spec.fields, k))")
     return (
-        f.where(undeclared)
+        rows.select("target", "timestamp", F.explode(undeclared).alias("field"))
         .groupBy("target", "field")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
     )

@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.envelope import variant_text
-from tidemill.functions.typing import by_target_sql, typed_value_sql, with_field_views
-from tidemill.operators.keyed import any_per_key, json_key, json_key_sql, latest_per_key, version_ties
+from tidemill.operators.changes import loadable
+from tidemill.operators.keyed import any_per_key, json_key, latest_per_key, version_ties, with_key_and_version
 from tidemill.operators.targets import load_target, typed_rows, winners
 from tidemill.plans.common import MEMBER, Feed
 from tidemill.session import new_run_dir
@@ -51,16 +50,10 @@ def approx_changed_keys_per_table(spark: SparkSession, folder: str) -> DataFrame
     """Estimated distinct keys each target's appends and upserts change (a
     HyperLogLog++ sketch, combined map-side), with the exact row count."""
     feed = Feed(spark, folder)
-    keyed = {t: s for t, s in feed.specs.items() if s.key_columns}
-    rows = feed.status_rows.where((F.col("action") != "quarantine") & (F.col("status") == "ok"))
-    rows, views = with_field_views(rows, {k for s in keyed.values() for k in s.key_columns})
-    key_vals = {t: [typed_value_sql(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
-    key = by_target_sql(
-        {t: "CASE WHEN " + " OR ".join(f"({x}) IS NULL" for x in vs) + f" THEN NULL ELSE {json_key_sql(vs)} END" for t, vs in key_vals.items()},
-        "variant_get(_row['id'], '$', 'string')",
-    )
+    rows = with_key_and_version(loadable(feed.status_rows), feed.specs)
+    key = F.when(F.col("row_key").isNull(), F.expr("_row['id'].text")).when(~F.col("_key_has_null"), F.col("row_key"))
     return rows.groupBy("target").agg(
-        F.approx_count_distinct(F.expr(key), rsd=0.01).cast("double").alias("approx_keys"),
+        F.approx_count_distinct(key, rsd=0.01).cast("double").alias("approx_keys"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
@@ -69,15 +62,8 @@ def unknown_key_updates_inserted(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert winners whose key matched no stored or appended row."""
     feed = Feed(spark, folder)
     keyed = {t: s for t, s in feed.specs.items() if s.upsertable}
-    app = feed.status_rows.where(
-        (F.col("action") == "append") & (F.col("status") == "ok") & F.col("target").isin(list(keyed))
-    )
-    app, views = with_field_views(app, {k for s in keyed.values() for k in s.key_columns})
-    key_vals = {t: [typed_value_sql(s, k, views) for k in s.key_columns] for t, s in keyed.items()}
-    row_key = by_target_sql({t: json_key_sql(v) for t, v in key_vals.items()}, "CAST(NULL AS STRING)")
-    has_null = by_target_sql({t: "(" + " OR ".join(f"({x}) IS NULL" for x in v) + ")" for t, v in key_vals.items()}, "true")
-    base = app.select("target", F.expr(row_key).alias("row_key"), F.expr(has_null).alias("_null")).where(~F.col("_null"))
-    base = base.select("target", "row_key")
+    app = loadable(feed.status_rows).where((F.col("action") == "append") & F.col("target").isin(list(keyed)))
+    base = with_key_and_version(app, feed.specs).where(~F.col("_key_has_null")).select("target", "row_key")
     if MEMBER in keyed:
         snap = feed.snapshot.where(F.col("id").isNotNull()).select(F.lit(MEMBER).alias("target"), json_key([F.col("id")]).alias("row_key"))
         base = base.unionByName(snap)
@@ -101,7 +87,7 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
             if target == MEMBER:
                 wh.write_version(path, feed.snapshot, 0)
                 stored = wh.read_version(path, 0)
-            load = load_target(status, spec, stored, feed.specs)
+            load = load_target(status, spec, stored)
             rows = load.rows
             part = spec.partition_column
             if part:
@@ -109,7 +95,7 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
             wh.write_version(path, rows, 1, "part_month" if part else None)
             n_rows = wh.read_version(path, 1).count()
             n_winners = load.winners.count()
-            base = (stored.count() if stored is not None else 0) + typed_rows(status, spec, "append", specs=feed.specs).count()
+            base = (stored.count() if stored is not None else 0) + typed_rows(status, spec, "append").count()
             out.append((target, n_rows, base + n_winners - n_rows, n_winners))
     finally:
         status.unpersist()

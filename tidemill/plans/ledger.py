@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import ledger
-from tidemill.operators.keyed import latest_per_key
+from tidemill.operators.keyed import TIE_BREAK, latest_per_key
 from tidemill.operators.merge import survivors
+from tidemill.operators.targets import typed_rows
 from tidemill.plans.common import FEED_TABLE, LEDGER_TABLE, MEMBER, Feed
 from tidemill.plans.ingest import landed, prepare
 from tidemill.session import new_run_dir
@@ -113,9 +114,8 @@ def member_table_by_ledger_batches(spark: SparkSession, folder: str) -> DataFram
     scoped = Feed(spark, folder, records=batched)
     status = scoped.status_rows
     cols = spec.columns
-    rows = status.where(F.col("target") == MEMBER)
-    app = _typed_with_batch(rows, spec, scoped, "append")
-    ups = _typed_with_batch(rows, spec, scoped, "upsert")
+    app = typed_rows(status, spec, "append", with_location=["batch"])
+    ups = typed_rows(status, spec, "upsert", with_location=["batch", *TIE_BREAK])
     win = latest_per_key(ups, ["batch", "id"], "updatetime", [c for c in cols if c != "id"] + ["topic", "partition", "offset", "pos"], None)
     last_win = win.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("batch").alias("_last"))
     stored = survivors(feed.snapshot, last_win.select("id"), ["id"]).select(*cols)
@@ -126,15 +126,6 @@ def member_table_by_ledger_batches(spark: SparkSession, folder: str) -> DataFram
     return stored.unionByName(app_keep).unionByName(win_keep)
 
 
-def _typed_with_batch(rows: DataFrame, spec, feed: Feed, action: str) -> DataFrame:
-    from tidemill.functions.typing import typed_columns, with_field_views
-    from tidemill.operators.changes import loadable
-
-    r = loadable(rows).where(F.col("action") == action)
-    r, views = with_field_views(r, spec.columns)
-    return r.select("batch", "topic", "partition", "offset", "pos", *typed_columns(spec, views))
-
-
 #: Reference SQL (DuckDB): offset range and record count per topic partition.
 OFFSETS_PER_PARTITION = """
 SELECT topic, "partition", min("offset") AS start_offset, max("offset") + 1 AS end_offset,

@@ -19,7 +19,7 @@ KEY = ["id"]
 
 def member_winners(feed: Feed) -> DataFrame:
     spec = feed.specs[MEMBER]
-    return winners(feed.status_rows, spec, feed.specs).select(*spec.columns)
+    return winners(feed.status_rows, spec).select(*spec.columns)
 
 
 def stored_rows_without_update(spark: SparkSession, folder: str) -> DataFrame:

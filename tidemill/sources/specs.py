@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -60,6 +60,13 @@ def load_specs(specs: DataFrame) -> dict[str, TableSpec]:
     return out
 
 
+def specs_table(spark: SparkSession, specs: dict[str, TableSpec]) -> DataFrame:
+    """What rows are checked against, one row a target: ``spec_target`` and ``spec``
+    with the type of every field, the keys, the version column and whether updates apply."""
+    rows = [(t, ({f.name: f.dataType.simpleString() for f in s.schema}, list(s.key_columns), s.version_column, s.upsertable)) for t, s in sorted(specs.items())]
+    return spark.createDataFrame(rows, "spec_target string, spec struct<fields:map<string,string>, keys:array<string>, version:string, upsertable:boolean>")
+
+
 def string_spec(target: str, fields: list[str]) -> TableSpec:
     """A spec for a target that declares none: every field seen, as text."""
     db, _, table = target.partition(".")
