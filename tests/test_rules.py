@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feeds import envelope, feed, rows_of, spec
 from tidemill.operators import ledger, merge
-from tidemill.operators.targets import load_target
+from tidemill.operators.targets import load_target, target_changes
 from tidemill.plans.common import Feed
 
 @functools.cache
@@ -79,7 +79,7 @@ def _upsert(spark, stored_rows, updates):
     records = feed(spark, [envelope("a", "t", "UPDATE", [u]) for u in updates])
     f = Feed(spark, None, records=records, specs=specs())
     stored = spark.createDataFrame(stored_rows, "id bigint, name string, updatetime timestamp_ntz")
-    return Counter(tuple(r) for r in load_target(f.status_rows, specs()["a.t"], stored).rows.collect())
+    return Counter(tuple(r) for r in load_target(target_changes(f.status_rows, specs()["a.t"]), specs()["a.t"], stored).collect())
 
 
 def ts(day):

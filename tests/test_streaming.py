@@ -79,13 +79,13 @@ def test_two_checkpoints_load_one_warehouse(spark):
 
 
 def test_own_columns_do_not_replace_the_feed_position(spark):
-    from tidemill.operators.targets import winners
+    from tidemill.operators.targets import target_changes, winners
     from tidemill.plans.common import Feed
 
     own = {"a.t": spec("a.t", "id BIGINT, offset BIGINT, updatetime TIMESTAMP_NTZ", ["id"], "updatetime")}
     rows = [envelope("a", "t", "UPDATE", [{"id": "1", "offset": o, "updatetime": "2026-03-01 00:00:00"}]) for o in ("9", "5")]
     status = Feed(spark, None, records=feed(spark, rows), specs=own).status_rows
-    assert [r.offset for r in winners(status, own["a.t"]).select("offset").collect()] == [5]
+    assert [r.offset for r in winners(target_changes(status, own["a.t"]), own["a.t"]).select("offset").collect()] == [5]
 
 
 def test_messages_with_more_than_one_document_are_malformed(spark):
@@ -95,3 +95,41 @@ def test_messages_with_more_than_one_document_are_malformed(spark):
     rows = [one, one + one, one + " xyz", one + "," + one, one + "]", f" {one}\n", ""]
     got = parse_envelopes(feed(spark, rows)).orderBy("offset").select("malformed").collect()
     assert [r.malformed for r in got] == [False, True, True, True, True, False, True]
+
+
+def test_odd_rows_never_stop_a_batch(spark):
+    """Made-up inserts for a target without a spec: empty, with names that differ by case, and with reserved ones."""
+    rows = [{}, {"id": "1", "b": 2.5}, {"id": "4", "c": None}, {"ID": "2"}, {"id": "3", "": "x"}, {"_load-batch": "y"}]
+    for cut in (6, 3):
+        wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        loader = BatchLoader(wh, specs())
+        for i in range(0, 6, cut):
+            loader(feed(spark, [envelope("shop", "free", "INSERT", [r]) for r in rows[i : i + cut]], start=i), i)
+        assert sorted(tuple(r) for r in wh.read("shop.free").select("id", "b", "c").collect()) == [("1", "2.5", None), ("4", None, None)]
+        aside = {r.offset: (r.reason, json.loads(r.payload)) for r in wh.read_appended(wh.quarantine_path).collect()}
+        assert aside == {0: ("no_fields", {}), **{i: ("field_clash", rows[i]) for i in (3, 4, 5)}}
+
+
+def test_a_record_delivered_again_later_loads_once(spark):
+    insert = lambda i: envelope("a", "log", "INSERT", [{"id": str(i), "createtime": "2026-02-03 04:05:06"}])
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    loader = BatchLoader(wh, specs())
+    loader(feed(spark, [insert(i) for i in range(5)]), 0)
+    for _ in range(2):  # the second time as after a crash
+        loader(feed(spark, [insert(i) for i in range(3, 8)], start=3), 1)
+    assert sorted(r.id for r in wh.read("a.log").collect()) == list(range(8))
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark):
+    row = lambda i, name: {"id": str(i), "name": name, "updatetime": "2026-03-01 00:00:00"}
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bucketed_", buckets=16)
+    loader = BatchLoader(wh, specs())
+    loader(feed(spark, [envelope("a", "t", "INSERT", [row(i, "old") for i in range(200)])]), 0)
+    loader(feed(spark, [envelope("a", "t", "UPDATE", [row(7, "new")]), envelope("a", "t", "INSERT", [row(7, "lost")])], start=1), 1)
+    path = wh.table_path("a.t")
+    first, second = (wh.manifest(path, v)["at"] for v in (0, 1))
+    assert len(first) == 16 and [b for b in first if first[b] != second[b]] == [str(b) for b in wh.buckets_of(path, spark.createDataFrame([(7,)], "id bigint"), ["id"])]
+    assert {r.id: r.name for r in wh.read("a.t").collect()} == {i: "new" if i == 7 else "old" for i in range(200)}
+    assert {r.name for r in wh.read_version(path, 0).collect()} == {"old"}
+    assert [(r.version, r.batch, r.n_rows) for r in wh.history("a.t").orderBy("version").collect()] == [(0, "manual-0", 200), (1, "manual-1", 200)]
+    assert spark.table(wh.register("a.t")).where("name = 'new'").count() == 1

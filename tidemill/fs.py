@@ -29,3 +29,32 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
 def make_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _resolve(spark, path)
     fs.mkdirs(jpath)
+
+
+def list_file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``; empty when it does not exist."""
+    fs, jpath = _resolve(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all."""
+    fs, jpath = _resolve(spark, path)
+    draft = jpath.suffix(".draft")
+    out = fs.create(draft, True)
+    out.write(text.encode())
+    out.close()
+    if not fs.rename(draft, jpath):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, jpath = _resolve(spark, path)
+    source = fs.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()

@@ -8,7 +8,7 @@ null nor an array.  Parsing goes through Spark's VARIANT type, which rejects
 duplicate field names.
 
 A variant rounds long numbers and forgets how a number was written.  So that every
-digit survives, numbers are turned into marked strings before the parse
+digit survives, numbers and booleans are turned into marked strings before the parse
 (:func:`protect_numbers`) and written as they were sent afterwards.
 """
 
@@ -25,13 +25,13 @@ ENVELOPE_FIELDS = "struct<database:variant, table:variant, type:variant, data:va
 #: Follows a text in the array that it is parsed in.
 _END = "end of the one document"
 
-#: Begins a string that stands for a number.
-_NUMBER = "\x01"
+#: Begins a string that stands for a JSON value of another kind.
+MARK = "\x01"
 
-#: A number, and before it whole strings and whatever else is neither string nor number.  Each match starts where the last one ended.
-_NEXT_NUMBER = (
-    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))"
+#: A number or boolean, and before it whole strings and whatever else is neither.  Each match starts where the last one ended.
+_NEXT_VALUE = (
+    r'\G((?:[^"0-9\-tf]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))"
 )
 
 #: Placeholder for a missing database, table or operation in a route key.
@@ -44,12 +44,12 @@ def decode_payload(col: str = "value") -> Column:
 
 
 def protect_numbers(text: Column) -> Column:
-    """JSON text with every number as a string that begins with U+0001.
+    """JSON text with every number and boolean as a string that begins with :data:`MARK`.
 
-    Text that is no valid JSON stays invalid: only numbers that JSON allows are
+    Text that is no valid JSON stays invalid: only values that JSON allows are
     touched, and only where a value ends.
     """
-    return F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
+    return F.regexp_replace(text, _NEXT_VALUE, r'$1"\\u0001$2"')
 
 
 def restore_numbers(text: Column) -> Column:
@@ -76,33 +76,33 @@ def only_document(boxed: Column, kind: str = "variant") -> Column:
     return F.when((end == _END) & more.isNull(), F.call_function("try_variant_get", boxed, F.lit("$[0]"), F.lit(kind)))
 
 
-def _plain_text(v: Column) -> Column:
-    return F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
+def cell(v: Column) -> Column:
+    """A parsed value as text: strings as they are, other kinds as JSON text after :data:`MARK`, null as NULL."""
+    text = F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
+    nested = F.substring(F.call_function("schema_of_variant", v), 1, 3).isin("OBJ", "ARR")
+    return F.when(nested, F.concat(F.lit(MARK), restore_numbers(text))).otherwise(text)
 
 
-def json_kind(v: Column) -> Column:
-    """JSON kind of a parsed value: string, number, boolean, object, array or
-    null; SQL NULL when the value is absent."""
-    head = F.substring(F.call_function("schema_of_variant", v), 1, 3)
+def cell_kind(c: Column) -> Column:
+    """JSON kind of a non-null :func:`cell`: string, number, boolean, object or array."""
+    first = F.substring(c, 2, 1)
     return (
-        F.when(v.isNull(), F.lit(None))
-        .when(F.call_function("is_variant_null", v), F.lit("null"))
-        .when(head == "STR", F.when(F.startswith(_plain_text(v), F.lit(_NUMBER)), F.lit("number")).otherwise(F.lit("string")))
-        .when(head == "BOO", F.lit("boolean"))
-        .when(head == "OBJ", F.lit("object"))
-        .otherwise(F.lit("array"))
+        F.when(~F.startswith(c, F.lit(MARK)), F.lit("string"))
+        .when(first.isin("t", "f"), F.lit("boolean"))
+        .when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .otherwise(F.lit("number"))
     )
 
 
-def _text_of(v: Column, kind: Column) -> Column:
-    text = _plain_text(v)
-    return F.when(kind == "number", F.substring(text, 2, 2**31 - 1)).when(kind.isin("object", "array"), restore_numbers(text)).otherwise(text)
+def cell_text(c: Column) -> Column:
+    """A JSON string as is; any other JSON value as its compact JSON text, numbers as they were sent."""
+    return F.when(F.startswith(c, F.lit(MARK)), F.substring(c, 2, 2**31 - 1)).otherwise(c)
 
 
 def variant_text(v: Column) -> Column:
-    """A JSON string as is; any other JSON value as its compact JSON text, numbers
-    as they were sent; NULL when absent or JSON null."""
-    return _text_of(v, json_kind(v))
+    """:func:`cell_text` of a parsed value; NULL when absent or JSON null."""
+    return cell_text(cell(v))
 
 
 def element_json(v: Column) -> Column:
@@ -111,13 +111,11 @@ def element_json(v: Column) -> Column:
 
 
 def row_cells(element: Column) -> Column:
-    """A change row as ``map<field, struct<kind, text>>``; NULL unless it is a JSON object.
-
-    ``kind`` is the value's :func:`json_kind` and ``text`` its :func:`variant_text`.
-    """
-    fields = F.call_function("try_variant_get", element, F.lit("$"), F.lit("map<string,variant>"))
-    kinds = F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("v"), json_kind(e["value"]).alias("kind")))
-    return F.map_from_entries(F.transform(kinds, lambda e: F.struct(e["key"], F.struct(e["kind"].alias("kind"), _text_of(e["v"], e["kind"]).alias("text")))))
+    """A change row as ``map<field, cell>`` (see :func:`cell`); NULL unless it is a JSON object."""
+    fields = lambda kind: F.call_function("try_variant_get", element, F.lit("$"), F.lit(f"map<string,{kind}>"))
+    schema = F.call_function("schema_of_variant", element)
+    nested = F.contains(schema, F.lit(": OBJECT<")) | F.contains(schema, F.lit(": ARRAY<"))
+    return F.when(nested, F.transform_values(fields("variant"), lambda _, v: cell(v))).otherwise(fields("string"))
 
 
 def parse_envelopes(records: DataFrame, payload: Column | None = None) -> DataFrame:
@@ -154,7 +152,7 @@ def parse_envelopes(records: DataFrame, payload: Column | None = None) -> DataFr
 
 def whole_number(v: Column) -> Column:
     """A JSON number without fraction or exponent as a bigint, else NULL."""
-    return F.when(json_kind(v) == "number", variant_text(v).try_cast("bigint"))
+    return F.when(cell_kind(cell(v)) == "number", cell_text(cell(v)).try_cast("bigint"))
 
 
 def source_time(env_field: Column) -> Column:

@@ -1,6 +1,6 @@
 """Checking and typing change rows against declared columns.
 
-A change row is a map from field to the JSON kind and text of its value (see
+A change row is a map from field to cell (see
 :func:`tidemill.functions.envelope.row_cells`).  For each declared type the value
 converts by strict rules:
 
@@ -35,22 +35,29 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def converts_sql(kind: str, text: str, dtype: T.DataType) -> str:
-    """SQL: whether a non-null value of JSON ``kind`` and ``text`` converts to ``dtype``."""
+def text_sql(cell: str) -> str:
+    """SQL: the text of a cell that holds a string, number or boolean."""
+    return f"ltrim('\\u0001', {cell})"
+
+
+def converts_sql(cell: str, dtype: T.DataType) -> str:
+    """SQL: whether a non-null cell converts to ``dtype``."""
+    text = text_sql(cell)
+    marked = lambda firsts: f"(startswith({cell}, '\\u0001') AND substr({cell}, 2, 1) IN ({firsts}))"
     cast = f"try_cast({text} AS {dtype.simpleString()}) IS NOT NULL"
     matches = lambda pattern: f"{text} rlike r'{pattern}'"
-    plain = f"{kind} IN ('string', 'number')"
+    plain = "NOT " + marked("'t', 'f', '{', '['")
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         rules = [plain, matches(_WHOLE), cast]
     elif isinstance(dtype, T.DecimalType):
         digits = rf"\A-?0*[0-9]{{0,{dtype.precision - dtype.scale}}}(\.[0-9]{{0,{dtype.scale}}})?\z"
         rules = [plain, matches(_DECIMAL_TEXT), matches(digits), cast]
     elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        rules = [f"{kind} = 'string'", matches(_DATE_TEXT if isinstance(dtype, T.DateType) else _DATETIME_TEXT), cast]
+        rules = [f"NOT startswith({cell}, '\\u0001')", matches(_DATE_TEXT if isinstance(dtype, T.DateType) else _DATETIME_TEXT), cast]
     elif isinstance(dtype, T.StringType):
         rules = [plain]
     elif isinstance(dtype, T.BooleanType):
-        rules = [f"({kind} = 'boolean' OR {kind} = 'string' AND {text} IN ('true', 'false'))"]
+        rules = [f"{text} IN ('true', 'false')"]
     else:
         rules = [plain, cast]
     return "(" + " AND ".join(rules) + ")"
@@ -68,4 +75,7 @@ def by_type_sql(type_name: str, types: Iterable[T.DataType], branch, default: st
 
 def value_sql(name: str, dtype: T.DataType, row: str = "_row") -> str:
     """SQL: a field of a row that passed its checks, as ``dtype``."""
-    return f"try_cast({row}[{sql_string(name)}].text AS {dtype.simpleString()})"
+    cell = f"{row}[{sql_string(name)}]"
+    if isinstance(dtype, T.StringType):  # of targets without a spec, any value
+        return f"CASE WHEN startswith({cell}, '\\u0001') THEN substr({cell}, 2) ELSE {cell} END"
+    return f"try_cast({text_sql(cell)} AS {dtype.simpleString()})"

@@ -116,11 +116,11 @@ def with_status(dispatched: DataFrame, specs: dict[str, TableSpec]) -> DataFrame
     ``bad_value`` when a non-null value fails to convert, else ``ok``.  ``bad_field`` names
     the offending field, the least in byte order when there are several.  Targets without
     a spec are always ``ok``; their rows have their field names in ``fields``, as sent.
-    Rows that are not ``ok`` keep their JSON text in ``payload``.
+    These rows and all that are not ``ok`` keep their JSON text in ``payload``.
     """
     types = [f.dataType for s in specs.values() for f in s.schema.fields]
-    fits = by_type_sql("spec.fields[e.key]", types, lambda t: converts_sql("e.value.kind", "e.value.text", t), "true")
-    bad = f"transform(filter(map_entries(_row), e -> e.value.kind <> 'null' AND map_contains_key(spec.fields, e.key) AND NOT {fits}), e -> e.key)"
+    fits = by_type_sql("spec.fields[e.key]", types, lambda t: converts_sql("e.value", t), "true")
+    bad = f"transform(filter(map_entries(_row), e -> e.value IS NOT NULL AND map_contains_key(spec.fields, e.key) AND NOT {fits}), e -> e.key)"
     applied = F.col("action") != "quarantine"
     checked = computed_once(
         dispatched,
@@ -139,7 +139,7 @@ def with_status(dispatched: DataFrame, specs: dict[str, TableSpec]) -> DataFrame
     order = F.json_object_keys("_text") if "line" in dispatched.columns else _in_source_order()
     return (
         rows.withColumn("fields", F.when(loaded & F.col("spec").isNull(), order))
-        .withColumn("payload", F.when(~loaded, set_aside_text()))
+        .withColumn("payload", F.when(~loaded | F.col("spec").isNull(), set_aside_text()))
         .withColumn("_row", F.when(loaded, F.col("_row")))
         .drop("_unknown", "_bad", "_elem", "_text", "spec")
     )
@@ -155,19 +155,18 @@ def set_aside_text() -> Column:
     return F.when((F.col("reason") == "malformed") | F.col("_elem").isNull(), F.col("_text")).otherwise(element_json(F.col("_elem")))
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """The rows with a typing ``status`` that are not loaded, each with its ``reason``."""
+    failed = (F.col("action") != "quarantine") & (F.col("status") != "ok")
+    return rows.where((F.col("action") == "quarantine") | failed).withColumn("reason", F.when(failed, F.col("status")).otherwise(F.col("reason")))
+
+
 def quarantine_rows(rows: DataFrame) -> DataFrame:
     """Everything the loader sets aside, with a reason: rows dispatched to
     quarantine and, where ``rows`` have a typing ``status``, append or upsert
     rows whose typing failed (reason = their status).  ``payload`` is the raw message text for
     malformed records, else the element's JSON."""
-    typed = "status" in rows.columns
-    failed = (F.col("action") != "quarantine") & ((F.col("status") if typed else F.lit("ok")) != "ok")
-    return rows.where((F.col("action") == "quarantine") | failed).select(
-        "topic",
-        "partition",
-        "offset",
-        "pos",
-        "route",
-        (F.when(failed, F.col("status")).otherwise(F.col("reason")) if typed else F.col("reason")).alias("reason"),
-        (F.col("payload") if typed else set_aside_text()).alias("payload"),
-    )
+    columns = ["topic", "partition", "offset", "pos", "route", "reason"]
+    if "status" in rows.columns:
+        return set_aside(rows).select(*columns, "payload")
+    return rows.where(F.col("action") == "quarantine").select(*columns, set_aside_text().alias("payload"))

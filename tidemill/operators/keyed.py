@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.materialize import computed_once
-from tidemill.functions.typing import by_type_sql
+from tidemill.functions.typing import by_type_sql, text_sql
 from tidemill.operators.changes import with_spec
 from tidemill.sources.specs import TableSpec
 
@@ -45,14 +45,14 @@ def with_key_and_version(rows: DataFrame, specs: dict[str, TableSpec]) -> DataFr
     version_types = [s.type_of(s.version_column) for s in specs.values() if s.version_column]
 
     def json_text(t) -> str:  # of one typed value, without the array around it
-        array = f"to_json(array(try_cast(_row[k].text AS {t.simpleString()})))"
+        array = f"to_json(array(try_cast({text_sql('_row[k]')} AS {t.simpleString()})))"
         return f"substr({array}, 2, length({array}) - 2)"
 
     parts = by_type_sql("spec.fields[k]", key_types, json_text, "'null'")
-    version = by_type_sql("spec.fields[spec.version]", version_types, lambda t: f"try_cast(_row[spec.version].text AS {t.simpleString()})", "CAST(NULL AS TIMESTAMP_NTZ)")
+    version = by_type_sql("spec.fields[spec.version]", version_types, lambda t: f"try_cast({text_sql('_row[spec.version]')} AS {t.simpleString()})", "CAST(NULL AS TIMESTAMP_NTZ)")
     added = {
         "row_key": F.when(F.size("spec.keys") > 0, F.expr(f"concat('[', array_join(transform(spec.keys, k -> {parts}), ','), ']')")),
-        "_key_has_null": F.expr("exists(spec.keys, k -> _row[k].text IS NULL)"),
+        "_key_has_null": F.expr("exists(spec.keys, k -> _row[k] IS NULL)"),
         "version": F.expr(version),
     }
     return computed_once(with_spec(rows, specs, F.col("target")), added).drop("spec")

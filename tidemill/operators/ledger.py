@@ -141,17 +141,38 @@ def batch_ranges(ledger: DataFrame) -> DataFrame:
     return ranges.where(F.col("lo").isNull() | (F.col("hi") > F.col("lo")))
 
 
+#: Offsets in a block.  Records and ranges meet by block, so no record is compared with every range of its partition.
+OFFSET_BLOCK = 1 << 14
+
+
+def in_ranges(records: DataFrame, ranges: DataFrame, how: str, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Join records with the offset ranges (``topic``, ``partition``, ``lo``, ``hi``) that hold them.
+
+    ``hi`` is not part of a range.  The other columns of ``ranges`` are added (or none,
+    for ``how`` = ``left_anti``); ranges that hold the same record give a row each.
+    """
+    of = lambda c: F.floor(c / F.lit(block))
+    blocks = F.explode(F.sequence(of(F.col("lo")), of(F.col("hi") - 1))).alias("_b")
+    held = ranges.where("hi > lo").select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), blocks, *[c for c in ranges.columns if c not in ("topic", "partition")])
+    held = held.withColumnsRenamed({"lo": "_lo", "hi": "_hi"})
+    at = (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")) & (of(F.col("offset")) == F.col("_b"))
+    out = records.join(held, at & (F.col("offset") >= F.col("_lo")) & (F.col("offset") < F.col("_hi")), how)
+    return out if how == "left_anti" else out.drop("_t", "_p", "_b", "_lo", "_hi")
+
+
 def assign_batches(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``batch``: the ledger_id of the cut whose range holds the record,
-    NULL for records after every cut.  An equi-join on the topic partition,
-    then the range test; ranges of one partition are disjoint."""
-    r = ranges.select(
-        F.col("topic").alias("_t"), F.col("partition").alias("_p"), "lo", "hi", F.col("ledger_id").alias("batch")
-    )
-    cond = (
-        (F.col("topic") == F.col("_t"))
-        & (F.col("partition") == F.col("_p"))
-        & (F.col("lo").isNull() | (F.col("offset") >= F.col("lo")))
-        & (F.col("offset") < F.col("hi"))
-    )
-    return records.join(r, cond, "left").drop("_t", "_p", "lo", "hi")
+    NULL for records after every cut.  Ranges of one partition are disjoint."""
+    cuts = ranges.select("topic", "partition", F.coalesce("lo", F.lit(0)).alias("lo"), "hi", F.col("ledger_id").alias("batch"))
+    return in_ranges(records, cuts, "left")
+
+
+def offset_runs(records: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """The positions of ``records`` as runs of consecutive offsets: ``topic``, ``partition``, ``lo``, ``hi``.
+
+    Runs end at the border of a block, so that no task sorts a whole partition.
+    """
+    places = records.select("topic", "partition", "offset").distinct().withColumn("_b", F.floor(F.col("offset") / F.lit(block)))
+    nth = F.row_number().over(Window.partitionBy("topic", "partition", "_b").orderBy("offset"))
+    runs = places.withColumn("_run", F.col("offset") - nth).groupBy("topic", "partition", "_b", "_run")
+    return runs.agg(F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")).drop("_b", "_run")

@@ -7,7 +7,7 @@ key, or is added.  Targets without keys and a version only append.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,16 @@ from tidemill.operators.merge import merge_keyed
 from tidemill.sources.specs import TableSpec, string_spec
 
 
+#: Beside a target's own columns, where its change rows come from; no declared column has a blank in its name.
+CHANGE = "feed change"
+
+
 def fields_seen(rows: DataFrame, target: str) -> list[str]:
     """Field names of the rows of a target without a spec, in the order in which the
-    source first has them (then by name).  Collected to the driver: the result is a
+    source first has them (then by how many rows do, and by name).  Collected to the driver: the result is a
     schema, one entry per distinct field name."""
     names = rows.where(F.col("target") == target).select(F.posexplode("fields").alias("i", "field"))
-    return [r["field"] for r in names.groupBy("field").agg(F.min("i").alias("i")).orderBy("i", "field").collect()]
+    return [r["field"] for r in names.groupBy("field").agg(F.min("i").alias("i"), F.count("*").alias("n")).orderBy("i", F.desc("n"), "field").collect()]
 
 
 def spec_for(specs: dict[str, TableSpec], rows: DataFrame, target: str) -> TableSpec:
@@ -45,31 +49,23 @@ def typed_rows(status_rows: DataFrame, spec: TableSpec, action: str | tuple, wit
     return rows.select(*extra, *[F.expr(value_sql(f.name, f.dataType)).alias(f.name) for f in spec.schema.fields])
 
 
-def winners(status_rows: DataFrame, spec: TableSpec, tie_break: list[str] | None = None) -> DataFrame:
-    """The newest upsert row per key, typed, with its location (or the given
-    tie-break columns, which ``status_rows`` must carry)."""
-    tie = tie_break or TIE_BREAK
-    ups = typed_rows(status_rows, spec, "upsert", with_location=tie)
-    keys = list(spec.key_columns)
-    tie = [carried_name(c, spec) for c in tie]
-    payload = [c for c in spec.columns if c not in keys] + tie
-    return latest_per_key(ups, keys, spec.version_column, payload, count_col="n_changes", tie_break=tie)
+def target_changes(status_rows: DataFrame, spec: TableSpec, tie_break: Sequence[str] = TIE_BREAK) -> DataFrame:
+    """All loadable rows of a target in one pass: its columns, and :data:`CHANGE` with
+    their action and the columns that order equal versions."""
+    rows = loadable(status_rows).where(F.col("target") == spec.target)
+    return rows.select(F.struct("action", *tie_break).alias(CHANGE), *[F.expr(value_sql(f.name, f.dataType)).alias(f.name) for f in spec.schema.fields])
 
 
-@dataclass
-class TargetLoad:
-    """The result of loading one batch into one target."""
-
-    rows: DataFrame
-    winners: DataFrame | None
+def winners(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The newest upsert row per key among :func:`target_changes`."""
+    order = [f"`{CHANGE}`.{f.name}" for f in changes.schema[CHANGE].dataType.fields if f.name != "action"]
+    keys = list(spec.key_columns)
+    upserts = changes.where(F.col(f"`{CHANGE}`.action") == "upsert")
+    return latest_per_key(upserts, keys, spec.version_column, [c for c in spec.columns if c not in keys], None, order).select(*spec.columns)
 
 
-def load_target(status_rows: DataFrame, spec: TableSpec, stored: DataFrame | None, tie_break: list[str] | None = None) -> TargetLoad:
-    """Apply a batch's rows for ``spec.target`` on top of ``stored``."""
-    cols = spec.columns
-    appends = typed_rows(status_rows, spec, "append").select(*cols)
-    base = appends if stored is None else stored.select(*cols).unionByName(appends)
-    if not spec.upsertable:
-        return TargetLoad(base, None)
-    w = winners(status_rows, spec, tie_break)
-    return TargetLoad(merge_keyed(base, w.select(*cols), spec.key_columns), w)
+def load_target(changes: DataFrame, spec: TableSpec, stored: DataFrame | None) -> DataFrame:
+    """``stored`` after a batch's :func:`target_changes` are applied."""
+    appends = changes.where(F.col(f"`{CHANGE}`.action") == "append").select(*spec.columns)
+    base = appends if stored is None else stored.select(*spec.columns).unionByName(appends)
+    return merge_keyed(base, winners(changes, spec), spec.key_columns) if spec.upsertable else base

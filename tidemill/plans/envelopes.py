@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.envelope import decode_payload, json_kind, source_time, variant_text, whole_number
+from tidemill.functions.envelope import MARK, cell, cell_kind, cell_text, decode_payload, source_time, variant_text, whole_number
 from tidemill.functions.names import name_status, target_table_name
 from tidemill.operators.changes import quarantine_rows
 from tidemill.operators.reports import hour_of_epoch_millis
@@ -98,16 +98,14 @@ def delete_changes_set_aside(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("_row").isNotNull()
     )
     return d.where(keep).select(
-        "topic", "partition", "offset", "pos", "database", "table", F.col("_row")["id"]["text"].alias("row_id")
+        "topic", "partition", "offset", "pos", "database", "table", cell_text(F.col("_row")["id"]).alias("row_id")
     )
 
 
 def ddl_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Schema-change statements carried in the feed, which are set aside."""
     p = Feed(spark, folder).parsed.where(~F.col("malformed"))
-    is_ddl = (json_kind(F.col("_env.isDdl")) == "boolean") & F.call_function(
-        "variant_get", F.col("_env.isDdl"), F.lit("$"), F.lit("boolean")
-    )
+    is_ddl = cell(F.col("_env.isDdl")) == MARK + "true"
     return p.where(is_ddl).select(
         "topic",
         "partition",
@@ -123,7 +121,7 @@ def ddl_change_log(spark: SparkSession, folder: str) -> DataFrame:
 def change_rows_per_source_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows per table, operation and hour of source commit time."""
     c = Feed(spark, folder).changes
-    rows = c.where(json_kind(F.col("_env.es")) == "number").select("database", "table", "op", hour_of_epoch_millis(whole_number(F.col("_env.es"))).alias("hour"))
+    rows = c.where(cell_kind(cell(F.col("_env.es"))) == "number").select("database", "table", "op", hour_of_epoch_millis(whole_number(F.col("_env.es"))).alias("hour"))
     return rows.groupBy("database", "table", "op", "hour").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -131,7 +129,7 @@ def infer_route_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Fields each target's change rows carry and the JSON kinds of their
     values, for creating tables that declare no schema."""
     d = Feed(spark, folder).dispatched.where(F.col("action").isin("append", "upsert"))
-    fields = d.select("target", F.explode("_row").alias("field", "v")).select("target", "field", "v.kind")
+    fields = d.select("target", F.explode("_row").alias("field", "v")).select("target", "field", F.when(F.col("v").isNull(), F.lit("null")).otherwise(cell_kind(F.col("v"))).alias("kind"))
     g = fields.groupBy("target", "field").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(F.col("kind") == "null", 1).otherwise(0)).cast("bigint").alias("n_null"),

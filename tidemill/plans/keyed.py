@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.envelope import cell_text
 from tidemill.operators.changes import loadable
 from tidemill.operators.keyed import any_per_key, json_key, latest_per_key, version_ties, with_key_and_version
-from tidemill.operators.targets import load_target, typed_rows, winners
+from tidemill.operators.targets import CHANGE, target_changes, winners
 from tidemill.plans.common import MEMBER, Feed
-from tidemill.session import new_run_dir
-from tidemill.sinks.warehouse import Warehouse, month_of
+from tidemill.session import new_run_dir, stored
+from tidemill.sinks.keyed import seed, upsert
+from tidemill.sinks.warehouse import Warehouse
 
 LOCATION = ["topic", "partition", "offset", "pos"]
 
@@ -51,7 +53,7 @@ def approx_changed_keys_per_table(spark: SparkSession, folder: str) -> DataFrame
     HyperLogLog++ sketch, combined map-side), with the exact row count."""
     feed = Feed(spark, folder)
     rows = with_key_and_version(loadable(feed.status_rows), feed.specs)
-    key = F.when(F.col("row_key").isNull(), F.expr("_row['id'].text")).when(~F.col("_key_has_null"), F.col("row_key"))
+    key = F.when(F.col("row_key").isNull(), cell_text(F.col("_row")["id"])).when(~F.col("_key_has_null"), F.col("row_key"))
     return rows.groupBy("target").agg(
         F.approx_count_distinct(key, rsd=0.01).cast("double").alias("approx_keys"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -71,32 +73,26 @@ def unknown_key_updates_inserted(spark: SparkSession, folder: str) -> DataFrame:
     return win.join(base, ["target", "row_key"], "left_anti").select("target", "row_key", "version")
 
 
+def loaded_keyed_tables(feed: Feed, wh: Warehouse) -> dict[str, DataFrame]:
+    """Apply the feed as one batch to every target with keys and a version; the changes of each."""
+    rows = stored(loadable(feed.status_rows), "rows")
+    changes = {t: target_changes(rows, s) for t, s in sorted(feed.specs.items()) if s.upsertable}
+    for target, own in changes.items():
+        if target == MEMBER:
+            seed(wh, feed.specs[target], feed.snapshot)
+        upsert(wh, feed.specs[target], own)
+    return changes
+
+
 def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed as one batch to every target with keys and a version,
-    rewriting each into a new committed version, and report its size."""
+    committing a version of each, and report its size."""
     feed = Feed(spark, folder)
     wh = Warehouse(spark, new_run_dir(spark, "upsert-all"))
-    status = feed.status_rows.persist()
-    try:
-        out = []
-        for target, spec in sorted(feed.specs.items()):
-            if not spec.upsertable:
-                continue
-            path = wh.table_path(target)
-            stored = None
-            if target == MEMBER:
-                wh.write_version(path, feed.snapshot, 0)
-                stored = wh.read_version(path, 0)
-            load = load_target(status, spec, stored)
-            rows = load.rows
-            part = spec.partition_column
-            if part:
-                rows = rows.withColumn("part_month", month_of(part))
-            wh.write_version(path, rows, 1, "part_month" if part else None)
-            n_rows = wh.read_version(path, 1).count()
-            n_winners = load.winners.count()
-            base = (stored.count() if stored is not None else 0) + typed_rows(status, spec, "append").count()
-            out.append((target, n_rows, base + n_winners - n_rows, n_winners))
-    finally:
-        status.unpersist()
+    out = []
+    for target, changes in loaded_keyed_tables(feed, wh).items():
+        n_rows = wh.read(target).count()
+        n_winners = winners(changes, feed.specs[target]).count()
+        base = changes.where(F.col(f"`{CHANGE}`.action") == "append").count() + (feed.snapshot.count() if target == MEMBER else 0)
+        out.append((target, n_rows, base + n_winners - n_rows, n_winners))
     return spark.createDataFrame(out, "target string, n_rows bigint, n_replaced bigint, n_winners bigint")

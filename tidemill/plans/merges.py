@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import merge
-from tidemill.operators.targets import winners
+from tidemill.operators.targets import CHANGE, target_changes, winners
 from tidemill.plans.common import MEMBER, Feed
 from tidemill.plans.tables import orders_table_after_feed
-from tidemill.session import new_run_dir
+from tidemill.session import new_run_dir, stored
+from tidemill.sinks.keyed import seed, upsert
 from tidemill.sinks.warehouse import Warehouse, month_of
 
 KEY = ["id"]
 
 
 def member_winners(feed: Feed) -> DataFrame:
+    """The newest update of each member, one row an id; stored, as merges read it more than once."""
     spec = feed.specs[MEMBER]
-    return winners(feed.status_rows, spec).select(*spec.columns)
+    return stored(winners(target_changes(feed.status_rows, spec), spec), "winners")
 
 
 def stored_rows_without_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,21 +82,18 @@ def upsert_member_dry_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_member_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed's member updates into the stored member table and
-    overwrite it in place.
+    """Merge the feed's member updates into the stored member table and read it back.
 
-    The stored table is read, merged, and the merge is checkpointed (written
-    to the shared checkpoint folder, cutting its lineage to the table) before
-    the table's own folder is overwritten; the result is read back.
+    The merge becomes the table's next version: until it is committed, the version
+    before is what readers see.
     """
     feed = Feed(spark, folder)
+    spec = feed.specs[MEMBER]
     wh = Warehouse(spark, new_run_dir(spark, "upsert-member"))
-    path = wh.table_path(MEMBER)
-    feed.snapshot.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    merged = merge.merge_keyed(stored, member_winners(feed), KEY).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    seed(wh, spec, feed.snapshot)
+    updates = target_changes(feed.status_rows, spec).where(F.col(f"`{CHANGE}`.action") == "upsert")
+    upsert(wh, spec, stored(updates, "updates"))
+    return wh.read(MEMBER)
 
 
 def compact_target_files(spark: SparkSession, folder: str, n_files: int = 4) -> DataFrame:

@@ -7,11 +7,11 @@ Layout under ``root``: ``<prefix><db>.db/<table>`` per target, plus
   the batch (after any declared partition column) and written with dynamic
   partition overwrite: re-running a batch replaces exactly the partitions it
   wrote, so a replay leaves one copy and touches nothing else.
-* **Keyed** tables are rewritten by each batch that merges into them.  Every
-  rewrite goes to a fresh folder ``v=<version>``; the current version is the
-  greatest one with a commit record, an empty folder ``_commits/<version>-<batch>``
-  made after the write.  The table being read is never the one being written, a
-  batch cut off mid-write is redone, and a batch that already committed is skipped.
+* **Keyed** tables are divided into buckets by a hash of their keys.  A batch writes
+  the buckets that hold its keys to a fresh folder ``v=<version>`` and leaves the others
+  where they are; then a file ``_commits/<version>-<batch>`` says where every bucket of
+  the version lies.  Versions stay readable, the table being read is never the one being
+  written, a batch cut off mid-write is redone, and one that committed is skipped.
 
 A batch is named by the run it belongs to and its number there.  Every stream
 checkpoint is a run of its own, so several of them can load one warehouse.
@@ -19,6 +19,10 @@ checkpoint is a run of its own, so several of them can load one warehouse.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +30,12 @@ from pyspark.sql import types as T
 from tidemill import fs
 from tidemill.functions.names import NAME_PATTERN
 
-import re
-
 #: Partition column of append-only tables; no loadable field has this name.
 BATCH_COLUMN = "_load-batch"
+#: Partition column of keyed tables.
+BUCKET_COLUMN = "_key-bucket"
+#: Comment of the views by which keyed tables can be queried.
+VIEW_COMMENT = "Current version of a keyed table, kept by tidemill"
 _PLAIN = re.compile(NAME_PATTERN.replace(r"\A", "^").replace(r"\z", "$"))
 
 
@@ -38,11 +44,19 @@ def month_of(col: str) -> F.Column:
     return F.date_format(F.col(col), "yyyy-MM")
 
 
+def key_bucket(keys: Sequence[str], n: int) -> F.Column:
+    """The bucket of a row with typed ``keys``, one of ``n``; without keys there is one bucket."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int") if keys else F.lit(0)
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "ods_"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "ods_", buckets: int = 8):
+        """``buckets``: how many a new keyed table gets.  A batch rewrites at least one of
+        them, so large tables want many."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.buckets = buckets
 
     # -- naming -----------------------------------------------------------
     def table_name(self, target: str) -> str:
@@ -63,6 +77,16 @@ class Warehouse:
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def consumed_path(self) -> str:
+        """Runs of offsets that each batch loaded."""
+        return f"{self.root}/consumed"
+
+    @property
+    def load_log_path(self) -> str:
+        """Where the lines of every staged file went."""
+        return f"{self.root}/load_log"
+
     @property
     def positions_path(self) -> str:
         """Ledger of the positions that readers continue from, rewritten as a keyed table is."""
@@ -90,21 +114,28 @@ class Warehouse:
         """Whether any batch brought rows; one without rows leaves an empty folder."""
         return any("=" in name for name in fs.list_dir_names(self.spark, path))
 
-    def read_appended(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+    def read_appended(self, path: str, schema: T.StructType | None = None, but: str | None = None) -> DataFrame:
+        """All appended rows, without those of batch ``but``, whose files may be written anew meanwhile."""
         if not self.has_appended(path):
             if schema is None:
                 raise FileNotFoundError(path)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH_COLUMN)
+        rows = self.spark.read.option("mergeSchema", "true").parquet(path)
+        return (rows if but is None else rows.where(F.col(f"`{BATCH_COLUMN}`") != f"batch-{but}")).drop(BATCH_COLUMN)
 
     # -- keyed, versioned tables ---------------------------------------------
+    def commits(self, path: str) -> dict[int, str]:
+        """Batches by the version that each committed, oldest first."""
+        names = [n.partition("-") for n in fs.list_file_names(self.spark, f"{path}/_commits") if not n.endswith((".draft", ".crc"))]
+        return {int(version): batch for version, _, batch in sorted(names)}
+
     def versions(self, path: str) -> list[int]:
         """Committed versions, oldest first."""
-        return sorted(int(name.partition("-")[0]) for name in fs.list_dir_names(self.spark, f"{path}/_commits"))
+        return list(self.commits(path))
 
     def has_committed(self, path: str, batch: str) -> bool:
         """Whether some version of the table already holds ``batch``."""
-        return any(name.partition("-")[2] == batch for name in fs.list_dir_names(self.spark, f"{path}/_commits"))
+        return batch in self.commits(path).values()
 
     def version_path(self, path: str, version: int) -> str:
         return f"{path}/v={version:09d}"
@@ -112,19 +143,68 @@ class Warehouse:
     def current_version(self, path: str) -> int | None:
         return max(self.versions(path), default=None)
 
-    def read_version(self, path: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.version_path(path, version))
+    def manifest(self, path: str, version: int) -> dict:
+        """``buckets`` (how many), ``schema``, and ``at``: the version that wrote each bucket with rows."""
+        return json.loads(fs.read_text(self.spark, f"{path}/_commits/{version:09d}-{self.commits(path)[version]}"))
 
-    def write_version(self, path: str, df: DataFrame, version: int, partition_by: str | None = None, batch: str = "") -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.version_path(path, version))
-        fs.make_dir(self.spark, f"{path}/_commits/{version:09d}-{batch}")
+    def bucket_paths(self, path: str, version: int, buckets: Iterable[int] | None = None) -> list[str]:
+        at = self.manifest(path, version)["at"]
+        chosen = at if buckets is None else [str(b) for b in buckets if str(b) in at]
+        return [f"{self.version_path(path, at[b])}/{BUCKET_COLUMN}={b}" for b in chosen]
+
+    def read_version(self, path: str, version: int, buckets: Iterable[int] | None = None) -> DataFrame:
+        """A version of the table, or only some of its buckets."""
+        schema = T.StructType.fromJson(self.manifest(path, version)["schema"])
+        paths = self.bucket_paths(path, version, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*[f"`{c}`" for c in schema.names])
+
+    def buckets_of(self, path: str, rows: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Buckets of a stored table that hold the typed ``keys`` of ``rows``."""
+        n = self.manifest(path, self.current_version(path))["buckets"]
+        return sorted(r.b for r in rows.select(key_bucket(keys, n).alias("b")).distinct().collect())
+
+    def write_version(
+        self, path: str, df: DataFrame, version: int, batch: str = "", keys: Sequence[str] = (), buckets: Iterable[int] | None = None
+    ) -> None:
+        """Commit ``df`` as the table's ``version``.
+
+        With ``buckets``, ``df`` holds all rows of those buckets, and the others stay as
+        the version before has them.
+        """
+        current = self.current_version(path)
+        before = self.manifest(path, current) if current is not None and buckets is not None else {"at": {}}
+        n = before.get("buckets") or (self.buckets if keys else 1)
+        rows = df.withColumn(BUCKET_COLUMN, key_bucket(keys, n))
+        if keys:
+            rows = rows.hint("rebalance", F.col(BUCKET_COLUMN))  # files of a good size, however large a bucket is
+        rows.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.version_path(path, version))
+        written = [name.partition("=")[2] for name in fs.list_dir_names(self.spark, self.version_path(path, version)) if "=" in name]
+        at = {b: v for b, v in before["at"].items() if int(b) not in set(buckets or ())} | dict.fromkeys(written, version)
+        manifest = {"buckets": n, "schema": df.schema.jsonValue(), "at": at}
+        fs.write_text(self.spark, f"{path}/_commits/{version:09d}-{batch}", json.dumps(manifest))
+
+    def history(self, target: str) -> DataFrame:
+        """Every committed version of a keyed target: ``version``, ``batch`` and ``n_rows``.
+
+        Each stored bucket is counted once, however many versions share it.
+        """
+        path = self.table_path(target)
+        commits = self.commits(path)
+        manifests = {v: self.manifest(path, v)["at"] for v in commits}
+        places = {(b, v) for at in manifests.values() for b, v in at.items()}
+        counts = {}
+        if places:
+            files = [f"{self.version_path(path, v)}/{BUCKET_COLUMN}={b}" for b, v in sorted(places)]
+            rows = self.spark.read.option("basePath", path).parquet(*files)
+            counts = {(str(r.b), int(r.v)): r.n for r in rows.groupBy(F.col(f"`{BUCKET_COLUMN}`").alias("b"), "v").agg(F.count("*").alias("n")).collect()}
+        found = [(v, batch, sum(counts.get(place, 0) for place in manifests[v].items())) for v, batch in commits.items()]
+        return self.spark.createDataFrame(found, "version bigint, batch string, n_rows bigint")
 
     # -- any table --------------------------------------------------------
     def is_keyed(self, path: str) -> bool:
-        return any(n.startswith("v=") for n in fs.list_dir_names(self.spark, path))
+        return "_commits" in fs.list_dir_names(self.spark, path)
 
     def read(self, target: str) -> DataFrame:
         """Current contents of a target table."""
@@ -144,25 +224,31 @@ class Warehouse:
         return columns
 
     def register(self, target: str) -> str:
-        """Make the target's current data a catalog table, ``<prefix><db>.<table>``,
+        """Make the target's current data queryable as ``<prefix><db>.<table>``,
         creating the database if absent; returns that name.
 
-        The table is external: defining it anew for a later version or batch
-        touches no data.  A managed table or a view of that name is left alone.
+        Append-only targets become external tables, keyed ones views of their current
+        version; defining them anew touches no data.  Whatever else has that name is left alone.
         """
         name, path = self.table_name(target), self.table_path(target)
+        db = name.split(".")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
+        known = self.spark.catalog.getTable(name) if self.spark.catalog.tableExists(name) else None
+        if known and not (known.tableType == "EXTERNAL" or known.tableType == "VIEW" and known.description == VIEW_COMMENT):
+            raise ValueError(f"{name} exists and is not kept by this warehouse")
+        if known:
+            self.spark.sql(f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {name}")
         schema = self.read(target).schema
         if self.is_keyed(path):
-            path = self.version_path(path, self.current_version(path))
+            files = self.bucket_paths(path, self.current_version(path))
+            columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            source = f"SELECT {columns} FROM parquet.`{path}/{{{','.join(f[len(path) + 1 :] for f in files)}}}`" if files else f"SELECT {none} WHERE false"
+            self.spark.sql(f"CREATE VIEW {name} COMMENT '{VIEW_COMMENT}' AS {source}")
+            return name
         parts = self._partition_columns(path)
         columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name not in parts] + [f"`{p}` string" for p in parts]
         by = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        db = name.split(".")[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is no external table")
-            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {by} LOCATION '{path}'")
         if parts:
             self.spark.catalog.recoverPartitions(name)
