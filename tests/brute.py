@@ -8,7 +8,8 @@ import json
 import re
 from collections import Counter
 from datetime import datetime
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
+from functools import lru_cache
 
 import pyarrow.parquet as pq
 
@@ -129,6 +130,15 @@ def convert(v, typ):
 def changes(folder, keep=None):
     """All dispatched rows: dicts with location, names, action, reason,
     target, element, status, bad_field."""
+    return list(_changes(folder)) if keep is None else _dispatched(folder, keep)
+
+
+@lru_cache(maxsize=4)
+def _changes(folder):
+    return tuple(_dispatched(folder, None))
+
+
+def _dispatched(folder, keep):
     sp = specs(folder)
     out = []
     for r in records(folder, keep):

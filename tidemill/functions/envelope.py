@@ -84,10 +84,11 @@ def cell(v: Column) -> Column:
 
 
 def cell_kind(c: Column) -> Column:
-    """JSON kind of a non-null :func:`cell`: string, number, boolean, object or array."""
+    """JSON kind of a :func:`cell`: string, number, boolean, object or array; NULL for NULL."""
     first = F.substring(c, 2, 1)
     return (
-        F.when(~F.startswith(c, F.lit(MARK)), F.lit("string"))
+        F.when(c.isNull(), F.lit(None))
+        .when(~F.startswith(c, F.lit(MARK)), F.lit("string"))
         .when(first.isin("t", "f"), F.lit("boolean"))
         .when(first == "{", F.lit("object"))
         .when(first == "[", F.lit("array"))

@@ -102,6 +102,17 @@ def dispatch_actions(parsed: DataFrame, specs: dict[str, TableSpec]) -> DataFram
     return rows.withColumn("target", F.when(F.col("reason").isNull(), F.col("_name"))).drop("malformed", "_name")
 
 
+def with_deletes(dispatched: DataFrame) -> DataFrame:
+    """Dispatched rows in which deletes of targets with keys and a version are changes too (action ``delete``).
+
+    They can then be checked and typed like any other change.
+    """
+    delete = (F.col("reason") == "unsupported_op") & (F.col("op") == "DELETE") & F.coalesce(F.col("spec.upsertable"), F.lit(False))
+    name = F.concat(F.col("database"), F.lit("."), F.col("table"))
+    found = {"action": F.when(delete, F.lit("delete")).otherwise(F.col("action")), "target": F.when(delete, name).otherwise(F.col("target"))}
+    return dispatched.withColumns({**found, "reason": F.when(~F.coalesce(delete, F.lit(False)), F.col("reason"))})
+
+
 def _in_source_order() -> Column:
     """Field names of the row in the order in which its message has them."""
     path = F.concat(F.lit("$.data["), F.col("pos").cast("string"), F.lit("]"))

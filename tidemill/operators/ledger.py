@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemill import fs
+
 OFFSETS_TYPE = "map<string, map<string, bigint>>"
 RESET = "earliest"
 
@@ -76,9 +78,20 @@ def position_offsets(positions: DataFrame) -> dict[tuple[str, int], int]:
     return {(r.topic, r.partition): r.position for r in positions.select("topic", "partition", "position").collect()}
 
 
-def starting_offsets_json(positions: DataFrame) -> str:
-    """Kafka ``startingOffsets`` for the positions; ``earliest`` when there are none."""
-    return offsets_text(position_offsets(positions)) or RESET
+#: Stands for the earliest offset of a partition in a subscription's start position.
+EARLIEST = -2
+
+
+def starting_offsets_json(positions: DataFrame, partitions: DataFrame) -> str:
+    """Kafka ``startingOffsets`` for the positions; ``earliest`` when there are none.
+
+    A subscription refuses a start position that lacks a partition of its topics or
+    names others, so it covers exactly ``partitions`` (``topic``, ``partition``).
+    """
+    known = position_offsets(positions)
+    if not known:
+        return RESET
+    return offsets_text({(r.topic, r.partition): known.get((r.topic, r.partition), EARLIEST) for r in partitions.collect()}) or RESET
 
 
 def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -176,3 +189,45 @@ def offset_runs(records: DataFrame, block: int = 1 << 20) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("topic", "partition", "_b").orderBy("offset"))
     runs = places.withColumn("_run", F.col("offset") - nth).groupBy("topic", "partition", "_b", "_run")
     return runs.agg(F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")).drop("_b", "_run")
+
+
+def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The files that a stream over a folder has read: ``batch_id`` and ``path``, of committed batches only.
+
+    Read from the stream's own checkpoint, which lists the files of each batch.
+    """
+    committed = [int(n) for n in fs.list_file_names(spark, f"{checkpoint}/commits") if n.isdecimal()]
+    entry = F.from_json("value", "path string, batchId bigint")
+    log = spark.read.text(f"{checkpoint}/sources/0").where(F.col("value").startswith("{")).select(entry.alias("e"))
+    return log.select(F.col("e.batchId").alias("batch_id"), "e.path").distinct().where(F.col("batch_id") <= max(committed, default=-1))
+
+
+def _json_offsets(offsets: Column) -> Column:
+    """Ledger JSON for an array of ``(topic, partition, offset)`` structs."""
+    topics = F.array_sort(F.array_distinct(F.transform(offsets, lambda o: o["topic"])))
+    own = lambda t: F.filter(offsets, lambda o: o["topic"] == t)
+    parts = lambda t: F.map_from_entries(F.transform(F.array_sort(own(t)), lambda o: F.struct(o["partition"].cast("string"), o["offset"])))
+    return F.to_json(F.map_from_entries(F.transform(topics, lambda t: F.struct(t, parts(t)))))
+
+
+def checkpoint_ledger(records: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The ledger that committed batches amount to: ``batch_id``, ``start_offset``, ``end_offset``.
+
+    ``records`` have ``batch_id`` and their position.  A batch ends at the next offset to
+    read in each of ``partitions`` (``topic``, ``partition``, ``first``), which is
+    ``first`` where nothing was read yet, and starts where the batch before ends.
+    """
+    ends = records.groupBy("batch_id", "topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    every = records.select("batch_id").distinct().join(F.broadcast(partitions))  # one row a batch and partition
+    so_far = Window.partitionBy("topic", "partition").orderBy("batch_id")
+    offset = F.coalesce(F.max("end").over(so_far), F.col("first")).alias("offset")
+    reached = every.join(ends, ["batch_id", "topic", "partition"], "left").select("batch_id", "topic", "partition", offset)
+    entries = reached.groupBy("batch_id").agg(_json_offsets(F.collect_list(F.struct("topic", "partition", "offset"))).alias("end_offset"))
+    return entries.select("batch_id", F.lag("end_offset").over(Window.orderBy("batch_id")).alias("start_offset"), "end_offset")
+
+
+def agrees(recorded: Column, found: Column) -> Column:
+    """Whether both offset texts are NULL, or ``found`` has what ``recorded`` says of every partition that it names."""
+    ours = parse_offsets(found)
+    same = F.forall(F.map_entries(parse_offsets(recorded)), lambda t: F.forall(F.map_entries(t["value"]), lambda p: F.coalesce(ours[t["key"]][p["key"]] == p["value"], F.lit(False))))
+    return recorded.isNull() & found.isNull() | F.coalesce(same, F.lit(False))

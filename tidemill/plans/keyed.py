@@ -3,14 +3,19 @@ estimates and the per-target upsert."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemill.functions.envelope import cell_text
-from tidemill.operators.changes import loadable
+from tidemill.operators import ledger
+from tidemill.operators.changes import loadable, with_deletes, with_status
 from tidemill.operators.keyed import any_per_key, json_key, latest_per_key, version_ties, with_key_and_version
 from tidemill.operators.targets import CHANGE, target_changes, winners
-from tidemill.plans.common import MEMBER, Feed
+from tidemill.plans.common import LEDGER_TABLE, MEMBER, Feed
 from tidemill.session import new_run_dir, stored
 from tidemill.sinks.keyed import seed, upsert
 from tidemill.sinks.warehouse import Warehouse
@@ -96,3 +101,49 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
         base = changes.where(F.col(f"`{CHANGE}`.action") == "append").count() + (feed.snapshot.count() if target == MEMBER else 0)
         out.append((target, n_rows, base + n_winners - n_rows, n_winners))
     return spark.createDataFrame(out, "target string, n_rows bigint, n_replaced bigint, n_winners bigint")
+
+
+def warehouse_rows_deleted_at_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that a loaded table holds although their last change at the source is a delete."""
+    feed = Feed(spark, folder)
+    wh = Warehouse(spark, new_run_dir(spark, "deleted"))
+    targets = list(loaded_keyed_tables(feed, wh))
+    changes = loadable(with_status(with_deletes(feed.dispatched), feed.specs)).where(F.col("target").isin(targets))
+    keyed = with_key_and_version(changes, feed.specs).where(~F.col("_key_has_null"))
+    last = latest_per_key(keyed, ["target", "row_key"], "version", ["version", "action"], None)
+    gone = stored(last.where(F.col("action") == "delete").select("target", "row_key", F.col("version").alias("deleted_version")), "deleted")
+    held = [wh.read(t).select(F.lit(t).alias("target"), json_key([F.col(k) for k in feed.specs[t].key_columns]).alias("row_key")) for t in targets]
+    rows = reduce(DataFrame.unionByName, held).join(gone, ["target", "row_key"])
+    return rows.groupBy("target", "row_key", "deleted_version").agg(F.count("*").alias("n_rows"))
+
+
+def load_by_ledger_batches(feed: Feed, wh: Warehouse) -> None:
+    """Apply the feed to every target with keys and a version, one batch after another as
+    the ledger cut them.  The batch numbers, from 0, name the versions."""
+    cuts = ledger.batch_ranges(feed.table(LEDGER_TABLE))
+    records = stored(ledger.assign_batches(feed.records, cuts).withColumn("batch", F.coalesce("batch", F.lit(2**62))), "records")
+    numbered = records.select("batch").distinct().withColumn("number", F.row_number().over(Window.orderBy("batch")) - 1)  # one row a batch
+    scoped = Feed(feed.spark, feed.folder, records=records.join(F.broadcast(numbered), "batch").drop("batch"), specs=feed.specs)
+    rows = stored(loadable(scoped.status_rows), "rows")
+    keyed = {t: s for t, s in feed.specs.items() if s.upsertable}
+    if MEMBER in keyed:
+        seed(wh, keyed[MEMBER], feed.snapshot)
+    batches: dict[str, list[int]] = {}
+    for r in rows.where(F.col("target").isin(list(keyed))).select("target", "number").distinct().orderBy("number").collect():
+        batches.setdefault(r.target, []).append(r.number)
+
+    def load(target: str) -> None:
+        for number in batches[target]:
+            upsert(wh, keyed[target], target_changes(rows.where(F.col("number") == number), keyed[target]), str(number))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:  # targets do not depend on each other
+        list(pool.map(load, batches))
+
+
+def keyed_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version that a batch committed of a keyed table, with its row count."""
+    feed = Feed(spark, folder)
+    wh = Warehouse(spark, new_run_dir(spark, "versions"))
+    load_by_ledger_batches(feed, wh)
+    versions = [wh.history(t).where("batch <> ''").select(F.lit(t).alias("target"), F.col("batch").cast("bigint").alias("batch_id"), "n_rows") for t in wh.targets()]
+    return reduce(DataFrame.unionByName, versions)

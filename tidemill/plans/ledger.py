@@ -13,7 +13,7 @@ from tidemill.plans.common import FEED_TABLE, LEDGER_TABLE, MEMBER, Feed
 from tidemill.plans.ingest import landed, prepare
 from tidemill.session import new_run_dir
 from tidemill.sinks.warehouse import Warehouse
-from tidemill.sources.feed import stream_feed
+from tidemill.sources.feed import FEED_SCHEMA, stream_feed
 from tidemill.streaming.ingest import drain_from_ledger
 
 
@@ -92,6 +92,31 @@ def replay_offset_range(spark: SparkSession, folder: str, ledger_id: int | None
     return r.join(ranges, cond).select("topic", "partition", "offset", "timestamp")
 
 
+def compare_checkpoint(feed: Feed, checkpoint: str) -> DataFrame:
+    """The offsets that a stream over a folder of feed files committed, batch by batch,
+    beside the ledger row that cut the same records."""
+    spark = feed.spark
+    files = ledger.committed_files(spark, checkpoint)
+    paths = [r.path for r in files.select("path").collect()]
+    read = spark.read.schema(FEED_SCHEMA).parquet(*paths).select("topic", "partition", "offset", F.col("_metadata.file_path").alias("path"))
+    name = lambda c: F.regexp_extract(c, "[^/]+$", 0)
+    records = read.join(F.broadcast(files.select("batch_id", name(F.col("path")).alias("_name"))), name(F.col("path")) == F.col("_name"))
+    first = feed.raw.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+    log = feed.table(LEDGER_TABLE)
+    cut = ledger.assign_batches(records, ledger.batch_ranges(log)).groupBy("batch_id").agg(F.min("batch").alias("ledger_id"))
+    recorded = log.select("ledger_id", F.col("start_offset").alias("_start"), F.col("end_offset").alias("_end"))
+    both = ledger.checkpoint_ledger(records, first).join(cut, "batch_id").join(recorded, "ledger_id", "left")
+    same = lambda old, new: (F.col("ledger_id").isNotNull() & ledger.agrees(F.col(old), F.col(new)))
+    return both.select("batch_id", "start_offset", "end_offset", "ledger_id", same("_start", "start_offset").alias("same_start"), same("_end", "end_offset").alias("same_end"))
+
+
+def starting_offsets_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The start position that a new Kafka subscription takes to go on from the ledger."""
+    feed = Feed(spark, folder)
+    partitions = feed.raw.select("topic", "partition").distinct()
+    return spark.createDataFrame([(ledger.starting_offsets_json(ledger.current_position(feed.table(LEDGER_TABLE)), partitions),)], "starting_offsets string")
+
+
 def resume_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Records that a stream started at the ledger's positions delivers."""
     stream = stream_feed(spark, f"{folder.rstrip('/')}/{FEED_TABLE}.parquet").select("topic", "partition", "offset", "timestamp")

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemill.functions.names import split_route_key
+from tidemill.operators.inference import column_names, infer_columns, inferred_value
+from tidemill.operators.staged import dispatch_staged
 from tidemill.plans.common import STAGED_TABLE, Feed
+from tidemill.session import new_run_dir, stored
+from tidemill.sinks.warehouse import Warehouse
 
 
 def split_keys(staged: DataFrame) -> DataFrame:
@@ -70,6 +74,29 @@ def staged_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_files(Feed(spark, folder).table(STAGED_TABLE))
 
 
+def load_staged_inserts_inferred(spark: SparkSession, folder: str, prefix: str = "staged_") -> DataFrame:
+    """Load staged inserts into tables made from the columns and types that their lines
+    show, whatever a spec declares; each column with its type and how many rows fill it."""
+    lines = dispatch_staged(Feed(spark, folder).table(STAGED_TABLE), {}).where(F.col("action") == "append")
+    rows = stored(lines.select("target", "_row"), "inserts")
+    columns: dict[str, dict[str, str]] = {}
+    for r in infer_columns(rows).orderBy("target", "field").collect():  # the schemas of the tables
+        columns.setdefault(r.target, {})[r.field] = r.data_type
+    wh, reports = Warehouse(spark, new_run_dir(spark, "inferred"), prefix), []
+    for target, fields in columns.items():
+        names = column_names(list(fields))
+        own = rows.where(F.col("target") == target).select(*[inferred_value(f, t).alias(names[f]) for f, t in fields.items()])
+        wh.append(wh.table_path(target), own, 0)
+        table = spark.table(wh.register(target))
+        counts = table.agg(F.count("*").alias("n"), *[F.count(F.col(f"`{names[f]}`")).alias(f"c{i}") for i, f in enumerate(fields)])
+        report = [
+            F.struct(F.lit(f).alias("column_name"), F.lit(table.schema[names[f]].dataType.simpleString()).alias("data_type"), F.col("n").alias("n_rows"), F.col(f"c{i}").alias("n_filled"))
+            for i, f in enumerate(fields)
+        ]
+        reports.append(counts.select(F.lit(target).alias("target"), F.inline(F.array(*report))))
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], "target string, column_name string, data_type string, n_rows bigint, n_filled bigint")
+
+
 def inventory(staged: DataFrame) -> DataFrame:
     """Per route: files, lines, empty lines, oldest and newest file time."""
     return staged.groupBy("route").agg(

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemill.operators.targets import load_target
+from tidemill.operators.changes import LOCATION, loadable, with_status
+from tidemill.operators.staged import dispatch_staged
+from tidemill.operators.targets import load_target, target_changes
 from tidemill.sinks.warehouse import Warehouse, month_of
 from tidemill.sources.specs import TableSpec
 
@@ -25,6 +28,11 @@ def seed(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
         warehouse.write_version(path, rows, 0, keys=spec.key_columns)
 
 
+def widened(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` with the columns that the spec has gained since, all NULL."""
+    return rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name not in rows.columns])
+
+
 def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, batch: str = "") -> None:
     """Commit a version of the target after its :func:`~tidemill.operators.targets.target_changes`.
 
@@ -38,5 +46,33 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, batch: str
     buckets = stored = None
     if current is not None:
         buckets = warehouse.buckets_of(path, changes, spec.key_columns)
-        stored = warehouse.read_version(path, current, buckets)
+        stored = widened(warehouse.read_version(path, current, buckets), spec)
     warehouse.write_version(path, load_target(changes, spec, stored), 0 if current is None else current + 1, batch, spec.key_columns, buckets)
+
+
+def release_quarantined(warehouse: Warehouse, spec: TableSpec, reason: str) -> None:
+    """Load the rows of a keyed target that were set aside for ``reason`` and now pass the checks of ``spec``.
+
+    They count as one further batch.  It is written down before it is loaded, so each
+    row is released once: a run that was cut off is finished by the next one, and rows
+    that still fail stay in the quarantine.
+    """
+    wh, path = warehouse, warehouse.releases_path(spec.target)
+
+    def load(number: int) -> None:
+        rows = wh.read_appended(path).where(F.col("release") == number)
+        status = with_status(dispatch_staged(rows, {spec.target: spec}), {spec.target: spec})
+        upsert(wh, spec, target_changes(status, spec), f"release-{number}")
+
+    done = 0
+    aside = wh.read_appended(wh.quarantine_path).where((F.col("reason") == reason) & F.col("route").startswith(spec.target.replace(".", "-") + "-"))
+    if wh.has_appended(path):
+        released = wh.read_appended(path)
+        done = released.agg(F.max("release")).first()[0]
+        load(done)  # skipped if it was committed
+        aside = aside.join(released.select(*LOCATION), LOCATION, "left_anti")
+    status = with_status(dispatch_staged(aside.drop("reason").withColumnRenamed("payload", "line"), {spec.target: spec}), {spec.target: spec})
+    fit = loadable(status).select(*LOCATION, "route", "line", F.lit(done + 1).alias("release"))
+    wh.append(path, fit, done + 1)
+    if not wh.read_appended(path).where(F.col("release") == done + 1).isEmpty():
+        load(done + 1)

@@ -87,6 +87,10 @@ class Warehouse:
         """Where the lines of every staged file went."""
         return f"{self.root}/load_log"
 
+    def releases_path(self, target: str) -> str:
+        """Rows of a target that were taken out of the quarantine again."""
+        return f"{self.root}/releases/{target}"
+
     @property
     def positions_path(self) -> str:
         """Ledger of the positions that readers continue from, rewritten as a keyed table is."""

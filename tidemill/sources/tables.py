@@ -1,9 +1,7 @@
-"""Reading tables by name from a folder of Parquet files, JSON lines and text."""
+"""Reading tables by name from a folder of Parquet files, and text."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,18 +10,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_json_lines(spark: SparkSession, paths: Sequence[str] | str, schema=None) -> DataFrame:
-    """Read JSON-lines files as one table; the schema is inferred unless given.
-
-    Inference costs an extra pass and sorts columns by name, so pass a schema
-    whenever the target table already declares one.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(list(paths) if not isinstance(paths, str) else paths)
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files, one row per line, in a single ``value`` column."""
     return spark.read.text(path)
