@@ -42,14 +42,28 @@ def test_phrases_are_the_longest_that_occur():
 
 
 def test_toxicity_of_held_out_texts(spark, odd, empty):
-    docs, labels = spark.read.parquet(f"{SMALL}/documents.parquet"), spark.read.parquet(f"{SMALL}/labels.parquet")
+    large = os.path.join(os.path.dirname(SMALL), "sf0.1")
+    docs, labels = spark.read.parquet(f"{large}/documents.parquet"), spark.read.parquet(f"{large}/labels.parquet")
     model = toxicity.train(docs, labels.filter("doc_id % 4 != 2"))
-    rows = toxicity.score(docs, model).join(labels.filter("doc_id % 4 = 2"), "doc_id").collect()
-    assert sum((r.score >= 0.3) == (r.toxic == 1) for r in rows) >= 0.9 * len(rows)  # some labels are wrong
+    held = labels.filter("doc_id % 4 = 2").join(docs, "doc_id")
+    found = toxicity.score(held, model).join(held.select("doc_id", "lang", "toxic"), "doc_id").groupBy("lang", "toxic")
+    share = {(r.lang, r.toxic): r.share for r in found.agg(F.avg((F.col("score") >= 0.3).cast("int")).alias("share")).collect()}
+    assert {language for language, _ in share} == {"de", "en", "es", "fr"}
+    for language in ("de", "en", "es", "fr"):
+        assert share[language, 1] >= 0.8 and share[language, 0] <= 0.05
     assert all(r.score < 0.3 for r in toxicity.score(odd, model).collect())
     assert toxicity.score(empty, toxicity.train(empty, labels)).count() == 0
 
 
+def test_many_silent_voters_do_not_outvote_a_label():
+    """Made-up votes: twelve voters that know one kind of toxic text, and labels that also name another."""
+    votes = np.zeros((1000, 12), bool)
+    votes[:60] = np.random.default_rng(2).random((60, 12)) < 0.8
+    labels = np.r_[np.ones(100, int), np.zeros(900, int)]
+    _, posterior = toxicity.fit_label_model(votes, labels)
+    assert (posterior[:100] > 0.5).all() and (posterior[100:] < 0.5).all()
+
+
 def test_label_model_finds_accuracies_and_repeats():
     """Made-up votes: three voters of known accuracy, and a fourth that repeats the third."""
     rng = np.random.default_rng(1)

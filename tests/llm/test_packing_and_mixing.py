@@ -1,5 +1,7 @@
 """Packing as an exact round trip; mixing by its promises."""
 
+import os
+import random
 import struct
 from collections import Counter, defaultdict
 
@@ -41,6 +43,25 @@ def test_special_tokens_and_odd_words(tokenizer):
         assert fast.ids(text) == struct.pack(f"<{len(i := plain.encode(text, add_special_tokens=False).ids)}I", *i)
 
 
+def test_any_mix_of_characters_gets_the_tokenizers_ids(tokenizer):
+    """Made-up words of letters with and without accents, digits, marks, contractions, other scripts and odd blanks."""
+    plain, fast = Tokenizer.from_file(tokenizer), packing.WordTokenizer(tokenizer)
+    rng = random.Random(4)
+    parts = ["a", "Zug", "é", "É", "e\u0301", "ñ", "Ö", "ß", "İ", "ǅ", "'s", "'LL", "'", "1", "23", "½", "²", "&&&", ".", "…", "-", "\u00ad", "\u00a0", "\x1c", "\x85", "\x00", "\x7f", "Σ", "σας", "Привет", "Ё", "漢字", "🙂", "\u200b", " ", "\n", "`", "´", "ª", "µ", "×", "\u0345", "ŉ"]
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 6)))
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert fast.ids(text) == struct.pack(f"<{len(ids)}I", *ids), ascii(text)
+
+
+def test_vocabularies_that_mind_blanks_or_case(tokenizer):
+    other = os.path.join(os.path.dirname(tokenizer), "byte_bpe_50k.json")
+    plain, fast = Tokenizer.from_file(other), packing.WordTokenizer(other)
+    for text in ("Hello  hello World", " \n x", ""):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert fast.ids(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_open_sequences_fill_the_tightest_and_close_the_fullest():
     space = packing.OpenSequences(10, most=2)
     assert space.place(6) == (0, 0, [])

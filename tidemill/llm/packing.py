@@ -10,11 +10,14 @@ those of other tasks.
 from __future__ import annotations
 
 import gc
+import json
+import unicodedata
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,28 +31,52 @@ _REPACKED = 50_000  # left-over pieces that a task packs
 _GROUP = 500
 
 
+#: Normalisers and splitter of vocabularies that ignore case and never join words across blanks.
+_BY_WORDS = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
+#: Code points from here on, blanks that are not ASCII and the letter whose lower case depends on its place go to the tokenizer as they are.
+_LEFT_TO_TOKENIZER = regex.compile("[^\x21-\x7e\xa1-\xac\xae-\u058f]|Σ")
+#: Characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: b if b in _PRINTABLE else 256 + sum(c not in _PRINTABLE for c in range(b)) for b in range(256)}
+
+
 class WordTokenizer:
     """Token ids of whole texts, each distinct word tokenised once.
 
-    For vocabularies whose tokens never span ASCII white space and ignore case.  A text
-    that may hold a special token goes to the tokenizer as it is.
+    That needs a vocabulary whose tokens never span blanks and ignore case, which its own
+    description tells; with any other one, texts go to the tokenizer whole.  So does a text
+    that may hold a special token.
     """
 
     def __init__(self, path: str):
         self._whole = Tokenizer.from_file(path)
         self._model = self._whole.model
         self._known: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+        about = json.loads(self._whole.to_str())
+        steps = [(about[k] or {}).get(all_) or [] for k, all_ in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self._by_words = tuple([x["type"] for x in s] for s in steps) == _BY_WORDS and steps[0][1]["pattern"] == {"Regex": r"\s+"} and not steps[1][1]["add_prefix_space"]
+        self._split = regex.compile(steps[1][0]["pattern"]["Regex"]).findall if self._by_words else None
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a piece that the vocabulary's splitter made."""
+        ids = self._parts.get(part)
+        if ids is None:
+            if len(self._parts) > _KNOWN_WORDS:
+                self._parts.clear()
+            characters = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = self._parts[part] = array("I", [t.id for t in self._model.tokenize(characters)]).tobytes()
+        return ids
 
     def _word(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters reach the model unchanged
             return array("I", [t.id for t in self._model.tokenize(word.decode())]).tobytes()
-        stem = word.rstrip(b".,!")
-        if stem != word and stem.isalpha():
-            tail = word[len(stem) :]
-            if tail not in self._known:
-                self._known[tail] = self._text(tail.decode())
-            return (self._known.get(stem) or self._word(stem)) + self._known[tail]
-        return self._text(word.decode())
+        text = word.decode()
+        if _LEFT_TO_TOKENIZER.search(text):
+            return self._text(text)
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).lower()
+        return b"".join(map(self._part, self._split(text)))
 
     def _text(self, text: str) -> bytes:
         return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
@@ -57,7 +84,7 @@ class WordTokenizer:
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned 32-bit integers."""
         raw = text.encode()
-        if b"<|" in raw:
+        if not self._by_words or b"<|" in raw:
             return self._text(text)
         words = raw.lower().split()
         found = list(map(self._known.get, words))
