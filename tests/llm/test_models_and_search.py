@@ -24,6 +24,17 @@ def test_languages_of_held_out_texts(spark, odd, empty):
     assert language.identify(empty, samples).count() == 0
 
 
+def test_languages_with_many_letters_are_told_apart():
+    """Made-up languages of 300 letters each, most of them shared, whose words differ."""
+    rng = np.random.default_rng(8)
+    letters = [chr(0x4E00 + i) for i in range(350)]
+    vocabulary = [["".join(rng.choice(letters[k * 50 : k * 50 + 300], 2)) for _ in range(400)] for k in range(2)]
+    write = lambda k, n: " ".join(rng.choice(vocabulary[k], n))
+    model = language._model(tuple(language.Sample(str(k), write(k, 8000)) for k in range(2)))
+    letters_seen, phrases = language._parse([write(k % 2, 40) for k in range(40)], model)
+    assert ((phrases * model.bits).argmin(axis=1) == np.arange(40) % 2).all() and letters_seen.min() > 0
+
+
 def test_phrases_are_the_longest_that_occur():
     sample = language.Sample("x", "abcab dabba")
     model = language._model((sample,))

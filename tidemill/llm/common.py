@@ -7,22 +7,20 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.session import new_run_dir
+from tidemill.session import stored
+
+__all__ = ["BLANKS", "BLANK_CLASS", "ascii_lower", "bind", "join_frequent", "spare", "stored", "word_count"]
 
 #: The ASCII white space that separates words, as text and as a regex class body.
 BLANKS = " \t\n\x0b\f\r"
 BLANK_CLASS = r"\x20\x09-\x0D"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Cuts the lineage: later steps read the files, so a lost executor costs a
-    re-read and never a recomputation with other partition bounds.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def spare(prefix: str, columns: list[str]) -> str:
+    """``prefix`` with as many underscores before it as it takes for no column to begin so."""
+    while any(c.lower().startswith(prefix) for c in columns):
+        prefix = f"_{prefix}"
+    return prefix
 
 
 def bind(value: Column, body) -> Column:

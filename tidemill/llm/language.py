@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 _STRETCH = 256  # symbols parsed one after another; a longer text is several stretches
 _GROUP = 1 << 21  # characters parsed together
 _BLANK, _OTHER = 0, 1  # symbols for anything but letters, and for letters no labelled text has
-_ALPHABET = 80  # most letters told apart
+_ALPHABET = 80  # letters with a symbol of their own; each rarer one is written with three symbols
+_DIGIT = 32  # symbols of either kind that write rarer letters: one kind begins, the other goes on
 
 
 class Sample(NamedTuple):
@@ -93,12 +94,12 @@ class _Model(NamedTuple):
 def _model(samples: tuple[Sample, ...]) -> _Model:
     """Automata as dense tables; built once in each Python worker."""
     counts = Counter(c for s in samples for c in s.text.lower() if c.isalpha())
-    letters = sorted(counts, key=lambda c: (-counts[c], c))[:_ALPHABET]
-    symbol_of = np.zeros(0x110000, np.uint8)
+    letters = sorted(counts, key=lambda c: (-counts[c], c))
+    symbol_of = np.zeros(0x110000, np.uint32)
     symbol_of[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
     for i, c in enumerate(letters):
         symbol_of[ord(c)] = i + 2
-    end = len(letters) + 2  # fills stretches up
+    end = min(len(letters), _ALPHABET) + 2 + (2 * _DIGIT if len(letters) > _ALPHABET else 0)  # fills stretches up
     width = end + 1
     tables, breaks, bits = [], [], []
     for s in samples:
@@ -123,7 +124,15 @@ def _symbols(text: str, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of ``text``, a single blank for each run of other characters, and which characters they are."""
     found = symbol_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
     kept = np.flatnonzero((found != _BLANK) | np.r_[False, found[:-1] != _BLANK]) if len(found) else np.array([], np.int64)
-    return found[kept], kept
+    found, first = found[kept], _ALPHABET + 2
+    rare = found >= first
+    if rare.any():
+        sizes = np.where(rare, 3, 1)
+        found, kept = np.repeat(found, sizes), np.repeat(kept, sizes)
+        at = (np.cumsum(sizes) - sizes)[rare]
+        number = found[at] - first
+        found[at], found[at + 1], found[at + 2] = first + number // _DIGIT**2, first + _DIGIT + number // _DIGIT % _DIGIT, first + _DIGIT + number % _DIGIT
+    return found.astype(np.uint8), kept
 
 
 def _parse(texts: list[str], model: _Model) -> tuple[np.ndarray, np.ndarray]:

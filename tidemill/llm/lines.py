@@ -1,6 +1,6 @@
 """Removing lines that many documents share.
 
-Lines become narrow rows (key hash, document, position); no text is shuffled.
+Lines become narrow rows (key hash, document, position), so lines are compared without their text.
 The rows are range-partitioned by hash and document and sorted down to the
 position, so each task streams through whole runs of equal lines and a very
 frequent line spreads over several tasks.  The few runs cut by a partition
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import BLANKS, stored
+from tidemill.llm.common import BLANKS, spare, stored
 
 _BLANKS = BLANKS.encode()
 
@@ -163,34 +163,42 @@ def _mark(id_column: str):
     return F.xxhash64(F.col(id_column), F.col("text"))
 
 
-def _without_lost(batches):
-    for batch in batches:
-        texts, lines, lost = [], [], []
-        for text, keep in zip(batch.column("_text"), batch.column("_keep")):
-            parts = (text.as_py() or "").split("\n")
-            n = len(parts)
-            if keep.is_valid:
-                bits = np.unpackbits(np.frombuffer(zlib.decompress(keep.as_py()), dtype=np.uint8), bitorder="little")
-                parts = [p for i, p in enumerate(parts) if i >= len(bits) or bits[i]]
-            texts.append("\n".join(parts))
-            lines.append(n)
-            lost.append(n - len(parts))
-        kept = [(batch.column(c), c) for c in batch.schema.names if c not in ("_text", "_keep")]
-        columns = [c for c, _ in kept] + [pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(lost, pa.int64())]
-        yield pa.record_batch(columns, names=[n for _, n in kept] + ["_text", "_n_lines", "_n_dropped"])
+def _without_lost(own: str):
+    """Streams rows with ``<own>text`` and ``<own>keep``; the text loses its lines, and counts come instead of the bitmap."""
+
+    def stream(batches):
+        for batch in batches:
+            texts, lines, lost = [], [], []
+            for text, keep in zip(batch.column(f"{own}text"), batch.column(f"{own}keep")):
+                parts = (text.as_py() or "").split("\n")
+                n = len(parts)
+                if keep.is_valid:
+                    bits = np.unpackbits(np.frombuffer(zlib.decompress(keep.as_py()), dtype=np.uint8), bitorder="little")
+                    parts = [p for i, p in enumerate(parts) if i >= len(bits) or bits[i]]
+                texts.append("\n".join(parts))
+                lines.append(n)
+                lost.append(n - len(parts))
+            kept = [(batch.column(c), c) for c in batch.schema.names if c not in (f"{own}text", f"{own}keep")]
+            columns = [c for c, _ in kept] + [pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(lost, pa.int64())]
+            yield pa.record_batch(columns, names=[n for _, n in kept] + [f"{own}text", f"{own}lines", f"{own}dropped"])
+
+    return stream
 
 
 def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", least_documents: int = 10) -> DataFrame:
     """``docs`` with the shared lines taken out of ``text``.
 
-    All columns stay; ``_n_lines`` (before dropping) and ``_n_dropped`` are added.
+    All columns stay.  ``_n_lines`` (before dropping) and ``_n_dropped`` are added, with
+    further underscores before them if ``docs`` has columns that begin with ``_n_``.
     The other lines keep their order and are joined by line feeds; null and empty
     texts are one empty line.
     """
-    bitmaps = keep_bitmaps(docs, id_column, least_documents).select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), F.col("keep").alias("_keep"))
-    other = [c for c in docs.columns if c != "text"]
-    joined = docs.join(bitmaps, F.col(id_column).eqNullSafe(F.col("_id")) & (_mark(id_column) == F.col("_mark")), "left")
-    joined = joined.select(*other, F.col("text").alias("_text"), "_keep")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*other).schema)
-    out = joined.mapInArrow(_without_lost, f"{fields}, _text string, _n_lines long, _n_dropped long")
-    return out.select(*[F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns], "_n_lines", "_n_dropped")
+    own, counts = spare("_line_", docs.columns), spare("_n_", docs.columns)
+    bitmaps = keep_bitmaps(docs, id_column, least_documents).select(*[F.col(c).alias(f"{own}{c}") for c in ("id", "mark", "keep")])
+    other = [f"`{c}`" for c in docs.columns if c != "text"]
+    joined = docs.join(bitmaps, F.col(id_column).eqNullSafe(F.col(f"{own}id")) & (_mark(id_column) == F.col(f"{own}mark")), "left")
+    joined = joined.select(*other, F.col("text").alias(f"{own}text"), f"{own}keep")
+    fields = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*other).schema] + [f"{own}text string, {own}lines long, {own}dropped long"])
+    out = joined.mapInArrow(_without_lost(own), fields)
+    kept = [F.col(f"{own}text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return out.select(*kept, F.col(f"{own}lines").alias(f"{counts}lines"), F.col(f"{own}dropped").alias(f"{counts}dropped"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemill.llm.common import stored
+from tidemill.llm.common import spare, stored
 
 Source = str | None
 
@@ -118,12 +118,13 @@ def mix(
     targets: Callable[[dict[Source, int]], dict[Source, float]] = capped_targets,
     copies: int = 2,
     seed: int = 17,
+    column: str = "mixed",
 ) -> DataFrame:
     """How often the mix takes each document.
 
     ``sources`` is the array of sources that a document belongs to, ``size`` its words.
     ``targets`` gets the words of every source and says how many are wanted.  All columns
-    of ``docs`` stay, and ``mixed`` (which replaces a column of that name) has ``size``,
+    of ``docs`` stay, and ``column`` (which replaces one of that name) has ``size``,
     ``copies`` (0 to ``copies``), and per source of the document its ``source_size`` and
     ``target``.  The choice depends on identifier, size and ``seed`` only, so reruns
     agree; rows repeated with their identifier are taken or left together.  Documents
@@ -149,12 +150,15 @@ def mix(
     border = {b.members: b.border for b in _borders(rows, rest).collect()} if sizes else {}
     # one row for each set, as many as the flow was computed from: small enough to go to the documents
     borders = spark.createDataFrame([(*p[:4], border.get(p[0])) for p in plan], "members string, source_size array<long>, target array<double>, whole long, border long")
-    decided = docs.withColumn("mixed", facts).join(F.broadcast(borders.select(*[F.col(c).alias(f"_{c}") for c in borders.columns])), F.col("mixed.members") == F.col("_members"))
-    more = F.when(F.col("mixed.h") < F.col("_border"), 1).otherwise(0)
+    own = spare("_mix_", docs.columns)
+    mine = lambda name: F.col(f"{own}{name}")
+    sent = F.broadcast(borders.select(*[F.col(c).alias(f"{own}{c}") for c in borders.columns]))
+    decided = docs.withColumn(f"{own}facts", facts).join(sent, mine("facts")["members"] == mine("members"))
+    more = F.when(mine("facts")["h"] < mine("border"), 1).otherwise(0)
     result = F.struct(
-        F.col("mixed.size").alias("size"),
-        F.when(F.col("mixed.size") > 0, F.col("_whole") + more).otherwise(0).cast("long").alias("copies"),
-        F.col("_source_size").alias("source_size"),
-        F.col("_target").alias("target"),
+        mine("facts")["size"].alias("size"),
+        F.when(mine("facts")["size"] > 0, mine("whole") + more).otherwise(0).cast("long").alias("copies"),
+        mine("source_size").alias("source_size"),
+        mine("target").alias("target"),
     )
-    return decided.select(*[F.col(c) for c in docs.columns if c != "mixed"], result.alias("mixed"))
+    return decided.select(*[F.col(f"`{c}`") for c in docs.columns if c != column], result.alias(column))

@@ -17,12 +17,25 @@ from tidemill.llm.common import BLANK_CLASS, BLANKS, bind
 
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin script.  Texts in other scripts are not measured by them.
 STOP_WORDS = (
-    "the of and to in is that for with was as are on be by an it at this from or "
-    "der die das und ist nicht mit von den im ein eine zu des sich auf für "
-    "le la les et est une dans pour que qui pas sur du un au "
-    "el los las de en y con por del se una al no"
+    "the of and to in is that for with was as are on be by an it at this from or "  # English
+    "der die das und ist nicht mit von den im ein eine zu des sich auf für "  # German
+    "le la les et est une dans pour que qui pas sur du un au "  # French
+    "el los las de en y con por del se una al no "  # Spanish
+    "não uma para com mais como dos das foi são "  # Portuguese
+    "che di il per non sono della nel gli anche "  # Italian
+    "het een van dat niet voor zijn op te aan "  # Dutch
+    "och att det som är på för med inte av "  # Swedish
+    "og på er som ikke til har jeg "  # Danish and Norwegian
+    "nie się jest na że jak ale był "  # Polish
+    "že je na se by jako ale "  # Czech
+    "ve bir bu için ile çok daha gibi "  # Turkish
+    "ja on ei että se oli hän "  # Finnish
+    "és hogy nem egy az volt "  # Hungarian
+    "și nu în cu care este "  # Romanian
+    "và là của có không được "  # Vietnamese
+    "yang dan dengan untuk tidak ini itu"  # Indonesian
 ).split()
 
 
@@ -92,13 +105,16 @@ def verdict(text: Column, thresholds: tuple[Threshold, ...] = THRESHOLDS, least_
         F.length(F.regexp_replace(text, rf"[\p{{L}}\p{{M}}\p{{N}}{BLANK_CLASS}]+", "")).alias("marks"),
     )
 
+    # looked at only where stop words are rare
+    other_script = F.length(F.regexp_replace(text, r"\P{L}|\p{IsLatin}", "")) * 2 > F.length(F.regexp_replace(text, r"\P{L}+", ""))
+
     def judged(f: Column) -> Column:
         w, lines = f["words"], f["lines"]
         measures = {
             "mean_word_chars": F.try_divide(w["word_chars"], w["n_words"]),
             "symbols_per_word": F.try_divide(f["n_symbols"], w["n_words"]),
             "mark_share": F.try_divide(f["marks"], w["word_chars"]),
-            "stop_word_share": F.try_divide(w["stops"], w["n_words"]),
+            "stop_word_share": F.when((w["stops"] * 50 >= w["n_words"]) | ~other_script, F.try_divide(w["stops"], w["n_words"])),
             "repeated_line_share": F.try_divide(lines["repeated"], lines["filled"]),
         }
         broken = []
