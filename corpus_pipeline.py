@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm import jobs, lines, mixing, packing, quality, simhash
-from tidemill.llm.common import stored, word_count
+from tidemill.llm.common import spare, stored, word_count
 from tidemill.sources.tables import read_table
 
 
@@ -36,17 +36,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows are told apart by a key of their own, so of rows that repeat an identifier one
     stays at most, and a row without identifier stays if its group has none with one.
     """
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = spare("_row", docs.columns)
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = simhash.near_duplicates(keyed.select(order.alias("_order"), "text"), "_order", shingle=3, most_bits=3)
-    first = groups.filter(F.col("_order._row") == F.col("component_id._row")).select("_order._row")
-    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
+    first = groups.filter(F.col("_order.row") == F.col("component_id.row")).select(F.col("_order.row").alias(row))
+    return keyed.join(first, row, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a mix of their sources takes them."""
-    mixed = mixing.mix(docs, F.array("source"), word_count(F.col("text")))
-    return mixed.filter("mixed.copies > 0").withColumn("mixed", F.explode(F.sequence(F.lit(1), F.col("mixed.copies")))).select(*docs.columns)
+    mixed = spare("mixed", docs.columns)
+    taken = mixing.mix(docs, F.array("source"), word_count(F.col("text")), column=mixed).filter(F.col(mixed)["copies"] > 0)
+    return taken.withColumn(mixed, F.explode(F.sequence(F.lit(1), F.col(mixed)["copies"]))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
