@@ -95,7 +95,7 @@ def _model(samples: tuple[Sample, ...]) -> _Model:
     """Automata as dense tables; built once in each Python worker."""
     counts = Counter(c for s in samples for c in s.text.lower() if c.isalpha())
     letters = sorted(counts, key=lambda c: (-counts[c], c))
-    symbol_of = np.zeros(0x110000, np.uint32)
+    symbol_of = np.zeros(0x110000, np.min_scalar_type(len(letters) + 2))  # the smaller, the faster to look up
     symbol_of[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
     for i, c in enumerate(letters):
         symbol_of[ord(c)] = i + 2
@@ -130,9 +130,9 @@ def _symbols(text: str, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.where(rare, 3, 1)
         found, kept = np.repeat(found, sizes), np.repeat(kept, sizes)
         at = (np.cumsum(sizes) - sizes)[rare]
-        number = found[at] - first
+        number = found[at].astype(np.int64) - first
         found[at], found[at + 1], found[at + 2] = first + number // _DIGIT**2, first + _DIGIT + number // _DIGIT % _DIGIT, first + _DIGIT + number % _DIGIT
-    return found.astype(np.uint8), kept
+    return found.astype(np.uint8, copy=False), kept
 
 
 def _parse(texts: list[str], model: _Model) -> tuple[np.ndarray, np.ndarray]:
