@@ -58,3 +58,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(source.readAllBytes()).decode()
     finally:
         source.close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file, or a folder with all it holds.  Callers pass only what they made themselves."""
+    fs, jpath = _resolve(spark, path)
+    fs.delete(jpath, True)

@@ -14,6 +14,8 @@ digit survives, numbers and booleans are turned into marked strings before the p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,17 +121,18 @@ def row_cells(element: Column) -> Column:
     return F.when(nested, F.transform_values(fields("variant"), lambda _, v: cell(v))).otherwise(fields("string"))
 
 
-def parse_envelopes(records: DataFrame, payload: Column | None = None) -> DataFrame:
+def parse_envelopes(records: DataFrame, payload: Column | None = None, more_fields: Sequence[str] = ()) -> DataFrame:
     """Add the parsed envelope to each record.
 
     Adds ``malformed`` (boolean), ``database``, ``table``, ``op`` (text, NULL
     when absent), ``n_rows`` and the internal columns ``_data``
-    (array<variant>) and ``_env`` (the envelope struct).  For malformed records
-    the names and ``n_rows`` are NULL.
+    (array<variant>) and ``_env`` (the envelope struct, with ``more_fields`` if
+    asked for).  For malformed records the names and ``n_rows`` are NULL.
     """
     payload = decode_payload() if payload is None else payload
+    fields = ENVELOPE_FIELDS[:-1] + "".join(f", {f}: variant" for f in more_fields) + ">"
     out = computed_once(records, {"_boxed": boxed_json(payload)})
-    out = computed_once(out, {"_env": only_document(F.col("_boxed"), ENVELOPE_FIELDS)}).drop("_boxed")
+    out = computed_once(out, {"_env": only_document(F.col("_boxed"), fields)}).drop("_boxed")
     data = F.col("_env.data")
     data_arr = F.call_function("try_variant_get", data, F.lit("$"), F.lit("array<variant>"))
     out = computed_once(out, {"_data_arr": data_arr})

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.envelope import MISSING, decode_payload, element_json, route_key, row_cells
+from tidemill.functions.envelope import MISSING, cell_text, decode_payload, element_json, route_key, row_cells, source_time
 from tidemill.functions.materialize import computed_once
 from tidemill.functions.names import name_status
 from tidemill.functions.typing import by_type_sql, converts_sql
@@ -181,3 +181,29 @@ def quarantine_rows(rows: DataFrame) -> DataFrame:
     if "status" in rows.columns:
         return set_aside(rows).select(*columns, "payload")
     return rows.where(F.col("action") == "quarantine").select(*columns, set_aside_text().alias("payload"))
+
+
+def changed_fields(parsed: DataFrame) -> DataFrame:
+    """One row per field that an update changed, with its text before and after.
+
+    ``parsed`` are envelopes read with their field ``old``, an array beside ``data`` that
+    holds the former values of the fields changed.  Updates of tables whose names are not
+    valid, and elements that lack a partner or are no objects, give no rows.
+    """
+    updates = parsed.where(~F.col("malformed") & (F.col("op") == "UPDATE") & (name_status(F.col("database"), F.col("table")) == "ok"))
+    old = F.call_function("try_variant_get", F.col("_env.old"), F.lit("$"), F.lit("array<variant>"))
+    rows = updates.select("topic", "partition", "offset", "database", "table", "_data", old.alias("_old"), source_time(F.col("_env.es")).alias("changed_at"))
+    pairs = F.transform("_data", lambda e, i: F.struct(i.cast("int").alias("pos"), e.alias("new"), F.get("_old", i).alias("old")))
+    rows = rows.where(F.col("_old").isNotNull()).select("topic", "partition", "offset", "database", "table", "changed_at", F.inline(pairs))
+    rows = computed_once(rows, {"_new": row_cells(F.col("new")), "_was": row_cells(F.col("old"))}).where(F.col("_new").isNotNull())
+    rows = rows.select("*", F.explode("_was").alias("field", "_before"))
+    return rows.select(
+        *LOCATION,
+        "database",
+        "table",
+        cell_text(F.col("_new")["id"]).alias("row_id"),
+        "field",
+        cell_text(F.col("_before")).alias("old_value"),
+        cell_text(F.col("_new")[F.col("field")]).alias("new_value"),
+        "changed_at",
+    )

@@ -231,3 +231,39 @@ def agrees(recorded: Column, found: Column) -> Column:
     ours = parse_offsets(found)
     same = F.forall(F.map_entries(parse_offsets(recorded)), lambda t: F.forall(F.map_entries(t["value"]), lambda p: F.coalesce(ours[t["key"]][p["key"]] == p["value"], F.lit(False))))
     return recorded.isNull() & found.isNull() | F.coalesce(same, F.lit(False))
+
+
+def group_positions(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where consumer groups stand, from their ``commits`` (``consumer_group``, ``commit_id``, ``end_offset``).
+
+    Returns each group's ``position`` per topic partition, which is what its latest commit
+    after its last reset says, and the topics that it has ever named.
+    """
+    reset = F.max(F.when(F.col("end_offset") == RESET, F.col("commit_id"))).alias("_reset")
+    named = commits.select("consumer_group", "commit_id", F.explode(parse_offsets(F.col("end_offset"))).alias("topic", "_p"))
+    ends = named.select("consumer_group", "commit_id", "topic", F.explode("_p").alias("_part", "position"))
+    valid = ends.join(commits.groupBy("consumer_group").agg(reset), "consumer_group").where(F.col("_reset").isNull() | (F.col("commit_id") > F.col("_reset")))
+    latest = valid.groupBy("consumer_group", "topic", F.col("_part").cast("int").alias("partition")).agg(F.max_by("position", "commit_id").alias("position"))
+    return latest, named.select("consumer_group", "topic").distinct()
+
+
+def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """What each consumer group has not read of the topics that it reads, and what was dropped before it could.
+
+    ``records`` are distinct positions with their ``timestamp``.  Each is counted once,
+    between two neighbouring positions of its partition; groups then add up these counts,
+    so the work does not grow with records times groups.
+    """
+    positions, topics = group_positions(commits)
+    at = ["topic", "partition"]
+    cuts = positions.groupBy(*at).agg(F.collect_set("position").alias("_cuts"))  # one number a group
+    passed = F.array_max(F.filter("_cuts", lambda c: c <= F.col("offset")))
+    spans = records.join(cuts, at, "left").groupBy(*at, passed.alias("_from"))
+    spans = spans.agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_oldest"), F.min("offset").alias("_first"))
+    own = spans.join(topics, "topic").join(positions, ["consumer_group", *at], "left")
+    ahead = F.col("position").isNull() | (F.col("_from") >= F.col("position"))
+    return own.groupBy("consumer_group", *at, "position").agg(
+        F.coalesce(F.sum(F.when(ahead, F.col("_n"))), F.lit(0)).alias("n_unread"),
+        F.min(F.when(ahead, F.col("_oldest"))).alias("oldest_unread"),
+        F.greatest(F.min("_first") - F.coalesce("position", F.min("_first")), F.lit(0)).alias("n_dropped"),
+    )

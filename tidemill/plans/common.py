@@ -19,6 +19,7 @@ FEED_TABLE = "change_messages"
 SPECS_TABLE = "table_specs"
 SNAPSHOT_TABLE = "member_snapshot"
 LEDGER_TABLE = "offset_log"
+COMMITS_TABLE = "group_commits"
 STAGED_TABLE = "staged_lines"
 MEMBER = "crm.member"
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions import envelope
 from tidemill.functions.envelope import MARK, cell, cell_kind, cell_text, decode_payload, source_time, variant_text, whole_number
 from tidemill.functions.names import name_status, target_table_name
-from tidemill.operators.changes import quarantine_rows
+from tidemill.operators.changes import changed_fields, quarantine_rows
 from tidemill.operators.reports import hour_of_epoch_millis
 from tidemill.plans.common import Feed
 from tidemill.session import new_run_dir
@@ -154,3 +155,8 @@ DECODED_PAYLOADS = """
 SELECT topic, "partition", "offset", decode(value) AS payload
 FROM change_messages
 """
+
+
+def field_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that updates at the source changed, with its values before and after."""
+    return changed_fields(envelope.parse_envelopes(Feed(spark, folder).records, more_fields=["old"]))

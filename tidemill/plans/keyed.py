@@ -140,10 +140,23 @@ def load_by_ledger_batches(feed: Feed, wh: Warehouse) -> None:
         list(pool.map(load, batches))
 
 
+def committed_versions(wh: Warehouse) -> DataFrame:
+    """Every readable version that a numbered batch committed, with its row count."""
+    versions = [wh.history(t).where("batch <> ''").select(F.lit(t).alias("target"), F.col("batch").cast("bigint").alias("batch_id"), "n_rows") for t in wh.targets()]
+    return reduce(DataFrame.unionByName, versions)
+
+
 def keyed_table_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every version that a batch committed of a keyed table, with its row count."""
-    feed = Feed(spark, folder)
     wh = Warehouse(spark, new_run_dir(spark, "versions"))
-    load_by_ledger_batches(feed, wh)
-    versions = [wh.history(t).where("batch <> ''").select(F.lit(t).alias("target"), F.col("batch").cast("bigint").alias("batch_id"), "n_rows") for t in wh.targets()]
-    return reduce(DataFrame.unionByName, versions)
+    load_by_ledger_batches(Feed(spark, folder), wh)
+    return committed_versions(wh)
+
+
+def remove_old_table_versions(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
+    """Load the keyed tables batch by batch, then delete all but the ``keep`` newest versions of each; what is left."""
+    wh = Warehouse(spark, new_run_dir(spark, "pruned"))
+    load_by_ledger_batches(Feed(spark, folder), wh)
+    for target in wh.targets():
+        wh.remove_old_versions(target, keep)
+    return committed_versions(wh)

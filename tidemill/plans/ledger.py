@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.envelope import parse_envelopes, whole_number
 from tidemill.operators import ledger
+from tidemill.operators.changes import dispatch_actions, loadable, with_status
 from tidemill.operators.keyed import TIE_BREAK, latest_per_key
 from tidemill.operators.merge import survivors
+from tidemill.operators.reports import exact_quantiles
 from tidemill.operators.targets import typed_rows
-from tidemill.plans.common import FEED_TABLE, LEDGER_TABLE, MEMBER, Feed
+from tidemill.plans.common import COMMITS_TABLE, FEED_TABLE, LEDGER_TABLE, MEMBER, Feed
 from tidemill.plans.ingest import landed, prepare
+from tidemill.plans.keyed import loaded_keyed_tables
 from tidemill.session import new_run_dir
+from tidemill.sinks.keyed import changed_keys
 from tidemill.sinks.warehouse import Warehouse
-from tidemill.sources.feed import FEED_SCHEMA, stream_feed
+from tidemill.sources.feed import FEED_SCHEMA, distinct_records, stream_feed
 from tidemill.streaming.ingest import drain_from_ledger
+from tidemill.streaming.loader import BatchLoader, StagedLoader, table_counts
+from tidemill.streaming.staging import load_staged_files
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +84,77 @@ def consumer_lag_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("topic", "partition", "log_end", "position", (F.col("log_end") - F.col("position")).alias("lag"))
 
 
+def lag_per_consumer_group(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group lies behind in every partition it reads, and how much was dropped before it was read."""
+    feed = Feed(spark, folder)
+    return ledger.group_lag(feed.distinct("timestamp"), feed.table(COMMITS_TABLE))
+
+
+def in_two_sittings(feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The raw records before the ledger's positions, and the rest."""
+    at = ledger.current_position(feed.table(LEDGER_TABLE)).select("topic", "partition", "position")
+    raw = feed.raw.join(at, ["topic", "partition"], "left")
+    first = F.col("position").isNotNull() & (F.col("offset") < F.col("position"))
+    return raw.where(first).drop("position"), raw.where(~first).drop("position")
+
+
+def roll_back_last_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed in two batches, undo the second one and load it again; row counts after each of these."""
+    feed, wh, loader, _ = prepare(spark, folder, "roll-back")
+    first, second = in_two_sittings(feed)
+    loader(first, 0)
+    loader(second, 1)
+    loader.undo(1)
+    undone = table_counts(wh).withColumnRenamed("n_rows", "n_undone")
+    loader(second, 1)
+    both = undone.join(table_counts(wh).withColumnRenamed("n_rows", "n_redone"), "target", "full")
+    return both.select("target", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_undone", "n_redone")])
+
+
+def keys_changed_by_last_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the keyed tables in two batches; the keys whose rows the second one really changed."""
+    feed = Feed(spark, folder)
+    wh = Warehouse(spark, new_run_dir(spark, "changed"))
+    current = lambda: {t: wh.current_version(wh.table_path(t)) for t in wh.targets()}
+    versions = []
+    for records in in_two_sittings(feed):
+        loaded_keyed_tables(Feed(spark, feed.folder, records=distinct_records(records), specs=feed.specs), wh)
+        versions.append(current())
+    before, after = versions
+    changed = [changed_keys(wh, feed.specs[t], before.get(t), v).select(F.lit(t).alias("target"), "*") for t, v in after.items()]
+    return reduce(DataFrame.unionByName, changed)
+
+
+def load_delay_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """How long changes waited from their commit at the source until the ledger recorded
+    their batch, in milliseconds, per batch and target."""
+    feed = Feed(spark, folder)
+    log = feed.table(LEDGER_TABLE)
+    batched = ledger.assign_batches(feed.records, ledger.batch_ranges(log)).where(F.col("batch").isNotNull())
+    parsed = parse_envelopes(batched).withColumn("committed", whole_number(F.col("_env.es")))
+    rows = loadable(with_status(dispatch_actions(parsed, feed.specs), feed.specs)).select(F.col("batch").alias("ledger_id"), "target", "committed")
+    written = log.select("ledger_id", F.floor(F.unix_micros("written_at") / F.lit(1000)).alias("written"))
+    delays = rows.join(written, "ledger_id").select("ledger_id", "target", F.try_subtract("written", "committed").alias("delay"))
+    found = exact_quantiles(delays.where(F.col("delay").isNotNull()), ["ledger_id", "target"], "delay", {"median_ms": 50, "p95_ms": 95})
+    return found.withColumnRenamed("max", "max_ms")
+
+
+def take_over(feed: Feed, wh: Warehouse, staged: str, run: str) -> DataFrame:
+    """Load the text files under ``staged``, then all records that the ledger has not consumed,
+    and record those in the ledger.  Row counts after each of the two.
+
+    ``run`` is a folder for checkpoints: called again with it, this finds nothing to load.
+    """
+    if wh.current_version(wh.positions_path) is None:
+        _open_ledger(wh, feed.table(LEDGER_TABLE))
+    load_staged_files(feed.spark, staged, f"{run}/staged", StagedLoader(wh, feed.specs))
+    backlog = table_counts(wh).withColumnRenamed("n_rows", "n_staged")
+    start = wh.current_version(wh.positions_path)
+    drain_from_ledger(stream_feed(feed.spark, f"{feed.folder}/{FEED_TABLE}.parquet"), BatchLoader(wh, feed.specs), f"{run}/feed-{start}")
+    both = table_counts(wh).join(backlog, "target", "left")
+    return both.select("target", F.coalesce("n_staged", F.lit(0)).alias("n_staged"), "n_rows")
+
+
 def replay_offset_range(spark: SparkSession, folder: str, ledger_id: int | None = None) -> DataFrame:
     """Exactly the records of one recorded batch, by its start and end
     offsets; by default the latest row holding both as JSON."""

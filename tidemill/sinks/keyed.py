@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.changes import LOCATION, loadable, with_status
+from tidemill.operators.keyed import json_key
 from tidemill.operators.staged import dispatch_staged
 from tidemill.operators.targets import load_target, target_changes
 from tidemill.sinks.warehouse import Warehouse, month_of
 from tidemill.sources.specs import TableSpec
 
 PART_COLUMN = "part_month"
+#: Row counts beside a target's own columns; no declared column has a blank in its name.
+ROWS = "row counts"
 
 
 def with_partition(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, str | None]:
@@ -25,7 +28,7 @@ def seed(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Start a keyed target from existing rows (version 0), unless it has a committed version."""
     path = warehouse.table_path(spec.target)
     if not warehouse.versions(path):
-        warehouse.write_version(path, rows, 0, keys=spec.key_columns)
+        warehouse.write_version(path, rows, warehouse.next_version(path), keys=spec.key_columns)
 
 
 def widened(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -47,7 +50,7 @@ def upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, batch: str
     if current is not None:
         buckets = warehouse.buckets_of(path, changes, spec.key_columns)
         stored = widened(warehouse.read_version(path, current, buckets), spec)
-    warehouse.write_version(path, load_target(changes, spec, stored), 0 if current is None else current + 1, batch, spec.key_columns, buckets)
+    warehouse.write_version(path, load_target(changes, spec, stored), warehouse.next_version(path), batch, spec.key_columns, buckets)
 
 
 def release_quarantined(warehouse: Warehouse, spec: TableSpec, reason: str) -> None:
@@ -76,3 +79,21 @@ def release_quarantined(warehouse: Warehouse, spec: TableSpec, reason: str) -> N
     wh.append(path, fit, done + 1)
     if not wh.read_appended(path).where(F.col("release") == done + 1).isEmpty():
         load(done + 1)
+
+
+def changed_keys(warehouse: Warehouse, spec: TableSpec, before: int | None, after: int) -> DataFrame:
+    """Keys whose rows differ between two versions of a keyed target, with their row counts in each.
+
+    Only buckets that were written in between are read.  Rows are compared with all their
+    columns and as often as they occur; keys that hold a NULL are left out.
+    """
+    path, keys = warehouse.table_path(spec.target), list(spec.key_columns)
+    places = [warehouse.manifest(path, v)["at"] if v is not None else {} for v in (before, after)]
+    buckets = [int(b) for b in {**places[0], **places[1]} if places[0].get(b) != places[1].get(b)]
+    side = lambda v, *n: widened(warehouse.read_version(path, v, buckets), spec).select(*spec.columns, F.struct(F.lit(n[0]).alias("before"), F.lit(n[1]).alias("after")).alias(ROWS))
+    both = side(after, 0, 1) if before is None else side(before, 1, 0).unionByName(side(after, 0, 1))
+    counts = lambda: [F.sum(f"`{ROWS}`.{n}").alias(n) for n in ("before", "after")]
+    rows = both.dropna(subset=keys).groupBy(*spec.columns).agg(F.struct(*counts()).alias(ROWS))
+    differ = F.bool_or(F.col(f"`{ROWS}`.before") != F.col(f"`{ROWS}`.after"))
+    per_key = rows.groupBy(F.struct(*keys).alias("key")).agg(*counts(), differ.alias("differ")).where("differ")
+    return per_key.select(json_key([F.col(f"key.{k}") for k in keys]).alias("row_key"), F.col("before").alias("n_before"), F.col("after").alias("n_after"))

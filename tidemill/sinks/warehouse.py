@@ -15,6 +15,9 @@ Layout under ``root``: ``<prefix><db>.db/<table>`` per target, plus
 
 A batch is named by the run it belongs to and its number there.  Every stream
 checkpoint is a run of its own, so several of them can load one warehouse.
+
+The last batch can be undone: one file in ``undone`` names it, and from then on no
+reader sees what it wrote to any table.  Loaded again, it gets a new name.
 """
 
 from __future__ import annotations
@@ -57,6 +60,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.buckets = buckets
+        self._made: set[str] = set()  # folders that this object created; only they are ever deleted
 
     # -- naming -----------------------------------------------------------
     def table_name(self, target: str) -> str:
@@ -97,9 +101,38 @@ class Warehouse:
         return f"{self.root}/positions"
 
     def targets(self) -> list[str]:
-        """Every target written so far, from the warehouse's folders."""
+        """Every target written so far, from the warehouse's folders, but those that only undone batches wrote."""
         databases = [d for d in fs.list_dir_names(self.spark, self.root) if d.startswith(self.prefix) and d.endswith(".db")]
-        return [f"{d[len(self.prefix) : -3]}.{t}" for d in databases for t in fs.list_dir_names(self.spark, f"{self.root}/{d}")]
+        found = [f"{d[len(self.prefix) : -3]}.{t}" for d in databases for t in fs.list_dir_names(self.spark, f"{self.root}/{d}")]
+        return [t for t in found if self.is_written(self.table_path(t))] if self.undone() else found
+
+    def is_written(self, path: str) -> bool:
+        return bool(self.versions(path)) if self.is_keyed(path) else self.has_appended(path)
+
+    # -- undoing a batch --------------------------------------------------
+    def undone(self) -> set[str]:
+        """Names of the batches that were undone."""
+        return {n for n in fs.list_file_names(self.spark, f"{self.root}/undone") if not n.endswith((".draft", ".crc"))}
+
+    def undo(self, batch: str) -> None:
+        """Take ``batch`` back from all tables, the quarantine and the ledger.
+
+        They change together, since a single file says so.  Keyed tables return to the
+        version before, so no later batch may have been loaded into them.
+        """
+        for target in self.targets():
+            commits = list(self.commits(self.table_path(target)).values())
+            if batch in commits[:-1]:
+                raise ValueError(f"{target} has later batches than {batch}; undo those first")
+        fs.write_text(self.spark, f"{self.root}/undone/{batch}", "")
+
+    def attempt(self, batch: str) -> str:
+        """The name under which ``batch`` is to be loaded: its own, or a new one after each undo."""
+        undone, name, n = self.undone(), batch, 0
+        while name in undone:
+            n += 1
+            name = f"{batch}.{n}"
+        return name
 
     # -- append-only tables ---------------------------------------------------
     def append(self, path: str, df: DataFrame, batch: int | str, partition_by: str | None = None) -> None:
@@ -116,7 +149,16 @@ class Warehouse:
 
     def has_appended(self, path: str) -> bool:
         """Whether any batch brought rows; one without rows leaves an empty folder."""
-        return any("=" in name for name in fs.list_dir_names(self.spark, path))
+        undone = self.undone()
+        return bool(self.batch_folders(path, undone)) if undone else any("=" in name for name in fs.list_dir_names(self.spark, path))
+
+    def batch_folders(self, path: str, but: Iterable[str] = ()) -> list[str]:
+        """The folder of every batch (and declared partition) in an append-only table, without the batches ``but``."""
+        inner = [n for n in fs.list_dir_names(self.spark, path) if "=" in n]
+        skipped = {f"{BATCH_COLUMN}=batch-{b}" for b in but}
+        if all(n.startswith(f"{BATCH_COLUMN}=") for n in inner):
+            return [f"{path}/{n}" for n in inner if n not in skipped]
+        return [folder for n in inner for folder in self.batch_folders(f"{path}/{n}", but)]
 
     def read_appended(self, path: str, schema: T.StructType | None = None, but: str | None = None) -> DataFrame:
         """All appended rows, without those of batch ``but``, whose files may be written anew meanwhile."""
@@ -124,12 +166,18 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(path)
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.option("mergeSchema", "true").parquet(path)
+        undone = self.undone()
+        folders = self.batch_folders(path, undone) if undone else [path]
+        rows = self.spark.read.option("mergeSchema", "true").option("basePath", path).parquet(*folders)
         return (rows if but is None else rows.where(F.col(f"`{BATCH_COLUMN}`") != f"batch-{but}")).drop(BATCH_COLUMN)
 
     # -- keyed, versioned tables ---------------------------------------------
     def commits(self, path: str) -> dict[int, str]:
-        """Batches by the version that each committed, oldest first."""
+        """Batches by the version that each committed, oldest first, without undone ones."""
+        undone = self.undone()
+        return {version: batch for version, batch in self._all_commits(path).items() if batch not in undone}
+
+    def _all_commits(self, path: str) -> dict[int, str]:
         names = [n.partition("-") for n in fs.list_file_names(self.spark, f"{path}/_commits") if not n.endswith((".draft", ".crc"))]
         return {int(version): batch for version, _, batch in sorted(names)}
 
@@ -147,9 +195,16 @@ class Warehouse:
     def current_version(self, path: str) -> int | None:
         return max(self.versions(path), default=None)
 
+    def next_version(self, path: str) -> int:
+        """The number for a new version; that of an undone one is not used again."""
+        return max(self._all_commits(path), default=-1) + 1
+
     def manifest(self, path: str, version: int) -> dict:
         """``buckets`` (how many), ``schema``, and ``at``: the version that wrote each bucket with rows."""
-        return json.loads(fs.read_text(self.spark, f"{path}/_commits/{version:09d}-{self.commits(path)[version]}"))
+        return self._manifest(path, version, self.commits(path)[version])
+
+    def _manifest(self, path: str, version: int, batch: str) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{path}/_commits/{version:09d}-{batch}"))
 
     def bucket_paths(self, path: str, version: int, buckets: Iterable[int] | None = None) -> list[str]:
         at = self.manifest(path, version)["at"]
@@ -183,6 +238,8 @@ class Warehouse:
         rows = df.withColumn(BUCKET_COLUMN, key_bucket(keys, n))
         if keys:
             rows = rows.hint("rebalance", F.col(BUCKET_COLUMN))  # files of a good size, however large a bucket is
+        if not fs.exists(self.spark, self.version_path(path, version)):
+            self._made.add(self.version_path(path, version))
         rows.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.version_path(path, version))
         written = [name.partition("=")[2] for name in fs.list_dir_names(self.spark, self.version_path(path, version)) if "=" in name]
         at = {b: v for b, v in before["at"].items() if int(b) not in set(buckets or ())} | dict.fromkeys(written, version)
@@ -206,6 +263,38 @@ class Warehouse:
         found = [(v, batch, sum(counts.get(place, 0) for place in manifests[v].items())) for v, batch in commits.items()]
         return self.spark.createDataFrame(found, "version bigint, batch string, n_rows bigint")
 
+    def remove_old_versions(self, target: str, keep: int = 3) -> list[int]:
+        """Delete all but the ``keep`` newest versions of a keyed target, with every stored bucket that none of those needs.
+
+        Returns the versions removed.  Only versions that this object wrote are deleted, so
+        one that loads for a long time cleans up after itself and leaves other writers'
+        data alone.  Commits go first: a removal that is cut off leaves no version half
+        readable, and the next one deletes the buckets left over.  Readers of removed
+        versions fail, so let ``keep`` cover the batches that a long query may span.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be removed")
+        path = self.table_path(target)
+        everything, kept = self._all_commits(path), self.versions(path)[-keep:]
+        removed = [v for v in everything if v not in kept and self.version_path(path, v) in self._made]
+        for v in removed:
+            fs.delete(self.spark, f"{path}/_commits/{v:09d}-{everything[v]}")
+        left = self._all_commits(path)
+        needed = {(b, v) for w in left for b, v in self._manifest(path, w, left[w])["at"].items()}
+        for v in range(max(everything, default=-1) + 1):  # later folders are being written
+            folder = self.version_path(path, v)
+            if folder not in self._made:
+                continue
+            buckets = [n for n in fs.list_dir_names(self.spark, folder) if "=" in n]
+            unused = [n for n in buckets if (n.partition("=")[2], v) not in needed]
+            if v not in left and len(unused) == len(buckets):
+                fs.delete(self.spark, folder)
+                self._made.discard(folder)
+                continue
+            for n in unused:
+                fs.delete(self.spark, f"{folder}/{n}")
+        return removed
+
     # -- any table --------------------------------------------------------
     def is_keyed(self, path: str) -> bool:
         return "_commits" in fs.list_dir_names(self.spark, path)
@@ -256,4 +345,14 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {by} LOCATION '{path}'")
         if parts:
             self.spark.catalog.recoverPartitions(name)
+            self._forget_undone(name)
         return name
+
+    def _forget_undone(self, name: str) -> None:
+        """Take the partitions of undone batches out of a catalog table; their files stay."""
+        undone = {f"batch-{b}" for b in self.undone()}
+        for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect() if undone else []:
+            values = dict(p.split("=", 1) for p in r.partition.split("/"))
+            if values[BATCH_COLUMN] in undone:
+                text = lambda v: "null" if v in ("null", "__HIVE_DEFAULT_PARTITION__") else f"'{v}'"
+                self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({', '.join(f'`{c}` = {text(v)}' for c, v in values.items())})")
