@@ -221,3 +221,56 @@ def test_removal_keeps_shared_buckets_and_other_writers_data(spark, shop):
     assert {r.target: r.n_rows for r in table_counts(wh).collect()}["shop.item"] == 44
     with pytest.raises(ValueError):
         wh.remove_old_versions("shop.item", 0)
+
+
+def names_member(c, erased):
+    """Whether a change that was set aside names an erased member."""
+    e = c["elem"]
+    whole = lambda v: v is not None and brute.kind(v) in ("string", "number") and brute.convert(v, "BIGINT")[1] in erased
+    return isinstance(e, dict) and (whole(e.get("member_id")) or (c["db"], c["tbl"]) == ("crm", "member") and whole(e.get("id")))
+
+
+@pytest.mark.parametrize("where", [SMALL, ODD])
+def test_erased_members(spark, where):
+    specs, last = brute.specs(where), {}
+    schema = specs["crm.member"]["schema"]
+    for c in brute.changes(where):
+        if (c["db"], c["tbl"]) == ("crm", "member") and c["op"] in ("INSERT", "UPDATE", "DELETE") and isinstance(c["elem"], dict):
+            if set(c["elem"]) <= {n for n, _ in schema} and not any(brute.convert(c["elem"].get(n), t)[0] for n, t in schema):
+                row = brute.typed(c, specs["crm.member"])
+                order = row[-1] is not None, row[-1] or datetime.min, c["loc"][2], c["loc"][3], c["loc"][1], c["loc"][0]
+                last[row[0]] = max(last.get(row[0], (order, "")), (order, c["op"]))
+    erased = {i for i, (_, op) in last.items() if op == "DELETE" and i is not None}
+    want = {}
+    for target in {c["target"] for c in brute.changes(where) if c["target"] and c["status"] == "ok"}:
+        if target in specs:
+            names = [n for n, _ in specs[target]["schema"]]
+            rows = [dict(zip(names, r)) for r in brute.table_after_feed(where, target, snapshot(where, target)).elements()]
+        else:
+            rows = [c["elem"] for c in brute.changes(where) if c["target"] == target]
+        column = "id" if target == "crm.member" else "member_id"
+        n = sum(brute.convert(brute.text_of(r.get(column)), "BIGINT")[1] in erased for r in rows if column in r)
+        want[target] = n, len(rows) - n
+    aside = [c for c in brute.changes(where) if c["action"] == "quarantine" or c["status"] != "ok"]
+    n = sum(names_member(c, erased) for c in aside)
+    want["quarantine"] = n, len(aside) - n
+    assert erased and {r.target: (r.n_erased, r.n_rows) for r in ingest.erase_deleted_members(spark, where).collect()} == want
+
+
+def test_nothing_of_an_erased_member_is_left(spark, shop):
+    """Made-up members 1 and 2: the first is erased, also from batches that held nothing else."""
+    specs = {"crm.member": spec("crm.member", "id BIGINT, name STRING, at TIMESTAMP_NTZ", ["id"], "at")}
+    wh = Warehouse(spark, new_run_dir(spark, "erase"))
+    loader = BatchLoader(wh, specs)
+    member = lambda i, name, minute: {"id": i, "name": name, "at": f"2026-01-01 00:{minute:02}:00"}
+    loader(feed(spark, [envelope("crm", "member", "INSERT", [member(1, "one", 0), member(2, "two", 0)]), envelope("crm", "note", "INSERT", [{"member_id": "1"}])]), 0)
+    loader(feed(spark, [envelope("crm", "member", "UPDATE", [member(1, "uno", 1), {"id": 1, "odd": 0}]), envelope("crm", "note", "INSERT", [{"member_id": 2}, {"member_id": 1}, {"member_id": "x"}])], start=10), 1)
+    for _ in range(2):
+        ingest.erase_members(wh, specs, spark.createDataFrame([(1,)], "id bigint"))
+        assert [r.name for r in wh.read("crm.member").collect()] == ["two"] and len(wh.versions(wh.table_path("crm.member"))) == 1
+        assert sorted(r.member_id for r in wh.read("crm.note").collect()) == ["2", "x"]
+        assert wh.read_appended(wh.quarantine_path).count() == 0
+    files = spark.read.option("recursiveFileLookup", "true").parquet(wh.table_path("crm.member"))
+    assert {r.name for r in files.collect()} == {"two"}
+    with pytest.raises(ValueError, match="no longer has"):
+        loader.undo(1)

@@ -103,15 +103,20 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "target string, n_rows bigint, n_replaced bigint, n_winners bigint")
 
 
+def deleted_keys(feed: Feed, targets: list[str]) -> DataFrame:
+    """Keys whose last change at the source is a delete: ``target``, ``row_key`` and ``deleted_version``."""
+    changes = loadable(with_status(with_deletes(feed.dispatched), feed.specs)).where(F.col("target").isin(targets))
+    keyed = with_key_and_version(changes, feed.specs).where(~F.col("_key_has_null"))
+    last = latest_per_key(keyed, ["target", "row_key"], "version", ["version", "action"], None)
+    return last.where(F.col("action") == "delete").select("target", "row_key", F.col("version").alias("deleted_version"))
+
+
 def warehouse_rows_deleted_at_source(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that a loaded table holds although their last change at the source is a delete."""
     feed = Feed(spark, folder)
     wh = Warehouse(spark, new_run_dir(spark, "deleted"))
     targets = list(loaded_keyed_tables(feed, wh))
-    changes = loadable(with_status(with_deletes(feed.dispatched), feed.specs)).where(F.col("target").isin(targets))
-    keyed = with_key_and_version(changes, feed.specs).where(~F.col("_key_has_null"))
-    last = latest_per_key(keyed, ["target", "row_key"], "version", ["version", "action"], None)
-    gone = stored(last.where(F.col("action") == "delete").select("target", "row_key", F.col("version").alias("deleted_version")), "deleted")
+    gone = stored(deleted_keys(feed, targets), "deleted")
     held = [wh.read(t).select(F.lit(t).alias("target"), json_key([F.col(k) for k in feed.specs[t].key_columns]).alias("row_key")) for t in targets]
     rows = reduce(DataFrame.unionByName, held).join(gone, ["target", "row_key"])
     return rows.groupBy("target", "row_key", "deleted_version").agg(F.count("*").alias("n_rows"))

@@ -118,12 +118,15 @@ class Warehouse:
         """Take ``batch`` back from all tables, the quarantine and the ledger.
 
         They change together, since a single file says so.  Keyed tables return to the
-        version before, so no later batch may have been loaded into them.
+        version before, so that must still exist, and no later batch may have been loaded into them.
         """
         for target in self.targets():
-            commits = list(self.commits(self.table_path(target)).values())
-            if batch in commits[:-1]:
+            path = self.table_path(target)
+            commits = self.commits(path)
+            if batch in list(commits.values())[:-1]:
                 raise ValueError(f"{target} has later batches than {batch}; undo those first")
+            if batch in commits.values() and self.manifest(path, max(commits)).get("after") not in (None, *commits):
+                raise ValueError(f"{target} no longer has the version before {batch}")
         fs.write_text(self.spark, f"{self.root}/undone/{batch}", "")
 
     def attempt(self, batch: str) -> str:
@@ -200,7 +203,8 @@ class Warehouse:
         return max(self._all_commits(path), default=-1) + 1
 
     def manifest(self, path: str, version: int) -> dict:
-        """``buckets`` (how many), ``schema``, and ``at``: the version that wrote each bucket with rows."""
+        """``buckets`` (how many), ``schema``, ``after`` (the version before, if any), and ``at``:
+        the version that wrote each bucket with rows."""
         return self._manifest(path, version, self.commits(path)[version])
 
     def _manifest(self, path: str, version: int, batch: str) -> dict:
@@ -243,7 +247,7 @@ class Warehouse:
         rows.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.version_path(path, version))
         written = [name.partition("=")[2] for name in fs.list_dir_names(self.spark, self.version_path(path, version)) if "=" in name]
         at = {b: v for b, v in before["at"].items() if int(b) not in set(buckets or ())} | dict.fromkeys(written, version)
-        manifest = {"buckets": n, "schema": df.schema.jsonValue(), "at": at}
+        manifest = {"buckets": n, "schema": df.schema.jsonValue(), "after": current, "at": at}
         fs.write_text(self.spark, f"{path}/_commits/{version:09d}-{batch}", json.dumps(manifest))
 
     def history(self, target: str) -> DataFrame:
@@ -309,7 +313,8 @@ class Warehouse:
             return self.read_version(path, v)
         return self.read_appended(path)
 
-    def _partition_columns(self, path: str) -> list[str]:
+    def partition_columns(self, path: str) -> list[str]:
+        """What an append-only table is divided by, outermost first."""
         columns = []
         while inner := [n for n in fs.list_dir_names(self.spark, path) if "=" in n]:
             columns.append(inner[0].partition("=")[0])
@@ -339,7 +344,7 @@ class Warehouse:
             source = f"SELECT {columns} FROM parquet.`{path}/{{{','.join(f[len(path) + 1 :] for f in files)}}}`" if files else f"SELECT {none} WHERE false"
             self.spark.sql(f"CREATE VIEW {name} COMMENT '{VIEW_COMMENT}' AS {source}")
             return name
-        parts = self._partition_columns(path)
+        parts = self.partition_columns(path)
         columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name not in parts] + [f"`{p}` string" for p in parts]
         by = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
         self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {by} LOCATION '{path}'")
