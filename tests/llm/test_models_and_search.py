@@ -221,3 +221,19 @@ def test_urls_and_link_graph(spark):
     assert got[10] == ("notbad.org", "/", None, "allow")
     assert hosts.judge_urls(table, RULES).count() == len(pages)
     assert hosts.judge_urls(table.limit(0), RULES).count() == 0
+
+
+def test_trust_and_distrust_solve_their_equations(spark):
+    """A host's score is its own plus the shares that neighbours pass on; such equations can be solved exactly."""
+    rng = np.random.default_rng(3)
+    names = [f"h{i}" for i in range(12)]
+    links = np.triu(rng.random((12, 12)) < 0.3, 1) | np.tril(rng.random((12, 12)) < 0.2, -1)
+    own = {"trust": np.where(np.arange(12) < 3, 1.0, 0.0), "distrust": np.where(np.arange(12) > 8, 0.5, 0.0)}
+    seeds = [(k, n, float(x)) for k, scores in own.items() for n, x in zip(names, scores) if x]
+    edges = [(names[a], names[b]) for a, b in zip(*links.nonzero())]
+    got = hosts.spread(spark.createDataFrame(seeds, "kind string, host string, score double"), spark.createDataFrame(edges, "a string, b string"), damping=0.3, tolerance=1e-7)
+    got = {(r.kind, r.host): r.score for r in got.collect()}
+    for kind, graph in (("trust", links), ("distrust", links.T)):
+        passed = 0.3 * graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)
+        want = np.linalg.solve(np.eye(12) - passed.T, own[kind])
+        assert np.allclose([got.get((kind, n), 0.0) for n in names], want, atol=1e-6)

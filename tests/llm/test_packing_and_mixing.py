@@ -4,6 +4,7 @@ import os
 import random
 import struct
 from collections import Counter, defaultdict
+from itertools import product
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -85,6 +86,21 @@ def test_flow_prefers_fresh_text():
     assert mixing.route({("a",): 10}, {"a": 15}, 2) == {("a",): 15}
 
 
+def test_flow_is_the_cheapest_of_all():
+    """Every way to divide a few words among two sources is tried."""
+    rng = random.Random(5)
+    for _ in range(60):
+        capacity = {("a",): rng.randint(0, 3), ("b",): rng.randint(0, 3), ("a", "b"): rng.randint(0, 3)}
+        quota, copies = {"a": rng.randint(0, 7), "b": rng.randint(0, 7)}, 2
+        cost = lambda taken: sum(max(0, n - capacity[s]) for s, n in taken.items())  # of second copies
+        best = (0, 0)
+        for a, b, to_a, to_b in product(*[range(copies * capacity[s] + 1) for s in (("a",), ("b",), ("a", "b"), ("a", "b"))]):
+            if a + to_a <= quota["a"] and b + to_b <= quota["b"] and to_a + to_b <= copies * capacity["a", "b"]:
+                best = min(best, (-(a + b + to_a + to_b), cost({("a",): a, ("b",): b, ("a", "b"): to_a + to_b})))
+        taken = mixing.route(capacity, quota, copies)
+        assert (-sum(taken.values()), cost(taken)) == best and all(0 <= n <= copies * capacity[s] for s, n in taken.items())
+
+
 def test_mix_meets_its_targets(odd, empty, documents):
     mix = lambda docs: mixing.mix(docs, F.array("source"), word_count(F.col("text")))
     for docs in (odd, documents):
