@@ -257,7 +257,7 @@ def test_erased_members(spark, where):
     assert erased and {r.target: (r.n_erased, r.n_rows) for r in ingest.erase_deleted_members(spark, where).collect()} == want
 
 
-def test_nothing_of_an_erased_member_is_left(spark, shop):
+def test_nothing_of_an_erased_member_is_left(spark):
     """Made-up members 1 and 2: the first is erased, also from batches that held nothing else."""
     specs = {"crm.member": spec("crm.member", "id BIGINT, name STRING, at TIMESTAMP_NTZ", ["id"], "at")}
     wh = Warehouse(spark, new_run_dir(spark, "erase"))

@@ -12,6 +12,7 @@ from tidemill.sinks.warehouse import Warehouse
 
 #: What a row is erased by, beside its own columns; no declared column has a blank in its name.
 ERASED = "erased by"
+#: The folder of a row's batch, likewise.
 PLACE = "stored in"
 
 
@@ -20,7 +21,7 @@ def _split(rows: DataFrame, held: Sequence[Column], ids: DataFrame, how: str) ->
     by = ids.select(F.col(ids.columns[0]).alias(ERASED))
     out = rows
     if how == "left_anti":
-        for i, value in enumerate(held):
+        for value in held:
             out = out.withColumn(ERASED, value).join(by, ERASED, how).drop(ERASED)
         return out
     values = F.array_distinct(F.array(*held))  # a row is in the result once for each value that matches
