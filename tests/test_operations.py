@@ -11,8 +11,10 @@ import pytest
 from feeds import envelope, feed, folder, spec
 from tidemill import fs
 from tidemill.operators.reports import exact_quantiles
+from tidemill.operators.targets import CHANGE
 from tidemill.plans import envelopes, ingest, keyed, ledger
 from tidemill.session import new_run_dir
+from tidemill.sinks.keyed import seed, upsert, upsert_batches
 from tidemill.sinks.warehouse import BUCKET_COLUMN, Warehouse
 from tidemill.streaming.loader import BatchLoader, table_counts
 
@@ -204,6 +206,35 @@ def test_old_versions_are_removed(spark):
         assert {tuple(r) for r in keyed.remove_old_table_versions(spark, SMALL, keep).collect()} == {v for own in newest.values() for v in own[:keep]}
 
 
+def test_batches_applied_together_give_the_versions_of_single_ones(spark, shop):
+    """A made-up table with repeated and NULL keys; every version is compared."""
+    at = lambda minute: datetime(2026, 1, 1, 0, minute)
+    item_spec, together, single = shop["shop.item"], *[Warehouse(spark, new_run_dir(spark, "versions")) for _ in range(2)]
+    path = together.table_path("shop.item")
+    change = "struct<action:string,offset:bigint,pos:int,partition:int,topic:string,number:bigint>"
+    rows = [((action, i, 0, 0, "t", n), key, f"{action}-{i}", at(minute)) for i, (n, action, key, minute) in enumerate([
+        (0, "append", 1, 0), (0, "append", 1, 0), (0, "upsert", 2, 1), (0, "append", None, 0), (2, "upsert", 1, 1), (2, "append", 1, 9), (2, "upsert", None, 1),
+        (3, "append", 1, 0), (3, "append", 3, 0), (5, "upsert", 1, 5), (5, "upsert", 1, 3), (5, "upsert", None, 1), (6, "append", 2, 0), (8, "upsert", 2, 0), (8, "upsert", 3, 0),
+    ])]
+    changes = spark.createDataFrame(rows, f"`{CHANGE}` {change}, id bigint, name string, at timestamp_ntz")
+    start = spark.createDataFrame([(1, "old", at(0)), (4, "old", at(0)), (None, "old", at(0))], "id bigint, name string, at timestamp_ntz")
+    for wh in (together, single):
+        seed(wh, item_spec, start)
+    for _ in range(2):  # the second time, all batches are there already
+        upsert_batches(together, item_spec, changes)
+    for n in (0, 2, 3, 5, 6, 8):
+        upsert(single, item_spec, changes.where(f"`{CHANGE}`.number = {n}"), str(n))
+
+    def versions(wh):
+        found = {batch: Counter(tuple(r) for r in wh.read_version(path_of(wh), v).collect()) for v, batch in wh.commits(path_of(wh)).items()}
+        assert {r.batch: r.n_rows for r in wh.history("shop.item").collect()} == {batch: rows.total() for batch, rows in found.items()}
+        return found
+
+    path_of = lambda wh: wh.table_path("shop.item")
+    want = versions(single)
+    assert list(want) == ["", "0", "2", "3", "5", "6", "8"] and versions(together) == want
+
+
 def test_removal_keeps_shared_buckets_and_other_writers_data(spark, shop):
     root = new_run_dir(spark, "prune")
     wh, path = Warehouse(spark, root, buckets=4), f"{root}/ods_shop.db/item"

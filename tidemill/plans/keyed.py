@@ -13,11 +13,11 @@ from pyspark.sql.window import Window
 from tidemill.functions.envelope import cell_text
 from tidemill.operators import ledger
 from tidemill.operators.changes import loadable, with_deletes, with_status
-from tidemill.operators.keyed import any_per_key, json_key, latest_per_key, version_ties, with_key_and_version
+from tidemill.operators.keyed import TIE_BREAK, any_per_key, json_key, latest_per_key, version_ties, with_key_and_version
 from tidemill.operators.targets import CHANGE, target_changes, winners
 from tidemill.plans.common import LEDGER_TABLE, MEMBER, Feed
 from tidemill.session import new_run_dir, stored
-from tidemill.sinks.keyed import seed, upsert
+from tidemill.sinks.keyed import seed, upsert, upsert_batches
 from tidemill.sinks.warehouse import Warehouse
 
 LOCATION = ["topic", "partition", "offset", "pos"]
@@ -123,8 +123,8 @@ def warehouse_rows_deleted_at_source(spark: SparkSession, folder: str) -> DataFr
 
 
 def load_by_ledger_batches(feed: Feed, wh: Warehouse) -> None:
-    """Apply the feed to every target with keys and a version, one batch after another as
-    the ledger cut them.  The batch numbers, from 0, name the versions."""
+    """Apply the feed to every target with keys and a version, batch by batch as the ledger
+    cut them.  The batch numbers, from 0, name the versions."""
     cuts = ledger.batch_ranges(feed.table(LEDGER_TABLE))
     records = stored(ledger.assign_batches(feed.records, cuts).withColumn("batch", F.coalesce("batch", F.lit(2**62))), "records")
     numbered = records.select("batch").distinct().withColumn("number", F.row_number().over(Window.orderBy("batch")) - 1)  # one row a batch
@@ -133,16 +133,8 @@ def load_by_ledger_batches(feed: Feed, wh: Warehouse) -> None:
     keyed = {t: s for t, s in feed.specs.items() if s.upsertable}
     if MEMBER in keyed:
         seed(wh, keyed[MEMBER], feed.snapshot)
-    batches: dict[str, list[int]] = {}
-    for r in rows.where(F.col("target").isin(list(keyed))).select("target", "number").distinct().orderBy("number").collect():
-        batches.setdefault(r.target, []).append(r.number)
-
-    def load(target: str) -> None:
-        for number in batches[target]:
-            upsert(wh, keyed[target], target_changes(rows.where(F.col("number") == number), keyed[target]), str(number))
-
-    with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:  # targets do not depend on each other
-        list(pool.map(load, batches))
+    with ThreadPoolExecutor(max_workers=max(1, len(keyed))) as pool:  # targets do not depend on each other
+        list(pool.map(lambda spec: upsert_batches(wh, spec, target_changes(rows, spec, [*TIE_BREAK, "number"])), keyed.values()))
 
 
 def committed_versions(wh: Warehouse) -> DataFrame:
