@@ -207,7 +207,7 @@ def test_old_versions_are_removed(spark):
 
 
 def test_batches_applied_together_give_the_versions_of_single_ones(spark, shop):
-    """A made-up table with repeated and NULL keys; every version is compared."""
+    """A made-up table with repeated and NULL keys; every version is compared, also after a removal and a later batch."""
     at = lambda minute: datetime(2026, 1, 1, 0, minute)
     item_spec, together, single = shop["shop.item"], *[Warehouse(spark, new_run_dir(spark, "versions")) for _ in range(2)]
     path = together.table_path("shop.item")
@@ -233,6 +233,16 @@ def test_batches_applied_together_give_the_versions_of_single_ones(spark, shop):
     path_of = lambda wh: wh.table_path("shop.item")
     want = versions(single)
     assert list(want) == ["", "0", "2", "3", "5", "6", "8"] and versions(together) == want
+    together.remove_old_versions("shop.item", 3)
+    assert versions(together) == {n: want[n] for n in ("5", "6", "8")} and together.remove_old_versions("shop.item", 3) == []
+    assert not {r.name for r in spark.read.option("recursiveFileLookup", "true").schema("name string").parquet(f"{path}/[vr]*").collect()} & {"append-0", "append-7", "upsert-4"}
+    with pytest.raises(ValueError):
+        together.undo("8")
+    for wh in (together, single):
+        upsert(wh, item_spec, changes.where(f"`{CHANGE}`.number = 2"), "9")
+    assert versions(together) == {n: rows for n, rows in versions(single).items() if n in ("5", "6", "8", "9")}
+    together.remove_old_versions("shop.item", 1)
+    assert list(versions(together)) == ["9"] and [n for n in fs.list_file_names(spark, f"{path}/_commits") if ".." in n] == []
 
 
 def test_removal_keeps_shared_buckets_and_other_writers_data(spark, shop):
