@@ -106,6 +106,15 @@ def test_keys_deleted_at_the_source(spark):
     assert {tuple(r) for r in keyed.warehouse_rows_deleted_at_source(spark, SMALL).collect()} == want
 
 
+def test_deleted_keys_need_one_pass_over_the_feed(spark, monkeypatch):
+    """Loading and looking for deletes share the checked rows, so the feed is parsed and stored once."""
+    seen = []
+    store = keyed.stored
+    monkeypatch.setattr(keyed, "stored", lambda df, label: seen.append(df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")) or store(df, label))
+    keyed.warehouse_rows_deleted_at_source(spark, SMALL)
+    assert sum(seen) == 1
+
+
 def test_every_version_of_keyed_tables(spark):
     got = {(r.target, r.batch_id): r.n_rows for r in keyed.keyed_table_versions(spark, SMALL).collect()}
     assert {t for t, _ in got} == {c["target"] for c in applied() if c["target"] in KEYED}

@@ -78,9 +78,12 @@ def unknown_key_updates_inserted(spark: SparkSession, folder: str) -> DataFrame:
     return win.join(base, ["target", "row_key"], "left_anti").select("target", "row_key", "version")
 
 
-def loaded_keyed_tables(feed: Feed, wh: Warehouse) -> dict[str, DataFrame]:
-    """Apply the feed as one batch to every target with keys and a version; the changes of each."""
-    rows = stored(loadable(feed.status_rows), "rows")
+def loaded_keyed_tables(feed: Feed, wh: Warehouse, rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Apply the feed as one batch to every target with keys and a version; the changes of each.
+
+    ``rows`` are its loadable rows, if they are stored already.
+    """
+    rows = stored(loadable(feed.status_rows), "rows") if rows is None else rows
     changes = {t: target_changes(rows, s) for t, s in sorted(feed.specs.items()) if s.upsertable}
     for target, own in changes.items():
         if target == MEMBER:
@@ -103,10 +106,18 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "target string, n_rows bigint, n_replaced bigint, n_winners bigint")
 
 
-def deleted_keys(feed: Feed, targets: list[str]) -> DataFrame:
-    """Keys whose last change at the source is a delete: ``target``, ``row_key`` and ``deleted_version``."""
-    changes = loadable(with_status(with_deletes(feed.dispatched), feed.specs)).where(F.col("target").isin(targets))
-    keyed = with_key_and_version(changes, feed.specs).where(~F.col("_key_has_null"))
+def changes_and_deletes(feed: Feed) -> DataFrame:
+    """The feed's loadable rows, and beside them the deletes that pass the same checks (action ``delete``)."""
+    return loadable(with_status(with_deletes(feed.dispatched), feed.specs))
+
+
+def deleted_keys(feed: Feed, targets: list[str], changes: DataFrame | None = None) -> DataFrame:
+    """Keys whose last change at the source is a delete: ``target``, ``row_key`` and ``deleted_version``.
+
+    ``changes`` are the feed's :func:`changes_and_deletes`, if they are stored already.
+    """
+    changes = changes_and_deletes(feed) if changes is None else changes
+    keyed = with_key_and_version(changes.where(F.col("target").isin(targets)), feed.specs).where(~F.col("_key_has_null"))
     last = latest_per_key(keyed, ["target", "row_key"], "version", ["version", "action"], None)
     return last.where(F.col("action") == "delete").select("target", "row_key", F.col("version").alias("deleted_version"))
 
@@ -115,8 +126,9 @@ def warehouse_rows_deleted_at_source(spark: SparkSession, folder: str) -> DataFr
     """Keys that a loaded table holds although their last change at the source is a delete."""
     feed = Feed(spark, folder)
     wh = Warehouse(spark, new_run_dir(spark, "deleted"))
-    targets = list(loaded_keyed_tables(feed, wh))
-    gone = stored(deleted_keys(feed, targets), "deleted")
+    changes = stored(changes_and_deletes(feed), "changes")  # the feed is parsed once for both uses
+    targets = list(loaded_keyed_tables(feed, wh, changes.where(F.col("action") != "delete")))
+    gone = stored(deleted_keys(feed, targets, changes), "deleted")
     held = [wh.read(t).select(F.lit(t).alias("target"), json_key([F.col(k) for k in feed.specs[t].key_columns]).alias("row_key")) for t in targets]
     rows = reduce(DataFrame.unionByName, held).join(gone, ["target", "row_key"])
     return rows.groupBy("target", "row_key", "deleted_version").agg(F.count("*").alias("n_rows"))
