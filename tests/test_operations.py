@@ -13,6 +13,7 @@ from tidemill import fs
 from tidemill.operators.reports import exact_quantiles
 from tidemill.operators.targets import CHANGE
 from tidemill.plans import envelopes, ingest, keyed, ledger
+from tidemill.plans.common import Feed
 from tidemill.session import new_run_dir
 from tidemill.sinks.keyed import seed, upsert, upsert_batches
 from tidemill.sinks.warehouse import BUCKET_COLUMN, Warehouse
@@ -264,6 +265,15 @@ def test_removal_keeps_shared_buckets_and_other_writers_data(spark, shop):
         wh.remove_old_versions("shop.item", 0)
 
 
+def test_deletes_of_one_table_leave_other_tables_unread(spark):
+    """Rows of other tables are gone before their fields are taken apart."""
+    where = Feed(spark, SMALL)
+    rows = lambda df: Counter(str(r) for r in df.where("target = 'crm.member'").collect())
+    own = keyed.changes_and_deletes(where, ["crm.member"])
+    assert {r.target for r in own.select("target").distinct().collect()} == {"crm.member"}
+    assert rows(own) == rows(keyed.changes_and_deletes(where)) and own.where("action = 'delete'").count() > 0
+
+
 def names_member(c, erased):
     """Whether a change that was set aside names an erased member."""
     e = c["elem"]

@@ -3,6 +3,7 @@ estimates and the per-target upsert."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -12,7 +13,7 @@ from pyspark.sql.window import Window
 
 from tidemill.functions.envelope import cell_text
 from tidemill.operators import ledger
-from tidemill.operators.changes import loadable, with_deletes, with_status
+from tidemill.operators.changes import dispatch_actions, loadable, with_deletes, with_status
 from tidemill.operators.keyed import TIE_BREAK, any_per_key, json_key, latest_per_key, version_ties, with_key_and_version
 from tidemill.operators.targets import CHANGE, target_changes, winners
 from tidemill.plans.common import LEDGER_TABLE, MEMBER, Feed
@@ -106,9 +107,15 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "target string, n_rows bigint, n_replaced bigint, n_winners bigint")
 
 
-def changes_and_deletes(feed: Feed) -> DataFrame:
-    """The feed's loadable rows, and beside them the deletes that pass the same checks (action ``delete``)."""
-    return loadable(with_status(with_deletes(feed.dispatched), feed.specs))
+def changes_and_deletes(feed: Feed, targets: Sequence[str] | None = None) -> DataFrame:
+    """The feed's loadable rows, and beside them the deletes that pass the same checks (action ``delete``).
+
+    With ``targets``, only their rows are taken apart and checked.
+    """
+    parsed = feed.parsed
+    if targets is not None:
+        parsed = parsed.where(F.concat("database", F.lit("."), "table").isin(*targets))
+    return loadable(with_status(with_deletes(dispatch_actions(parsed, feed.specs)), feed.specs))
 
 
 def deleted_keys(feed: Feed, targets: list[str], changes: DataFrame | None = None) -> DataFrame:
@@ -116,7 +123,7 @@ def deleted_keys(feed: Feed, targets: list[str], changes: DataFrame | None = Non
 
     ``changes`` are the feed's :func:`changes_and_deletes`, if they are stored already.
     """
-    changes = changes_and_deletes(feed) if changes is None else changes
+    changes = changes_and_deletes(feed, targets) if changes is None else changes
     keyed = with_key_and_version(changes.where(F.col("target").isin(targets)), feed.specs).where(~F.col("_key_has_null"))
     last = latest_per_key(keyed, ["target", "row_key"], "version", ["version", "action"], None)
     return last.where(F.col("action") == "delete").select("target", "row_key", F.col("version").alias("deleted_version"))
