@@ -14,7 +14,7 @@ from tidemill.operators.reports import exact_quantiles
 from tidemill.operators.targets import CHANGE
 from tidemill.plans import envelopes, ingest, keyed, ledger
 from tidemill.plans.common import Feed
-from tidemill.session import new_run_dir
+from tidemill.session import new_run_dir, shared_root
 from tidemill.sinks.keyed import seed, upsert, upsert_batches
 from tidemill.sinks.warehouse import BUCKET_COLUMN, Warehouse
 from tidemill.streaming.loader import BatchLoader, table_counts
@@ -207,6 +207,17 @@ def test_old_versions_are_removed(spark):
         assert {tuple(r) for r in keyed.remove_old_table_versions(spark, SMALL, keep).collect()} == {v for own in newest.values() for v in own[:keep]}
 
 
+def test_loading_versions_stores_rows_of_keyed_tables_only(spark):
+    """Neither whole messages nor rows of tables without versions are written on the way."""
+    root = f"{shared_root(spark)}/tidemill"
+    before = set(fs.list_dir_names(spark, root))
+    keyed.load_by_ledger_batches(Feed(spark, SMALL), Warehouse(spark, new_run_dir(spark, "versions")))
+    made = {n.partition("-")[0]: f"{root}/{n}" for n in fs.list_dir_names(spark, root) if n not in before}
+    assert set(made) == {"rows", "versions"}
+    found = {r.target for r in spark.read.parquet(made["rows"]).select("target").distinct().collect()}
+    assert found == {t for t, s in Feed(spark, SMALL).specs.items() if s.upsertable}
+
+
 def test_batches_applied_together_give_the_versions_of_single_ones(spark, shop):
     """A made-up table with repeated and NULL keys; every version is compared, also after a removal and a later batch."""
     at = lambda minute: datetime(2026, 1, 1, 0, minute)

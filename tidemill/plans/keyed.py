@@ -3,7 +3,7 @@ estimates and the per-target upsert."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -107,14 +107,17 @@ def upsert_all_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "target string, n_rows bigint, n_replaced bigint, n_winners bigint")
 
 
+def parsed_of(feed: Feed, targets: Iterable[str]) -> DataFrame:
+    """The feed's parsed messages for ``targets``; those of other tables are gone before their rows are taken apart."""
+    return feed.parsed.where(F.concat("database", F.lit("."), "table").isin(*targets))
+
+
 def changes_and_deletes(feed: Feed, targets: Sequence[str] | None = None) -> DataFrame:
     """The feed's loadable rows, and beside them the deletes that pass the same checks (action ``delete``).
 
     With ``targets``, only their rows are taken apart and checked.
     """
-    parsed = feed.parsed
-    if targets is not None:
-        parsed = parsed.where(F.concat("database", F.lit("."), "table").isin(*targets))
+    parsed = feed.parsed if targets is None else parsed_of(feed, targets)
     return loadable(with_status(with_deletes(dispatch_actions(parsed, feed.specs)), feed.specs))
 
 
@@ -141,25 +144,43 @@ def warehouse_rows_deleted_at_source(spark: SparkSession, folder: str) -> DataFr
     return rows.groupBy("target", "row_key", "deleted_version").agg(F.count("*").alias("n_rows"))
 
 
+def keyed_changes_by_batch(feed: Feed) -> DataFrame:
+    """Loadable rows of the targets with keys and a version, each with the ``number`` of its batch.
+
+    Batches are numbered from 0, as the ledger cut them; those without records are skipped.
+    Only positions are read to number them, so messages are read and parsed in one pass.
+    """
+    cuts = ledger.batch_ranges(feed.table(LEDGER_TABLE))
+    batched = lambda records: ledger.assign_batches(records, cuts).withColumn("batch", F.coalesce("batch", F.lit(2**62)))
+    numbered = batched(feed.distinct()).select("batch").distinct().withColumn("number", F.row_number().over(Window.orderBy("batch")) - 1)  # one row a batch
+    records = batched(feed.records).join(F.broadcast(numbered), "batch").drop("batch")
+    scoped = Feed(feed.spark, feed.folder, records=records, specs=feed.specs)
+    parsed = parsed_of(scoped, [t for t, s in feed.specs.items() if s.upsertable])
+    rows = loadable(with_status(dispatch_actions(parsed, feed.specs), feed.specs))
+    return rows.select("target", "action", "status", *TIE_BREAK, "number", "_row")
+
+
 def load_by_ledger_batches(feed: Feed, wh: Warehouse) -> None:
     """Apply the feed to every target with keys and a version, batch by batch as the ledger
     cut them.  The batch numbers, from 0, name the versions."""
-    cuts = ledger.batch_ranges(feed.table(LEDGER_TABLE))
-    records = stored(ledger.assign_batches(feed.records, cuts).withColumn("batch", F.coalesce("batch", F.lit(2**62))), "records")
-    numbered = records.select("batch").distinct().withColumn("number", F.row_number().over(Window.orderBy("batch")) - 1)  # one row a batch
-    scoped = Feed(feed.spark, feed.folder, records=records.join(F.broadcast(numbered), "batch").drop("batch"), specs=feed.specs)
-    rows = stored(loadable(scoped.status_rows), "rows")
+    rows = stored(keyed_changes_by_batch(feed), "rows", ["target"])
     keyed = {t: s for t, s in feed.specs.items() if s.upsertable}
     if MEMBER in keyed:
         seed(wh, keyed[MEMBER], feed.snapshot)
-    with ThreadPoolExecutor(max_workers=max(1, len(keyed))) as pool:  # targets do not depend on each other
-        list(pool.map(lambda spec: upsert_batches(wh, spec, target_changes(rows, spec, [*TIE_BREAK, "number"])), keyed.values()))
+    for_each(lambda spec: upsert_batches(wh, spec, target_changes(rows, spec, [*TIE_BREAK, "number"])), keyed.values())
+
+
+def for_each(work: Callable, items: Iterable) -> list:
+    """``work`` of every item, at the same time: targets do not depend on each other."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(work, items))
 
 
 def committed_versions(wh: Warehouse) -> DataFrame:
     """Every readable version that a numbered batch committed, with its row count."""
-    versions = [wh.history(t).where("batch <> ''").select(F.lit(t).alias("target"), F.col("batch").cast("bigint").alias("batch_id"), "n_rows") for t in wh.targets()]
-    return reduce(DataFrame.unionByName, versions)
+    versions = lambda t: wh.history(t).where("batch <> ''").select(F.lit(t).alias("target"), F.col("batch").cast("bigint").alias("batch_id"), "n_rows")
+    return reduce(DataFrame.unionByName, for_each(versions, wh.targets()))
 
 
 def keyed_table_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +194,5 @@ def remove_old_table_versions(spark: SparkSession, folder: str, keep: int = 3) -
     """Load the keyed tables batch by batch, then delete all but the ``keep`` newest versions of each; what is left."""
     wh = Warehouse(spark, new_run_dir(spark, "pruned"))
     load_by_ledger_batches(Feed(spark, folder), wh)
-    for target in wh.targets():
-        wh.remove_old_versions(target, keep)
+    for_each(lambda target: wh.remove_old_versions(target, keep), wh.targets())
     return committed_versions(wh)
